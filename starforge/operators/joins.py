@@ -78,7 +78,7 @@ def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFra
 
 def anti_join_keys(df: DataFrame, loaded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key tuple does not occur in ``loaded``; NULL keys never match."""
-    return df.join(loaded.select(*keys).distinct(), list(keys), "left_anti")
+    return df.join(loaded.select(*keys).distinct(), list(keys), "left_anti").select(*df.columns)
 
 
 def lookup_first_match(events: DataFrame, catalog: DataFrame, on: Sequence[tuple[Column, str]],
