@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Marks NULL in CSV written with every field quoted (see write_csv).
+NULL_MARKER = "\\N"
+
 
 def read_json_tree(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """JSON lines from a file, a glob or a whole directory tree, as one table."""
@@ -59,21 +62,28 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFra
 
 def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                    sep: str = ",", header: bool = False, date_format: str | None = None,
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool = False, keep_nulls: bool = False) -> DataFrame:
     """CSV against a declared schema.
 
     Array columns are read as text in ``{a,b}`` form and split, with ``{}``
-    giving an empty array.
+    giving an empty array.  ``keep_nulls`` reads files written by
+    ``write_csv(..., keep_nulls=True)``.
     """
     arrays = {f.name for f in schema.fields if isinstance(f.dataType, T.ArrayType)}
     read_schema = T.StructType([
         T.StructField(f.name, T.StringType() if f.name in arrays else f.dataType, f.nullable)
         for f in schema.fields])
     reader = (spark.read.schema(read_schema).option("sep", sep).option("header", header)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("quote", '"').option("escape", '"').option("multiLine", multiline))
     if date_format:
         reader = reader.option("dateFormat", date_format)
+    if keep_nulls:
+        reader = reader.option("nullValue", NULL_MARKER)
     df = reader.csv(paths)
+    if keep_nulls:
+        df = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.substring(F.col(c), 2, 1 << 30))
+                             .otherwise(F.col(c)) for c in _string_columns(read_schema)})
     for name in arrays:
         inner = F.regexp_replace(F.col(name), r"^\{|\}$", "")
         df = df.withColumn(name, F.when(inner == "", F.array().cast("array<string>"))
@@ -119,10 +129,29 @@ def insert_select(df: DataFrame, table: str) -> None:
     conform(df, target.schema).write.mode("append").insertInto(table)
 
 
-def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite") -> None:
-    """CSV with a header row; optionally every field quoted."""
-    (df.write.mode(mode).option("header", True).option("quoteAll", quote_all)
-     .option("quote", '"').option("escape", '"').csv(path))
+def _string_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite",
+              keep_nulls: bool = False) -> None:
+    """CSV with a header row; optionally every field quoted.
+
+    Plain CSV cannot tell NULL from the empty string once every field is
+    quoted.  With ``keep_nulls`` NULL is written as the ``\\N`` marker and a
+    text value starting with a backslash gets one more backslash in front, an
+    exact encoding that ``read_csv_typed(..., keep_nulls=True)`` reverses.
+    """
+    out = df
+    if keep_nulls:
+        out = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c)))
+                              .otherwise(F.col(c)) for c in _string_columns(df.schema)})
+    writer = (out.write.mode(mode).option("header", True).option("quoteAll", quote_all)
+              .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if keep_nulls:
+        writer = writer.option("nullValue", NULL_MARKER)
+    writer.csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy",
