@@ -87,6 +87,19 @@ SELECT sessionId AS session_id, itemInSession AS item_in_session,
 FROM activity_log WHERE artist IS NOT NULL AND artist <> '' GROUP BY 1, 2
 """
 
+USER_SESSION_PLAYLIST_SQL = """
+SELECT CAST(userId AS BIGINT) AS user_id, sessionId AS session_id, itemInSession AS item_in_session,
+       arg_max_null(artist, ts) AS artist, arg_max_null(song, ts) AS song,
+       arg_max_null(firstName, ts) AS first_name, arg_max_null(lastName, ts) AS last_name
+FROM activity_log WHERE artist IS NOT NULL AND artist <> '' AND userId <> '' GROUP BY 1, 2, 3
+"""
+
+SONG_LISTENERS_SQL = """
+SELECT song, CAST(userId AS BIGINT) AS user_id, arg_max_null(artist, ts) AS artist,
+       arg_max_null(firstName, ts) AS first_name, arg_max_null(lastName, ts) AS last_name
+FROM activity_log WHERE artist IS NOT NULL AND artist <> '' AND userId <> '' GROUP BY 1, 2
+"""
+
 
 # Candidate keys of the keyed event tables: (name, partition key, clustering).
 CANDIDATE_KEYS = [
