@@ -64,16 +64,15 @@ def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFra
 
     A NULL among the values empties the result (unless there are no values),
     and a NULL on the left is never kept when values exist.  The NULL check is
-    a one-row aggregate attached to every row by a broadcast; the membership
-    test is an anti join on the non-NULL values.
+    a pair of scalar subqueries evaluated once; the membership test is an anti
+    join on the non-NULL values.
     """
     values = other.select(F.col(other_col).alias("_v"))
-    stats = values.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_v").isNull()).alias("_nulls"))
+    n = values.agg(F.count(F.lit(1))).scalar()
+    nulls = values.agg(F.count_if(F.col("_v").isNull())).scalar()
     present = values.where(F.col("_v").isNotNull()).distinct()
     kept = df.join(present, df[col] == present["_v"], "left_anti")
-    return (kept.crossJoin(F.broadcast(stats))
-            .where((F.col("_n") == 0) | ((F.col("_nulls") == 0) & F.col(col).isNotNull()))
-            .drop("_n", "_nulls"))
+    return kept.where((n == 0) | ((nulls == 0) & F.col(col).isNotNull()))
 
 
 def anti_join_keys(df: DataFrame, loaded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -118,10 +118,9 @@ def home_periods(spark: SparkSession, data_dir: str) -> DataFrame:
                                    tie_break=["sessionId", "itemInSession"])
     per_period = (labelled.where(F.col("page") == F.lit("NextSong"))
                   .groupBy("userId", "period").agg(F.count(F.lit(1)).alias("n")))
-    mean = per_period.agg(F.avg("n").cast("double").alias("avg_plays"))
-    # A one-row aggregate attached to every row through a broadcast.
-    return (labelled.crossJoin(F.broadcast(mean))
-            .select(F.col("userId").alias("user_id"), "ts", "page", "period", "avg_plays"))
+    # The overall mean, evaluated once as a scalar subquery.
+    mean = per_period.agg(F.avg("n").cast("double")).scalar()
+    return labelled.select(F.col("userId").alias("user_id"), "ts", "page", "period", mean.alias("avg_plays"))
 
 
 HOME_PERIODS_SQL = """

@@ -304,11 +304,10 @@ def load_incremental(target: DataFrame | None, batch_rows: DataFrame) -> DataFra
     """Append a batch after the highest loaded id, with dense ids in time order."""
     if target is None:
         return dense_ids(batch_rows, ["start_time", "user_id", "session_id"], "songplay_id", start=1)
-    high = target.agg(F.coalesce(F.max("songplay_id"), F.lit(0)).alias("_high"))
+    # The highest loaded id, evaluated once as a scalar subquery.
+    high = target.agg(F.coalesce(F.max("songplay_id"), F.lit(0))).scalar()
     numbered = dense_ids(batch_rows, ["start_time", "user_id", "session_id"], "_n", start=0)
-    # A one-row aggregate attached to every new row.
-    added = numbered.crossJoin(F.broadcast(high)).select(
-        (F.col("_high") + F.col("_n") + F.lit(1)).alias("songplay_id"), *_FACT_COLUMNS)
+    added = numbered.select((high + F.col("_n") + F.lit(1)).alias("songplay_id"), *_FACT_COLUMNS)
     return target.unionByName(added)
 
 
