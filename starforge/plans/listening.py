@@ -27,6 +27,8 @@ from starforge.operators.ids import dense_ids, unique_ids
 from starforge.operators.joins import anti_join_keys, lookup_first_match
 from starforge.operators.modeling import insert_ignore, insert_new_distinct, upsert_columns
 from starforge.schemas import DURATION
+from starforge.session import scratch_dir
+from starforge.sources.files import write_parquet
 from starforge.sources.tables import read_table
 
 PLAY_PAGE = "NextSong"
@@ -425,5 +427,13 @@ FROM (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong')
 """
 
 
-def upsert_user_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_user_level_from(read_log(spark, data_dir))
+def upsert_user_level(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the user table of the first batch, apply the later plays to it and
+    write the merged table to a new folder, never over the table being read."""
+    out = out_dir or scratch_dir(spark, "upsert_user_level")
+    log = read_log(spark, data_dir)
+    write_parquet(users_latest_from(first_batch(log)), f"{out}/users")
+    target = spark.read.parquet(f"{out}/users")
+    merged = upsert_columns(target, _batch_users(second_batch(log)), ["user_id"], ["level"], PLAY_ORDER)
+    write_parquet(merged, f"{out}/users_merged")
+    return spark.read.parquet(f"{out}/users_merged")
