@@ -56,3 +56,12 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start:
            .withColumn(id_col, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long"))
            .drop("_part", "_pos", "_offset"))
     return out.select(id_col, *df.columns) if first else out.select(*df.columns, id_col)
+
+
+def surrogate_key(df: DataFrame, id_col: str, order: Sequence[str | Column] | None = None,
+                  start: int = 1) -> DataFrame:
+    """Integer ids: gap-free from ``start`` in ``order`` when an order is given
+    (like ``serial`` from 1 or ``IDENTITY`` from 0), else unique with gaps."""
+    if order is None:
+        return unique_ids(df, id_col)
+    return dense_ids(df, order, id_col, start=start)

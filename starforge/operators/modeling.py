@@ -125,3 +125,36 @@ def orphan_rows(df: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame
 def too_long_rows(df: DataFrame, col: str, max_chars: int) -> DataFrame:
     """Rows whose text column is longer than ``max_chars`` characters."""
     return df.where(F.char_length(col) > max_chars)
+
+
+def denormalize(base: DataFrame, joins: Sequence[tuple[DataFrame, str | Sequence[str], str]],
+                columns: Sequence[str | Column]) -> DataFrame:
+    """A join-free table: follow ``joins`` (``(table, on, how)``) from ``base`` and keep ``columns``.
+
+    Each join should be to a table unique on its key, so the base grain is kept
+    and measures of ``base`` are not repeated.
+    """
+    out = base
+    for table, on, how in joins:
+        out = out.join(table, on, how)
+    return out.select(*columns)
+
+
+def audit_constraints(df: DataFrame, primary_key: Sequence[str] = (), not_null: Sequence[str] = (),
+                      foreign_keys: Mapping[str, tuple[DataFrame, str]] | None = None,
+                      max_length: Mapping[str, int] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Check one table against its declared constraints.
+
+    Returns ``(counts, failing)``: ``counts`` has one ``(rule, violations)`` row
+    per rule and ``failing`` maps each rule to its failing rows.
+    """
+    failing: dict[str, DataFrame] = {}
+    if primary_key:
+        failing["pk"] = duplicate_key_rows(df, primary_key)
+    for col in not_null:
+        failing[f"not_null_{col}"] = missing_rows(df, col)
+    for col, (parent, pk) in (foreign_keys or {}).items():
+        failing[f"fk_{col}"] = orphan_rows(df, col, parent, pk)
+    for col, n in (max_length or {}).items():
+        failing[f"length_{col}"] = too_long_rows(df, col, n)
+    return audit_rules(failing), failing

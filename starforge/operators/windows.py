@@ -67,3 +67,17 @@ def latest_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     """
     w = Window.partitionBy(*keys).orderBy(*[_col(c).desc() for c in order])
     return df.withColumn(out, F.row_number().over(w))
+
+
+def phase_by_marker(df: DataFrame, user: str, ts: str, is_marker: Column, out: str = "phase") -> DataFrame:
+    """Number of marker events of the same user at or after each event; rows with
+    equal ``ts`` share a phase, and phase 0 follows the user's last marker."""
+    return markers_at_or_after(df, [user], ts, is_marker, out)
+
+
+def period_by_marker(df: DataFrame, user: str, order: Sequence[str], is_marker: Column,
+                     out: str = "period") -> DataFrame:
+    """Markers of the same user counted row by row from the newest, by ``order``
+    (a timestamp first, then tie-breakers), so rows at equal time can differ."""
+    ts, *tie_break = order
+    return markers_at_or_after(df, [user], ts, is_marker, out, tie_break=tie_break)

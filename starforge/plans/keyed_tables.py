@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.aggregates import table_counts
 from starforge.operators.ids import dense_ids
-from starforge.operators.keyed import key_profile, keyed_rows, write_keyed_table
+from starforge.operators.keyed import key_prefix_lookup, key_profile, keyed_rows, write_keyed_table
 from starforge.operators.topk import top_k
 from starforge.plans.listening import read_catalog, read_log, user_number
 from starforge.schemas import DURATION
@@ -80,6 +80,23 @@ def song_listeners(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return write_keyed_table(rows, _table_name("song_listeners"), ["song"], ["user_id"], out)
 
 
+def session_item(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
+    """Artist, song and length played at one item of one session (at most one row)."""
+    return key_prefix_lookup(table, ["item_in_session"], session_id=session_id,
+                             item_in_session=item_in_session).select("artist", "song", "song_length")
+
+
+def session_playlist(table: DataFrame, user_id: int, session_id: int) -> DataFrame:
+    """Songs of one user's session in play order, with the user's name."""
+    return key_prefix_lookup(table, ["item_in_session"], user_id=user_id, session_id=session_id).select(
+        "item_in_session", "artist", "song", "first_name", "last_name")
+
+
+def listeners_of(table: DataFrame, song: str) -> DataFrame:
+    """Everyone who listened to one song, once each, by user id."""
+    return key_prefix_lookup(table, ["user_id"], song=song).select("user_id", "first_name", "last_name")
+
+
 SESSION_LIBRARY_SQL = """
 SELECT sessionId AS session_id, itemInSession AS item_in_session,
        arg_max_null(artist, ts) AS artist, arg_max_null(song, ts) AS song,

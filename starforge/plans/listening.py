@@ -109,6 +109,27 @@ def users_distinct_from(log: DataFrame) -> DataFrame:
     return _user_attrs(identified(plays(log))).drop(*PLAY_ORDER).distinct()
 
 
+def build_users(log: DataFrame, policy: str = "latest") -> DataFrame:
+    """User dimension from plays under one of the load rules.
+
+    ``latest``: one row per user from the newest play; ``distinct``: one row per
+    distinct attribute combination; ``first``: one row per user from the
+    earliest play (insert-or-ignore); ``level_upsert``: the earliest play's
+    names with the newest play's level (update of the level only).
+    """
+    users = _user_attrs(identified(plays(log)))
+    if policy == "latest":
+        return latest_per_key(users, ["user_id"], PLAY_ORDER).drop(*PLAY_ORDER)
+    if policy == "distinct":
+        return users.drop(*PLAY_ORDER).distinct()
+    if policy == "first":
+        return dedupe_by_key(users, ["user_id"], PLAY_ORDER).drop(*PLAY_ORDER)
+    if policy == "level_upsert":
+        empty = users.drop(*PLAY_ORDER).limit(0)
+        return upsert_columns(empty, users, ["user_id"], ["level"], PLAY_ORDER)
+    raise ValueError(f"unknown user policy {policy!r}")
+
+
 def build_time(log: DataFrame, precision: str, weekday_style: str, plays_only: bool = True) -> DataFrame:
     """One row per distinct start time with its UTC calendar parts.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.time import date_key, is_weekend
+from starforge.operators.ids import dense_ids
 from starforge.operators.aggregates import cube, grouping_sets, table_counts, value_range
 from starforge.operators.joins import bounded, role_playing_join
 from starforge.operators.modeling import to_first_normal_form
@@ -374,6 +375,38 @@ def olap_top(cells: DataFrame, level: str, k: int = 20) -> DataFrame:
                             F.col(level).asc()])
 
 
+def olap_aggregate(star: RentalStar, level: str = "city", k: int = 20) -> DataFrame:
+    """The ``k`` largest revenue cells by day of month, rating and customer ``level``."""
+    return olap_top(olap_cells(star, level), level, k)
+
+
+def olap_slice(star: RentalStar, dim: str, value, level: str = "city", k: int = 20) -> DataFrame:
+    """The view fixed to one member of a dimension (e.g. rating 'PG-13'), that column kept."""
+    return olap_top(olap_cells(star, level, F.col(dim) == F.lit(value)), level, k)
+
+
+def olap_dice(star: RentalStar, members: dict[str, tuple], level: str = "city") -> DataFrame:
+    """The view restricted to some members of several dimensions; every remaining cell, ranked."""
+    cond = F.lit(True)
+    for dim, values in members.items():
+        cond = cond & F.col(dim).isin(*values)
+    cells = olap_cells(star, level, cond)
+    # Ranked across range partitions, so an open dimension never lands in one task.
+    order = [F.col("revenue").desc(), F.col("day").asc(), F.col("rating").asc(), F.col(level).asc()]
+    ranked = dense_ids(cells, order, "rank", start=1)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "day", "rating", level, "revenue")
+
+
+def olap_roll_up(star: RentalStar, level: str = "country", k: int = 20) -> DataFrame:
+    """Regroup the view at a coarser customer level (city to country)."""
+    return olap_aggregate(star, level, k)
+
+
+def olap_drill_down(star: RentalStar, level: str = "district", k: int = 20) -> DataFrame:
+    """Regroup the view at a finer customer level (city to district)."""
+    return olap_aggregate(star, level, k)
+
+
 def revenue_day_rating_city(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` largest revenue cells by day of month, rating and customer city."""
     return olap_top(olap_cells(RentalStar.build(spark, data_dir), "city"), "city", k)
@@ -397,7 +430,8 @@ def revenue_dice(spark: SparkSession, data_dir: str, ratings=("PG-13", "PG"), ci
     names = bounded(t.city.where(F.col("city_id").isin(*city_ids)).select("city").distinct())
     cells = olap_cells(star, "city", F.col("rating").isin(*ratings) & F.col("day").isin(*days))
     cells = cells.join(names, "city", "left_semi").select("day", "rating", "city", "revenue")
-    return top_k(cells, len(ratings) * len(city_ids) * len(days) * 4,
+    # At most one cell per rating, city name and day: the k below keeps every cell.
+    return top_k(cells, len(ratings) * len(city_ids) * len(days),
                  [F.col("revenue").desc(), F.col("day").asc(), F.col("rating").asc(), F.col("city").asc()])
 
 

@@ -7,6 +7,7 @@ writers are the only places in the package that run actions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,7 +92,7 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     return df
 
 
-def load_delimited_parts(spark: SparkSession, prefix: str, schema: T.StructType,
+def load_gzip_parts(spark: SparkSession, prefix: str, schema: T.StructType,
                          sep: str = "|", compression_splittable: bool = False,
                          partitions: int | None = None) -> DataFrame:
     """All delimited (optionally gzip) files under a prefix as one table.
@@ -190,11 +191,16 @@ def write_bucketed(df: DataFrame, table: str, key: Sequence[str] | str, buckets:
 
 def reset_tables(spark: SparkSession, namespace: str, schemas: dict[str, T.StructType],
                  location: str | None = None) -> None:
-    """Create a namespace, then drop and recreate its tables empty."""
+    """Create a namespace, then drop and recreate its tables empty.
+
+    Without ``location`` the tables are managed and dropping deletes their
+    data.  With ``location`` each recreated table gets a new, empty folder
+    under it; earlier folders are left as they are, never deleted.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     for name, schema in schemas.items():
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        options = {"path": f"{location.rstrip('/')}/{name}"} if location else {}
+        options = {"path": f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"} if location else {}
         spark.catalog.createTable(f"{namespace}.{name}", source="parquet", schema=schema, **options)
 
 
