@@ -1,6 +1,6 @@
 """Equi-joins over normalised and star schemas.
 
-Only dimensions whose size is bounded (fixed reference tables such as
+Only dimensions whose size is bounded (fixed lookup tables such as
 languages, stores and cities) are hinted for broadcast.  Everything else is
 left to Spark: its size-checked broadcast threshold and adaptive execution
 pick broadcast or shuffle joins from measured sizes, and split skewed

@@ -224,3 +224,43 @@ def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     p = identified(plays(read_log(spark, data_dir))).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
     return p.groupBy("song", "artist").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("userId", LISTENER_SKETCH_LG_K)).cast("double").alias("listeners"))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: logged events, plays and distinct identified users.
+
+    Distinct users are counted from (day, user) pairs aggregated first, so a
+    user with very many events is combined on the map side.
+    """
+    log = read_log(spark, data_dir).select(
+        F.to_date(epoch_to_timestamp("ts", "ms")).alias("day"), "userId",
+        F.when(F.col("page") == F.lit("NextSong"), 1).otherwise(0).alias("_play"))
+    per_user = log.groupBy("day", "userId").agg(F.count(F.lit(1)).alias("_events"), F.sum("_play").alias("_plays"))
+    return per_user.groupBy("day").agg(
+        F.count(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("users"),
+        F.sum("_events").cast("long").alias("events"),
+        F.sum("_plays").cast("long").alias("plays"))
+
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(DISTINCT userId) FILTER (WHERE userId <> '') AS users,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM activity_log GROUP BY 1
+"""
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per identified user's session: first and last event time, the
+    span in milliseconds, the number of events and of plays."""
+    rows = identified(read_log(spark, data_dir))
+    out = rows.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == F.lit("NextSong")).alias("plays"))
+    return out.withColumn("span_ms", F.col("last_ts") - F.col("first_ts"))
+
+
+SESSION_SUMMARY_SQL = """
+SELECT userId AS user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays, max(ts) - min(ts) AS span_ms
+FROM activity_log WHERE userId <> '' GROUP BY 1, 2
+"""

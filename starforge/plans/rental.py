@@ -2,7 +2,7 @@
 
 The 3NF tables are ``payment``, ``rental``, ``inventory``, ``film``,
 ``film_language``, ``renter``, ``address``, ``city`` and ``store``.  The
-reference tables (films, languages, cities, stores) have a fixed, small size
+lookup tables (films, languages, cities, stores) have a fixed, small size
 and are the only ones hinted for broadcast; the growing tables (payments,
 rentals, inventory, renters, addresses) are joined as Spark sees fit.
 

@@ -1,7 +1,7 @@
-"""Every query that SQL can state exactly, compared with its reference SQL in DuckDB.
+"""Every query that SQL can state exactly, compared with a SQL statement of the same result, run in DuckDB.
 
 Each query runs on the small scale folder and on the odd-rows folder.  Rows are
-compared as multisets, floats to six places.  Queries whose contract lets any
+compared as multisets, floats to six places.  Queries that let any
 of several tied rows win are checked tie-aware on the odd rows instead (see
 ``test_tied_rows``).
 """
@@ -36,6 +36,8 @@ CASES = {
     "valid_user_events": (clickstream.valid_user_events, clickstream.VALID_USER_EVENTS_SQL),
     "distinct_users_by_gender": (clickstream.distinct_users_by_gender, clickstream.DISTINCT_USERS_BY_GENDER_SQL),
     "title_play_counts": (clickstream.title_play_counts, clickstream.TITLE_PLAY_COUNTS_SQL),
+    "daily_active_users": (clickstream.daily_active_users, clickstream.DAILY_ACTIVE_USERS_SQL),
+    "session_summary": (clickstream.session_summary, clickstream.SESSION_SUMMARY_SQL),
     "build_songs": (listening.build_songs, listening.BUILD_SONGS_SQL),
     "build_artists": (listening.build_artists, listening.BUILD_ARTISTS_SQL),
     "build_users_latest": (listening.build_users_latest, listening.BUILD_USERS_LATEST_SQL),
@@ -121,8 +123,8 @@ def test_odd_rows_match_sql(spark, duck, odd_dir, name):
     assert got == want
 
 
-# All rows that may win under each tie-prone contract: every row that is
-# best by the contract's order within its key.  ``key`` counts the leading
+# All rows that may win under each tie-prone query: every row that is
+# best by the query's order within its key.  ``key`` counts the leading
 # key columns of the query's output.
 _PLAY_ORDER = "ts, sessionId, itemInSession"
 TIE_CANDIDATES = {
@@ -154,7 +156,7 @@ TIE_CANDIDATES = {
 
 @pytest.mark.parametrize("name", sorted(TIE_CANDIDATES))
 def test_tied_rows(spark, duck, odd_dir, name):
-    """One row per key, the same keys as the reference, each row among the tied best rows."""
+    """One row per key, the same keys as the SQL, each row among the tied best rows."""
     fn, _ = CASES[name]
     n_key, sql = TIE_CANDIDATES[name]
     got = as_bag(fn(spark, odd_dir).collect())

@@ -1,6 +1,6 @@
 """Fact tables whose ids SQL cannot state, and jobs that write tables.
 
-Fact rows are compared with reference SQL on every column but the id, and
+Fact rows are compared with SQL on every column but the id, and
 the ids are checked for uniqueness.  Jobs that write are checked on what they
 wrote: order within keyed files, partition folders, reruns that replace or
 add nothing, quarantine counts and resolvable fact keys.
