@@ -78,45 +78,97 @@ def lexicon_table(spark) -> DataFrame:
     return spark.createDataFrame(rows, "_key string, _known string")
 
 
-def _tag(word: Column, known: Column, sentence_start: Column) -> Column:
-    """Tag one token; ``known`` is its lexicon tag (or NULL) and
-    ``sentence_start`` is true for the first token of a sentence."""
-    lower = F.lower(word)
-    capitalised = word.rlike(r"^\p{Lu}")
-    all_caps = word.rlike(r"^\p{Lu}{2,}$")
-    plural = lower.endswith("s") & ~lower.endswith("ss")
-    by_suffix = (F.when(word.rlike(r"^\p{N}+([.,]\p{N}+)*$"), "CD")
+# Suffix rules of words the lexicon does not know, tried in this order.
+NOUN_SUFFIXES = ("tion", "ment", "ness", "ity", "ship", "ism")
+ADJECTIVE_SUFFIXES = ("ous", "ful", "ive", "able", "ible", "al", "ic", "less")
+NUMBER = r"^\p{N}+([.,]\p{N}+)*$"
+SYMBOL = r"^[^\p{L}\p{N}]$"
+ALL_CAPS = r"^\p{Lu}{2,}$"
+
+
+def _ends_with_any(col: Column, suffixes) -> Column:
+    cond = F.lit(False)
+    for suffix in suffixes:
+        cond = cond | col.endswith(suffix)
+    return cond
+
+
+def _token_features(tokens: DataFrame) -> DataFrame:
+    """Add the cheap per-token features the tag rules use.
+
+    Regular expressions run only on the tokens that need them (capitalised
+    tokens for the all-capitals test, single characters for the symbol test,
+    tokens starting with an uncased character for the number test); every
+    other feature is a case mapping or a suffix comparison.
+    """
+    word, lower = F.col("word"), F.col("_lower")
+    first = F.substring(word, 1, 1)
+    capitalised = (F.upper(first) == first) & (F.lower(first) != first)
+    uncased_first = F.upper(first) == F.lower(first)
+    return tokens.select(
+        "*",
+        capitalised.alias("_cap"),
+        F.when(capitalised, word.rlike(ALL_CAPS)).otherwise(F.lit(False)).alias("_all_caps"),
+        (lower.endswith("s") & ~lower.endswith("ss")).alias("_plural"),
+        (uncased_first & word.rlike(NUMBER)).alias("_number"),
+        ((F.length(word) == 1) & word.rlike(SYMBOL)).alias("_symbol"))
+
+
+def _proper(plural: Column, all_caps: Column) -> Column:
+    return F.when(plural & ~all_caps, F.lit("NNPS")).otherwise(F.lit("NNP"))
+
+
+def _tag(known: Column, start: Column) -> Column:
+    """Tag one token from its lexicon tag (or NULL), sentence-start flag and features."""
+    lower = F.col("_lower")
+    by_suffix = (F.when(F.col("_number"), "CD")
                  .when(lower.endswith("ly"), "RB")
                  .when(lower.endswith("ing"), "VBG")
                  .when(lower.endswith("ed"), "VBD")
-                 .when(lower.rlike("(tion|ment|ness|ity|ship|ism)$"), "NN")
-                 .when(lower.rlike("(ous|ful|ive|able|ible|al|ic|less)$"), "JJ")
-                 .when(plural, "NNS")
+                 .when(_ends_with_any(lower, NOUN_SUFFIXES), "NN")
+                 .when(_ends_with_any(lower, ADJECTIVE_SUFFIXES), "JJ")
+                 .when(F.col("_plural"), "NNS")
                  .otherwise("NN"))
-    proper = F.when(plural & ~all_caps, "NNPS").otherwise("NNP")
     return (F.when(known.isNotNull(), known)
-            .when(capitalised & (~sentence_start | all_caps), proper)
-            .when(word.rlike(r"^[^\p{L}\p{N}]$"), "SYM")
+            .when(F.col("_cap") & (~start | F.col("_all_caps")), _proper(F.col("_plural"), F.col("_all_caps")))
+            .when(F.col("_symbol"), "SYM")
             .otherwise(by_suffix))
 
 
+def _tokens(df: DataFrame, text_col: str, key: str) -> DataFrame:
+    """One row per token: ``key``, 0-based ``index``, ``word``, its lower case and
+    whether it starts a sentence (first token, or after '.', '!' or '?')."""
+    tokens = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(TAG_TOKEN), 0)
+    staged = df.select(key, tokens.alias("_tokens"))
+    starts = F.transform(F.col("_tokens"), lambda w, i: (i == 0) | F.get(F.col("_tokens"), i - 1).isin(".", "!", "?"))
+    exploded = staged.select(key, F.posexplode(F.arrays_zip(F.col("_tokens").alias("word"),
+                                                            starts.alias("start"))).alias("index", "_t"))
+    return exploded.select(key, "index", F.col("_t.word").alias("word"), F.lower(F.col("_t.word")).alias("_lower"),
+                           F.col("_t.start").alias("_start"))
+
+
 def tag_texts(df: DataFrame, text_col: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per token of ``text_col``: ``key``, 0-based ``index``, ``word`` and ``tag``.
 
     Tokens are split out first and tagged as ordinary rows, so the tagging
-    expressions (and the lexicon map, a folded constant) run once per token.
+    expressions run once per token; the lexicon has a fixed size and is
+    broadcast.
     """
-    tokens = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(TAG_TOKEN), 0)
-    staged = df.select(key, tokens.alias("_tokens"))
-    starts = F.transform(F.col("_tokens"), lambda w, i: (i == 0) | F.get(F.col("_tokens"), i - 1).isin(".", "!", "?"))
-    exploded = (staged.select(key, F.posexplode(F.arrays_zip(F.col("_tokens").alias("word"),
-                                                             starts.alias("start"))).alias("index", "_t"))
-                .select(key, "index", F.col("_t.word").alias("word"), F.col("_t.start").alias("_start")))
-    # The lexicon has a fixed size, so it is broadcast and looked up by hash.
     lexicon = F.broadcast(lexicon_table(df.sparkSession))
-    looked_up = exploded.join(lexicon, F.lower(F.col("word")) == F.col("_key"), "left")
-    return looked_up.select(key, "index", "word",
-                            _tag(F.col("word"), F.col("_known"), F.col("_start")).alias("tag"))
+    looked_up = _token_features(_tokens(df, text_col, key)).join(lexicon, F.col("_lower") == F.col("_key"), "left")
+    return looked_up.select(key, "index", "word", _tag(F.col("_known"), F.col("_start")).alias("tag"))
+
+
+def proper_noun_tokens(df: DataFrame, text_col: str = "text", key: str = "doc_id") -> DataFrame:
+    """The tokens ``tag_texts`` tags NNP or NNPS, with their tags, found without
+    tagging every token: only capitalised tokens are looked up and classified."""
+    tokens = _token_features(_tokens(df, text_col, key).where(
+        (F.upper(F.substring("word", 1, 1)) == F.substring("word", 1, 1))
+        & (F.lower(F.substring("word", 1, 1)) != F.substring("word", 1, 1))))
+    candidates = tokens.where(~F.col("_start") | F.col("_all_caps"))
+    lexicon = F.broadcast(lexicon_table(df.sparkSession))
+    unknown = candidates.join(lexicon, F.col("_lower") == F.col("_key"), "left_anti")
+    return unknown.select(key, "index", "word", _proper(F.col("_plural"), F.col("_all_caps")).alias("tag"))
 
 
 def as_annotations(tagged: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -181,4 +233,4 @@ def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proper_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words tagged as proper nouns across all documents, with their counts."""
-    return proper_nouns(tag_tokens(spark, data_dir))
+    return proper_nouns(proper_noun_tokens(read_documents(spark, data_dir)))
