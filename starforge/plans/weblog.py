@@ -4,9 +4,9 @@ Lines follow the common log layout::
 
     host ident user [dd/MMM/yyyy:HH:mm:ss +hhmm] "METHOD endpoint PROTOCOL" status size
 
-The parser is two native regular-expression passes per line (a full-match test
-and one replacement that lays the nine fields out separated by newlines, which
-cannot occur inside any field) followed by a split; there is no per-row Python.
+The parser is one native regular-expression replacement per line, laying the
+nine fields out separated by newlines (which cannot occur inside any field),
+followed by a split; there is no per-row Python.
 Lines that do not follow the layout, or whose time is not a real date, keep a
 row with every field NULL and ``is_valid`` false.
 """
@@ -29,15 +29,21 @@ LINE_PATTERN = (
     r'"(\S+) (\S+)(?: (\S+))?" '
     r"(\d{3}) (\d+|-)$")
 
+# White space ignored at both ends of a line: space, tab, newline, vertical
+# tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
 FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
           "response_code", "content_size"]
 
 
 def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     """Common Log Format lines to typed fields, one row per line."""
-    text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
-    laid_out = F.split(F.regexp_replace(text, LINE_PATTERN, "\n".join(f"${i}" for i in range(1, 10))), "\n")
-    staged = lines.select(text.rlike(LINE_PATTERN).alias("_match"), laid_out.alias("_f"))
+    text = F.btrim(F.col(col), F.lit(WHITESPACE))
+    replaced = F.regexp_replace(text, LINE_PATTERN, "\n".join(f"${i}" for i in range(1, 10)))
+    # A line follows the layout exactly when the replacement changed it: a
+    # matching line has no newline, its replacement has eight.
+    staged = lines.select((replaced != text).alias("_match"), F.split(replaced, "\n").alias("_f"))
     fields = staged.select("_match", *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(FIELDS)])
     typed = fields.withColumns({
         "content_size_bytes": F.when(F.col("content_size") == F.lit("-"), F.lit(0).cast("long"))
