@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.time import ACCESS_LOG_TIME, parse_timestamp
 from starforge.operators.topk import top_k
-from starforge.sources.tables import read_table
+from starforge.sources.tables import read_table, spread_if_few_splits
 
 # English month abbreviations as they appear in log timestamps.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -56,7 +56,9 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    """The raw lines, spread over all cores when stored in few splits, since
+    parsing them is regular-expression work."""
+    return spread_if_few_splits(read_table(spark, data_dir, "access_log"))
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
