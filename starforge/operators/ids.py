@@ -40,7 +40,9 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start:
     n = partitions or default_partitions(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tie_break = [F.col(c) for c in df.columns]
-    ranged = (df.repartitionByRange(n, *order_cols)
+    # Range bounds over the full sort key, so rows sharing a very common order
+    # value still spread over several partitions.
+    ranged = (df.repartitionByRange(n, *order_cols, *tie_break)
               .sortWithinPartitions(*order_cols, *tie_break)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()

@@ -174,13 +174,17 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 def write_bucketed(df: DataFrame, table: str, key: Sequence[str] | str, buckets: int,
                    sort: Sequence[str] | None = None, path: str | None = None,
                    mode: str = "overwrite") -> DataFrame:
-    """Co-locate rows by a join key in ``buckets`` files per task and sort them.
+    """Co-locate rows by a join key in ``buckets`` buckets and sort each file.
 
     Two tables bucketed on the join key with equal bucket counts join without
-    an exchange.  Returns the stored table.
+    an exchange.  Rows are first rebalanced on the key: each key's rows meet
+    in one task, except that adaptive execution splits a partition holding a
+    very hot key over several tasks, which then write several sorted files of
+    the same bucket instead of one task writing them all.  Returns the stored
+    table.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    writer = df.repartition(buckets, *keys).write.mode(mode).bucketBy(buckets, *keys)
+    writer = df.hint("rebalance", *keys).write.mode(mode).bucketBy(buckets, *keys)
     if sort:
         writer = writer.sortBy(*sort)
     if path:

@@ -27,6 +27,25 @@ from starforge.sources.tables import table_path
 # Ids of one micro-batch: batch id in the high bits, row number in the low 40.
 BATCH_ID_SHIFT = 40
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disks instead of executor memory.
+
+    The dedupe and newest-play states grow with the number of distinct plays
+    and users, so they must not be bounded by heap size.  Applied only while
+    the session still uses the in-memory default; a provider chosen by the user
+    is kept.  A checkpoint records its provider on first start, so restarts
+    keep using the same one.
+    """
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+        spark.conf.set(ROCKSDB_CHANGELOG_CONF, "true")
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -43,6 +62,7 @@ def log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
     ``activity_log.parquet`` is used, whether it is a folder or a single file.
     """
     use_defaults(spark)
+    use_disk_state(spark)
     reader = spark.readStream.schema(ACTIVITY_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
