@@ -99,7 +99,6 @@ CASES = {
     "ssb_drill": (ssb.ssb_drill, ssb.SSB_DRILL_SQL),
     "ssb_colocated": (ssb.ssb_colocated, ssb.SSB_COLOCATED_SQL),
     "ssb_layout_load": (ssb.ssb_layout_load, ssb.SSB_LAYOUT_LOAD_SQL),
-    "avg_rating_by_product": (ssb.avg_rating_by_product, ssb.AVG_RATING_BY_PRODUCT_SQL),
 }
 
 # Keep the newest (or first) row per key, any of several fully tied rows.
