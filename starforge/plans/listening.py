@@ -29,7 +29,7 @@ from starforge.operators.modeling import insert_ignore, insert_new_distinct, ups
 from starforge.schemas import DURATION
 from starforge.session import scratch_dir
 from starforge.sources.files import write_parquet
-from starforge.sources.tables import read_table
+from starforge.sources.tables import read_table, spread_if_few_splits
 
 PLAY_PAGE = "NextSong"
 PLAY_ORDER = ["ts", "sessionId", "itemInSession"]
@@ -342,7 +342,9 @@ def songplays_incremental_from(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return songplays_incremental_from(read_log(spark, data_dir), read_catalog(spark, data_dir))
+    """Warehouse fact after two batches.  The title join fans plays out before
+    the first shuffle, so a log stored in few splits is spread first."""
+    return songplays_incremental_from(spread_if_few_splits(read_log(spark, data_dir)), read_catalog(spark, data_dir))
 
 
 def songplay_ids_from(log: DataFrame) -> DataFrame:
