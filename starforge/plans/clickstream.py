@@ -22,6 +22,7 @@ DOWNGRADE_PAGE = "Submit Downgrade"
 
 
 def plays_by_hour_from(log: DataFrame) -> DataFrame:
+    """Plays per UTC hour of day of a log, in hour order."""
     hours = plays(log).select(F.hour(epoch_to_timestamp("ts", "ms")).alias("hour"))
     return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("plays")).orderBy("hour")
 

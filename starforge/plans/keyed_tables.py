@@ -37,6 +37,7 @@ def with_artist(log: DataFrame) -> DataFrame:
 
 
 def session_library_rows(log: DataFrame) -> DataFrame:
+    """One row per (session, item) of events naming an artist; the newest row wins."""
     rows = with_artist(log).select(
         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
         "artist", "song", F.col("length").cast(DURATION).alias("song_length"), "ts")
@@ -44,6 +45,7 @@ def session_library_rows(log: DataFrame) -> DataFrame:
 
 
 def user_session_playlist_rows(log: DataFrame) -> DataFrame:
+    """One row per (user, session, item) of identified events naming an artist; the newest wins."""
     rows = with_artist(log).where(F.col("userId") != F.lit("")).select(
         user_number().alias("user_id"), F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"), "artist", "song",
@@ -52,6 +54,7 @@ def user_session_playlist_rows(log: DataFrame) -> DataFrame:
 
 
 def song_listeners_rows(log: DataFrame) -> DataFrame:
+    """One row per (song, user) of identified events naming an artist; the newest wins."""
     rows = with_artist(log).where(F.col("userId") != F.lit("")).select(
         "song", user_number().alias("user_id"), "artist", F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "ts")
@@ -127,6 +130,7 @@ CANDIDATE_KEYS = [
 
 
 def key_profile_from(log: DataFrame) -> DataFrame:
+    """Overwrite and spread figures of every candidate key over events naming an artist."""
     rows = with_artist(log)
     parts = [key_profile(rows, part, clus).select(F.lit(name).alias("candidate"), "*")
              for name, part, clus in CANDIDATE_KEYS]
@@ -169,6 +173,7 @@ def artist_song_lookup_from(catalog: DataFrame) -> DataFrame:
 
 
 def artist_song_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs of the artist with the most songs, in (year, song_id) order with positions."""
     return artist_song_lookup_from(read_catalog(spark, data_dir))
 
 

@@ -40,10 +40,12 @@ SECOND_BATCH_FROM_MS = int(SECOND_BATCH_FROM.timestamp() * 1000)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw listening log of a data folder, read against its declared schema."""
     return read_table(spark, data_dir, "activity_log")
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song catalog of a data folder, read against its declared schema."""
     return read_table(spark, data_dir, "song_catalog")
 
 
@@ -63,10 +65,12 @@ def user_number(col: str = "userId") -> Column:
 
 
 def first_batch(log: DataFrame) -> DataFrame:
+    """Events before the batch boundary: the batch loaded first."""
     return log.where(F.col("ts") < F.lit(SECOND_BATCH_FROM_MS))
 
 
 def second_batch(log: DataFrame) -> DataFrame:
+    """Events from the batch boundary on: the later batch."""
     return log.where(F.col("ts") >= F.lit(SECOND_BATCH_FROM_MS))
 
 
@@ -147,42 +151,52 @@ def build_time(log: DataFrame, precision: str, weekday_style: str, plays_only: b
 
 
 def build_time_relational_from(log: DataFrame) -> DataFrame:
+    """Time rows of plays at millisecond precision, Monday = 0."""
     return build_time(log, "ms", "monday0", plays_only=True)
 
 
 def build_time_warehouse_from(log: DataFrame) -> DataFrame:
+    """Time rows of every event in whole seconds, Sunday = 0."""
     return build_time(log, "s", "sunday0", plays_only=False)
 
 
 def build_time_lake_from(log: DataFrame) -> DataFrame:
+    """Time rows of plays in whole seconds with English weekday names."""
     return build_time(log, "s", "name", plays_only=True)
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song dimension: one row per song of the catalog."""
     return songs_from(read_catalog(spark, data_dir))
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist dimension: one row per artist, NaN coordinates as NULL."""
     return artists_from(read_catalog(spark, data_dir))
 
 
 def build_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User dimension from each user's newest play."""
     return users_latest_from(read_log(spark, data_dir))
 
 
 def build_users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User dimension of distinct attribute combinations seen on plays."""
     return users_distinct_from(read_log(spark, data_dir))
 
 
 def build_time_relational(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time dimension of plays at millisecond precision."""
     return build_time_relational_from(read_log(spark, data_dir))
 
 
 def build_time_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time dimension of every logged event in whole seconds."""
     return build_time_warehouse_from(read_log(spark, data_dir))
 
 
 def build_time_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time dimension of plays in whole seconds, weekday names."""
     return build_time_lake_from(read_log(spark, data_dir))
 
 
@@ -255,6 +269,7 @@ def match_exact(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def play_song_lookup_from(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each distinct play with the ids of its exactly matching catalog song, or NULLs."""
     matched = match_exact(distinct_plays(log), catalog)
     return matched.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
                           "ts", "song", "artist", "length", "song_id", "artist_id")
@@ -291,6 +306,7 @@ def songplays_exact_from(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def songplays_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-store songplays fact: one row per distinct play, exact song match or NULL ids."""
     return songplays_exact_from(read_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
@@ -310,6 +326,7 @@ def songplays_by_title_from(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def songplays_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lake songplays fact: one row per play and catalog song of the same title."""
     return songplays_by_title_from(read_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
@@ -355,6 +372,7 @@ def songplay_ids_from(log: DataFrame) -> DataFrame:
 
 
 def songplay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids 1..N over the distinct plays in play order."""
     return songplay_ids_from(read_log(spark, data_dir))
 
 
@@ -381,6 +399,7 @@ def insert_ignore_users_from(log: DataFrame) -> DataFrame:
 
 
 def insert_ignore_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User table after two insert-or-ignore batches: each user's earliest play wins."""
     return insert_ignore_users_from(read_log(spark, data_dir))
 
 
@@ -392,6 +411,7 @@ def artists_distinct_load_from(catalog: DataFrame) -> DataFrame:
 
 
 def artists_distinct_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse artist load: distinct artist rows with ids not yet present."""
     return artists_distinct_load_from(read_catalog(spark, data_dir))
 
 
@@ -401,6 +421,7 @@ def unseen_session_events_from(log: DataFrame) -> DataFrame:
 
 
 def unseen_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later-batch events whose (user, session) the first batch did not hold."""
     return unseen_session_events_from(read_log(spark, data_dir))
 
 

@@ -131,25 +131,30 @@ def build_fact_sales(payment: DataFrame, rental: DataFrame, inventory: DataFrame
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension: one row per date with a payment."""
     return build_dim_date(RentalTables(spark, data_dir).payment)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: renters with address and geography, stamped with the load date."""
     t = RentalTables(spark, data_dir)
     return build_dim_customer(t.renter, t.address, t.city)
 
 
 def dim_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie dimension: films with spoken and original language names."""
     t = RentalTables(spark, data_dir)
     return build_dim_movie(t.film, t.film_language)
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store dimension: stores with address, geography and manager, stamped with the load date."""
     t = RentalTables(spark, data_dir)
     return build_dim_store(t.store, t.address, t.city)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact: one row per payment with a rental, keyed to the four dimensions."""
     t = RentalTables(spark, data_dir)
     return build_fact_sales(t.payment, t.rental, t.inventory)
 
@@ -348,6 +353,7 @@ def revenue_title_city_month_from_star(star: RentalStar) -> DataFrame:
 
 
 def revenue_title_city_month_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by title, customer city and month from the star tables."""
     return revenue_title_city_month_from_star(RentalStar.build(spark, data_dir))
 
 
@@ -371,6 +377,7 @@ def olap_cells(star: RentalStar, level: str = "city", where: Column | None = Non
 
 
 def olap_top(cells: DataFrame, level: str, k: int = 20) -> DataFrame:
+    """The k largest cells by revenue, ties by day, rating and level, ranked from 1."""
     return top_k(cells, k, [F.col("revenue").desc(), F.col("day").asc(), F.col("rating").asc(),
                             F.col(level).asc()])
 
@@ -638,6 +645,7 @@ def build_payment_wide(t: RentalTables) -> DataFrame:
 
 
 def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join-free payment table: each payment with renter, film and store geography."""
     return build_payment_wide(RentalTables(spark, data_dir))
 
 

@@ -218,6 +218,7 @@ def word_count_from(df: DataFrame, col: str = "text") -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every whitespace-separated token of the documents."""
     return word_count_from(read_documents(spark, data_dir))
 
 

@@ -67,6 +67,7 @@ def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed access-log lines that follow the common log layout."""
     return access_log_parse(spark, data_dir).where(F.col("is_valid"))
 
 

@@ -20,6 +20,7 @@ DECLARED = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table's Parquet data set inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -38,6 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several stored tables of one data folder, in the order named."""
     return [read_table(spark, data_dir, n) for n in names]
 
 
