@@ -90,6 +90,19 @@ def largest_responses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
                            F.col("parsed_date_time").asc()])
 
 
+def response_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per response code over the valid lines, repeated lines counted."""
+    return valid_requests(spark, data_dir).groupBy("response_code").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("content_size_bytes").cast("long").alias("bytes"))
+
+
+def top_not_found_endpoints(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` endpoints most often answered with 404 (ties by endpoint)."""
+    missing = valid_requests(spark, data_dir).where(F.col("response_code") == F.lit("404"))
+    counts = missing.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
+    return top_k(counts, k, [F.col("requests").desc(), F.col("endpoint").asc()])
+
+
 def access_log_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, distinct hosts and bytes per UTC day and status code.
 
@@ -151,3 +164,15 @@ SELECT CAST(parsed_date_time AS DATE) AS day, response_code, count(*) AS request
        CAST(sum(content_size_bytes) AS BIGINT) AS bytes
 FROM ({_PARSED_SQL}) WHERE is_valid GROUP BY 1, 2
 """
+
+RESPONSE_CODE_COUNTS_SQL = f"""
+SELECT response_code, count(*) AS requests, CAST(sum(content_size_bytes) AS BIGINT) AS bytes
+FROM ({_PARSED_SQL}) WHERE is_valid GROUP BY 1
+"""
+
+TOP_NOT_FOUND_ENDPOINTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, endpoint) AS INTEGER) AS rank, endpoint, requests
+FROM (SELECT endpoint, count(*) AS requests FROM ({_PARSED_SQL}) WHERE is_valid AND response_code = '404'
+      GROUP BY endpoint)
+QUALIFY rank <= 10
+"""

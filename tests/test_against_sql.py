@@ -63,6 +63,8 @@ CASES = {
     "top_endpoints": (weblog.top_endpoints, weblog.TOP_ENDPOINTS_SQL),
     "largest_responses": (weblog.largest_responses, weblog.LARGEST_RESPONSES_SQL),
     "access_log_daily_hosts": (weblog.access_log_daily_hosts, weblog.ACCESS_LOG_DAILY_HOSTS_SQL),
+    "response_code_counts": (weblog.response_code_counts, weblog.RESPONSE_CODE_COUNTS_SQL),
+    "top_not_found_endpoints": (weblog.top_not_found_endpoints, weblog.TOP_NOT_FOUND_ENDPOINTS_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "dim_date": (rental.dim_date, rental.DIM_DATE_SQL),
     "dim_customer": (rental.dim_customer, rental.DIM_CUSTOMER_SQL),
