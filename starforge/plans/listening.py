@@ -352,10 +352,17 @@ def load_incremental(target: DataFrame | None, batch_rows: DataFrame) -> DataFra
 
 
 def songplays_incremental_from(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Warehouse fact after two load batches (before and from the batch boundary)."""
-    first = load_incremental(None, incremental_fact_batch(first_batch(log), catalog, None))
+    """Warehouse fact after two load batches (before and from the batch boundary).
+
+    Equal to loading the first batch into an empty table and then the second
+    with ``load_incremental``: both batches are numbered in one pass, ordered
+    by batch first, so the second batch's ids follow the first batch's highest.
+    """
+    first = incremental_fact_batch(first_batch(log), catalog, None)
     second = incremental_fact_batch(second_batch(log), catalog, first)
-    return load_incremental(first, second)
+    both = first.withColumn("_batch", F.lit(1)).unionByName(second.withColumn("_batch", F.lit(2)))
+    numbered = dense_ids(both, ["_batch", "start_time", "user_id", "session_id"], "songplay_id", start=1)
+    return numbered.select("songplay_id", *_FACT_COLUMNS)
 
 
 def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,3 +203,12 @@ def test_upsert_writes_a_new_table_beside_the_one_it_reads(spark, small_dir, tmp
     merged = listening.upsert_user_level(spark, small_dir, out_dir=out).count()
     before = spark.read.parquet(f"{out}/users").count()
     assert os.path.isdir(f"{out}/users_merged") and merged >= before > 0
+
+
+def test_sequential_loads_equal_the_one_pass_numbering(spark, small_dir):
+    log, catalog = listening.read_log(spark, small_dir), listening.read_catalog(spark, small_dir)
+    first = listening.load_incremental(
+        None, listening.incremental_fact_batch(listening.first_batch(log), catalog, None))
+    second = listening.incremental_fact_batch(listening.second_batch(log), catalog, first)
+    loaded = listening.load_incremental(first, second)
+    assert as_bag(loaded.collect()) == as_bag(listening.songplays_incremental(spark, small_dir).collect())
