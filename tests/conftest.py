@@ -46,12 +46,14 @@ def odd_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    warehouse = tmp_path_factory.mktemp("warehouse")
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", str(checkpoints))
+               .config("spark.sql.warehouse.dir", str(warehouse))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
