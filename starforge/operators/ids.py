@@ -28,15 +28,16 @@ def unique_ids(df: DataFrame, id_col: str, first: bool = True) -> DataFrame:
 
 
 def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start: int = 1,
-              partitions: int | None = None, first: bool = True) -> DataFrame:
+              partitions: int | None = None, first: bool = True, stored: bool = False) -> DataFrame:
     """Ids ``start .. start + n - 1`` without gaps, ascending in ``order``.
 
     Rows tied on ``order`` take consecutive ids in an unspecified order; all
     remaining columns are added as a final tie-breaker, so the numbering is
-    repeatable for distinct rows.
+    repeatable for distinct rows.  ``stored`` says ``df`` is a stored table
+    read as it is, so every evaluation sees the same rows and the checkpoint
+    is skipped.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or default_partitions(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tie_break = [F.col(c) for c in df.columns]
@@ -46,8 +47,10 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start:
               .sortWithinPartitions(*order_cols, *tie_break)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS))
-              .checkpoint(eager=True))
+                          - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)))
+    if not stored:
+        checkpoint_root(spark)
+        ranged = ranged.checkpoint(eager=True)
     # One row per partition: a bounded, tiny table, safe to broadcast.
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

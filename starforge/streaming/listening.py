@@ -197,7 +197,11 @@ def songplays_stream_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     table = f"{out}/songplays"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        numbered = dense_ids(batch, ["start_time", "session_id"], "_n", start=0)
+        # The batch's rows are stored once in a reused folder and numbered from
+        # there, so the numbering reads stable rows without a checkpoint copy.
+        batch.write.mode("overwrite").parquet(f"{out}/pending")
+        stored = batch.sparkSession.read.parquet(f"{out}/pending")
+        numbered = dense_ids(stored, ["start_time", "session_id"], "_n", start=0, stored=True)
         rows = numbered.select(
             (F.lit(batch_id).cast("long") * F.lit(1 << BATCH_ID_SHIFT) + F.col("_n")).alias("songplay_id"),
             *L._FACT_COLUMNS)
