@@ -38,7 +38,9 @@ def key_prefix_lookup(table: DataFrame, clustering: Sequence[str], **key) -> Dat
     cond = F.lit(True)
     for name, value in key.items():
         cond = cond & (F.col(name) == F.lit(value))
-    return table.where(cond).orderBy(*clustering)
+    rows = table.where(cond)
+    # A table keyed by its partition key alone has one row per key and no clustering order.
+    return rows.orderBy(*clustering) if clustering else rows
 
 
 def key_profile(df: DataFrame, partition: Sequence[str], clustering: Sequence[str]) -> DataFrame:
