@@ -37,11 +37,12 @@ def use_defaults(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    On a cluster this must be set (it names shared storage every executor can
-    reach).  Only a local-mode session without the setting gets a fresh folder
-    of its own, as in tests.
+    Taken from ``spark.checkpoint.dir``, else from the checkpoint folder set on
+    the SparkContext.  On a cluster one of them must be set (it names shared
+    storage every executor can reach).  Only a local-mode session with neither
+    gets a fresh folder of its own, as in tests.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
