@@ -40,18 +40,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``, else from the checkpoint folder set on
     the SparkContext.  On a cluster one of them must be set (it names shared
     storage every executor can reach).  Only a local-mode session with neither
-    gets a fresh folder of its own, as in tests.
+    gets a fresh folder of its own, as in tests; it is set on the context
+    (``spark.checkpoint.dir`` cannot change once the session runs), so later
+    calls find the same folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name shared storage on a cluster")
-        root = tempfile.mkdtemp(prefix="starforge-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name shared storage on a cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

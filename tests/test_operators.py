@@ -253,3 +253,40 @@ def test_dense_ids_over_a_stored_table_skip_the_checkpoint(spark, tmp_path):
     out = dense_ids(stored, ["a"], "id", start=0, partitions=4, stored=True).collect()
     assert sorted(r.id for r in out) == list(range(300))
     assert [r.a for r in sorted(out, key=lambda r: r.id)] == sorted(a for a, _ in rows)
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master, checkpoint=None):
+        self.master, self.checkpoint = master, checkpoint
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, path):
+        self.checkpoint = f"{path}/ctx"
+
+
+class _Session:
+    def __init__(self, master, conf=None, checkpoint=None):
+        self.conf, self.sparkContext = _Conf(conf or {}), _Context(master, checkpoint)
+
+
+def test_checkpoint_root_prefers_the_session_then_the_context_and_never_guesses_on_a_cluster():
+    import pytest
+    from starforge.session import checkpoint_root
+    named = _Session("yarn", {"spark.checkpoint.dir": "hdfs://nn/ckpt/"})
+    assert checkpoint_root(named) == "hdfs://nn/ckpt" and named.sparkContext.checkpoint == "hdfs://nn/ckpt/ctx"
+    assert checkpoint_root(_Session("yarn", checkpoint="hdfs://nn/c")) == "hdfs://nn/c"
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session("yarn"))
+    local = _Session("local[2]")
+    first = checkpoint_root(local)
+    assert first.endswith("/ctx") and checkpoint_root(local) == first
