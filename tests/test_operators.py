@@ -271,7 +271,7 @@ class _Context:
         return self.checkpoint
 
     def setCheckpointDir(self, path):
-        self.checkpoint = f"{path}/ctx"
+        self.checkpoint = f"{path.rstrip('/')}/ctx"
 
 
 class _Session:
