@@ -32,15 +32,18 @@ def write_keyed_table(df: DataFrame, table: str, partition: Sequence[str], clust
     return write_bucketed(df, table, list(partition), n, sort=[*partition, *clustering], path=path)
 
 
-def key_prefix_lookup(table: DataFrame, clustering: Sequence[str], **key) -> DataFrame:
+def key_prefix_lookup(table: DataFrame, clustering: Sequence[str], descending: bool = False, **key) -> DataFrame:
     """Rows equal on the given partition key (and leading clustering columns),
-    in clustering order."""
+    in clustering order: ascending, or descending when asked.  Naming a column
+    the table lacks raises."""
     cond = F.lit(True)
     for name, value in key.items():
         cond = cond & (F.col(name) == F.lit(value))
     rows = table.where(cond)
     # A table keyed by its partition key alone has one row per key and no clustering order.
-    return rows.orderBy(*clustering) if clustering else rows
+    if not clustering:
+        return rows
+    return rows.orderBy(*[F.col(c).desc() if descending else F.col(c).asc() for c in clustering])
 
 
 def key_profile(df: DataFrame, partition: Sequence[str], clustering: Sequence[str]) -> DataFrame:

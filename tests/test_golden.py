@@ -10,6 +10,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +92,10 @@ def test_album_library_keys_keep_the_last_write_and_look_up_in_clustering_order(
         table = keyed_rows(df, part, clus, ["seq"])
         assert table.count() == kept
         assert [r.seq for r in key_prefix_lookup(table, clus, **key).collect()] == want
+    by_year = keyed_rows(df, ["year"], ["album_name"], ["seq"])
+    assert [r.seq for r in key_prefix_lookup(by_year, ["album_name"], descending=True, year=1965).collect()] == [2, 3]
+    with pytest.raises(AnalysisException):
+        key_prefix_lookup(by_year, ["album_name"], location="Oxford").collect()
 
 
 CUBE_CELLS = [(1, "Australia", "2364.19"), (1, "Canada", "2460.24"), (2, "Australia", "4895.10"),
