@@ -21,14 +21,14 @@ from starforge.operators.topk import top_k
 from starforge.plans.listening import read_catalog, read_log, user_number
 from starforge.schemas import DURATION
 from starforge.session import scratch_dir
-from starforge.sources.files import read_csv_typed, write_csv
+from starforge.sources.files import TABLE_NAMESPACE, read_csv_typed, write_csv
 
 EVENT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                  "location", "sessionId", "song", "userId"]
 
 
 def _table_name(name: str) -> str:
-    return f"{name}_{uuid.uuid4().hex[:8]}"
+    return f"{TABLE_NAMESPACE}.{name}_{uuid.uuid4().hex[:8]}"
 
 
 def with_artist(log: DataFrame) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Catalog database of the bucketed tables the jobs register, kept apart from
+# the user's own databases.
+TABLE_NAMESPACE = "starforge"
+
 # Marks NULL in CSV written with every field quoted (see write_csv).
 NULL_MARKER = "\\N"
 
@@ -184,6 +188,8 @@ def write_bucketed(df: DataFrame, table: str, key: Sequence[str] | str, buckets:
     table.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if "." in table:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`")
     writer = df.hint("rebalance", *keys).write.mode(mode).bucketBy(buckets, *keys)
     if sort:
         writer = writer.sortBy(*sort)
