@@ -89,10 +89,22 @@ def lookup_first_match(events: DataFrame, catalog: DataFrame, on: Sequence[tuple
     never fan out; events without a match get NULLs.
     """
     keys = [name for _, name in on]
-    one_per_key = (catalog.groupBy(*keys)
-                   .agg(F.min_by(F.struct(F.col(pick), *[F.col(t) for t in take if t != pick]),
-                                 F.col(pick)).alias("_m"))
-                   .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_m"))
-    cond = [expr == one_per_key[f"_k{i}"] for i, (expr, _) in enumerate(on)]
+    return join_first_match(events, first_match_per_key(catalog, keys, pick, take), [expr for expr, _ in on], take)
+
+
+def first_match_per_key(catalog: DataFrame, keys: Sequence[str], pick: str, take: Sequence[str]) -> DataFrame:
+    """The catalog reduced to one row per key (the smallest ``pick``): key columns
+    ``_k0, _k1, ...`` and the taken columns in a struct ``_m``.  It can be stored
+    once and joined by ``join_first_match`` many times."""
+    return (catalog.groupBy(*keys)
+            .agg(F.min_by(F.struct(F.col(pick), *[F.col(t) for t in take if t != pick]),
+                          F.col(pick)).alias("_m"))
+            .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_m"))
+
+
+def join_first_match(events: DataFrame, one_per_key: DataFrame, exprs: Sequence[Column],
+                     take: Sequence[str]) -> DataFrame:
+    """Left-join events to a ``first_match_per_key`` table on event expressions."""
+    cond = [expr == one_per_key[f"_k{i}"] for i, expr in enumerate(exprs)]
     joined = events.join(one_per_key, cond, "left")
     return joined.select(*events.columns, *[F.col(f"_m.{t}").alias(t) for t in take])

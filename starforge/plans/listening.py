@@ -24,7 +24,7 @@ from starforge.functions.columns import nan_to_null
 from starforge.functions.time import epoch_to_timestamp, weekday_of
 from starforge.operators.dedupe import dedupe_by_key, latest_per_key
 from starforge.operators.ids import dense_ids, unique_ids
-from starforge.operators.joins import anti_join_keys, lookup_first_match
+from starforge.operators.joins import anti_join_keys, first_match_per_key, join_first_match
 from starforge.operators.modeling import insert_ignore, insert_new_distinct, upsert_columns
 from starforge.schemas import DURATION
 from starforge.session import scratch_dir
@@ -255,17 +255,29 @@ def distinct_plays(log: DataFrame) -> DataFrame:
     return plays(log).distinct()
 
 
+SONG_KEYS = ["title", "artist_name", "duration"]
+SONG_TAKE = ["song_id", "artist_id"]
+
+
+def song_lookup(catalog: DataFrame) -> DataFrame:
+    """The catalog reduced to one song per (title, artist name, duration at five
+    decimals), the smallest song id; stored once, it serves many lookups."""
+    songs = catalog.select("song_id", "artist_id", "title", "artist_name",
+                           F.col("duration").cast(DURATION).alias("duration"))
+    return first_match_per_key(songs, SONG_KEYS, "song_id", SONG_TAKE)
+
+
+def match_song(play_rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``song_id``/``artist_id`` from a ``song_lookup`` table; NULLs on a miss."""
+    return join_first_match(play_rows, lookup, [F.col("song"), F.col("artist"), F.col("length").cast(DURATION)],
+                            SONG_TAKE)
+
+
 def match_exact(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``song_id``/``artist_id`` of the catalog song with equal title, artist
     name and duration (at five decimals); the smallest song id when several
     match, NULLs when none.  Every play row stays exactly once."""
-    songs = catalog.select("song_id", "artist_id", "title", "artist_name",
-                           F.col("duration").cast(DURATION).alias("duration"))
-    return lookup_first_match(
-        play_rows, songs,
-        on=[(F.col("song"), "title"), (F.col("artist"), "artist_name"),
-            (F.col("length").cast(DURATION), "duration")],
-        pick="song_id", take=["song_id", "artist_id"])
+    return match_song(play_rows, song_lookup(catalog))
 
 
 def play_song_lookup_from(log: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from starforge.operators.ids import dense_ids
 from starforge.plans import listening as L
 from starforge.schemas import ACTIVITY_LOG
 from starforge.session import scratch_dir, use_defaults
+from starforge.sources.files import write_parquet
 from starforge.sources.tables import table_path
 
 # Ids of one micro-batch: batch id in the high bits, row number in the low 40.
@@ -189,11 +190,14 @@ def songplays_stream_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     of batch id and row number, into its own folder, so a replay rewrites it.
     """
     out = out_dir or scratch_dir(spark, "songplays_stream_load")
-    catalog = L.read_catalog(spark, data_dir)
+    # The catalog is static: reduce it to one song per match key once and store
+    # it, so a micro-batch only joins instead of re-aggregating the catalog.
+    write_parquet(L.song_lookup(L.read_catalog(spark, data_dir)), f"{out}/song_lookup")
+    lookup = spark.read.parquet(f"{out}/song_lookup")
     plays = L.plays(log_stream(spark, data_dir, max_files_per_trigger, source_dir))
     digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in plays.columns])), 256))
     new_plays = plays.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
-    facts = L._fact_columns(L.match_exact(new_plays, catalog), "ms")
+    facts = L._fact_columns(L.match_song(new_plays, lookup), "ms")
     table = f"{out}/songplays"
 
     def append(batch: DataFrame, batch_id: int) -> None:
