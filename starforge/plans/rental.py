@@ -369,11 +369,15 @@ def olap_cells(star: RentalStar, level: str = "city", where: Column | None = Non
     """
     movies = bounded(star.dim_movie.select("movie_key", "rating"))
     customers = star.dim_customer.select("customer_key", level)
-    cells = (star.fact_sales.join(movies, "movie_key").join(customers, "customer_key")
-             .withColumn("day", (F.col("date_key") % 100).cast("smallint")))
+    # Sales are summed per (day, rating, customer) before the customer join, so
+    # the join sees at most 31 x 5 rows per customer instead of every payment.
+    per_customer = (star.fact_sales.join(movies, "movie_key")
+                    .groupBy((F.col("date_key") % 100).cast("smallint").alias("day"), "rating", "customer_key")
+                    .agg(F.sum("sales_amount").alias("_rev")))
+    cells = per_customer.join(customers, "customer_key")
     if where is not None:
         cells = cells.where(where)
-    return cells.groupBy("day", "rating", level).agg(F.sum("sales_amount").cast(MONEY).alias("revenue"))
+    return cells.groupBy("day", "rating", level).agg(F.sum("_rev").cast(MONEY).alias("revenue"))
 
 
 def olap_top(cells: DataFrame, level: str, k: int = 20) -> DataFrame:
