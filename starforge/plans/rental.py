@@ -302,10 +302,13 @@ def revenue_title_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by film title, customer city and month straight from the 3NF tables."""
     t = RentalTables(spark, data_dir)
     lines = sales_lines(t.payment, t.rental, t.inventory)
-    joined = (lines.join(bounded(t.film.select("film_id", "title")), "film_id")
-              .join(_renter_geo(t).select("customer_id", "city"), "customer_id"))
-    return (joined.groupBy("title", "city", F.month("payment_date").alias("month"))
-            .agg(F.sum("amount").cast(MONEY).alias("revenue")))
+    # Summed per (title, renter, month) before the renter join, so the join
+    # sees one row per combination instead of every payment.
+    per_renter = (lines.join(bounded(t.film.select("film_id", "title")), "film_id")
+                  .groupBy("title", "customer_id", F.month("payment_date").alias("month"))
+                  .agg(F.sum("amount").alias("_rev")))
+    joined = per_renter.join(_renter_geo(t).select("customer_id", "city"), "customer_id")
+    return joined.groupBy("title", "city", "month").agg(F.sum("_rev").cast(MONEY).alias("revenue"))
 
 
 REVENUE_TITLE_CITY_MONTH_SQL = """
@@ -347,9 +350,12 @@ def revenue_title_city_month_from_star(star: RentalStar) -> DataFrame:
     movies = star.dim_movie.select("movie_key", "title")
     customers = star.dim_customer.select("customer_key", "city")
     dates = star.dim_date.select("date_key", F.col("month").cast("int").alias("month"))
-    joined = (star.fact_sales.join(movies, "movie_key").join(customers, "customer_key")
-              .join(dates, "date_key"))
-    return joined.groupBy("title", "city", "month").agg(F.sum("sales_amount").cast(MONEY).alias("revenue"))
+    # Summed per (movie, customer, date) first: the dimension joins then see
+    # one row per combination instead of every sale.
+    per_key = star.fact_sales.groupBy("movie_key", "customer_key", "date_key").agg(
+        F.sum("sales_amount").alias("_rev"))
+    joined = per_key.join(movies, "movie_key").join(customers, "customer_key").join(dates, "date_key")
+    return joined.groupBy("title", "city", "month").agg(F.sum("_rev").cast(MONEY).alias("revenue"))
 
 
 def revenue_title_city_month_star(spark: SparkSession, data_dir: str) -> DataFrame:
