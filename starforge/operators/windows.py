@@ -59,16 +59,6 @@ def markers_at_or_after(df: DataFrame, keys: Sequence[str], ts: str, is_marker:
             .drop("_bucket", "_mark", "_in_bucket", "_later"))
 
 
-def latest_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], out: str = "rn") -> DataFrame:
-    """Row number per key, newest first; ``rn == 1`` is the newest row.
-
-    For keeping only the newest row prefer ``dedupe.latest_per_key``, which
-    aggregates on the map side instead of sorting a whole key in one task.
-    """
-    w = Window.partitionBy(*keys).orderBy(*[_col(c).desc() for c in order])
-    return df.withColumn(out, F.row_number().over(w))
-
-
 def phase_by_marker(df: DataFrame, user: str, ts: str, is_marker: Column, out: str = "phase") -> DataFrame:
     """Number of marker events of the same user at or after each event; rows with
     equal ``ts`` share a phase, and phase 0 follows the user's last marker."""

@@ -7,7 +7,7 @@ large share of all events is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.time import epoch_to_timestamp
@@ -15,7 +15,9 @@ from starforge.operators.aggregates import count_distinct_by, describe_columns,
 from starforge.operators.dedupe import latest_per_key
 from starforge.operators.topk import top_k
 from starforge.operators.windows import markers_at_or_after
-from starforge.plans.listening import PLAY_ORDER, identified, plays, read_log
+from starforge.plans.listening import PLAY_ORDER, identified, plays, read_log, user_number
+from starforge.session import scratch_dir
+from starforge.sources.files import write_parquet
 
 HOME_PAGE = "Home"
 DOWNGRADE_PAGE = "Submit Downgrade"
@@ -117,6 +119,9 @@ def home_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _home_and_plays(read_log(spark, data_dir)).select("userId", "ts", "sessionId", "itemInSession", "page")
     labelled = markers_at_or_after(rows, ["userId"], "ts", F.col("page") == F.lit(HOME_PAGE), "period",
                                    tie_break=["sessionId", "itemInSession"])
+    path = f"{scratch_dir(spark, 'home_periods')}/labelled"  # read for the mean and for the rows
+    write_parquet(labelled, path)
+    labelled = spark.read.parquet(path)
     per_period = (labelled.where(F.col("page") == F.lit("NextSong"))
                   .groupBy("userId", "period").agg(F.count(F.lit(1)).alias("n")))
     # The overall mean, evaluated once as a scalar subquery.
@@ -212,19 +217,26 @@ WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY 1
 """
 
 # Sketch size for approximate distinct listeners: 2^12 registers, about 1.6 %
-# standard error; small groups are counted exactly in the sketch's list mode.
+# standard error; small groups are counted in the sketch's list mode, where two
+# users in some millions look alike.
 LISTENER_SKETCH_LG_K = 12
+SMALL_GROUP = 100
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct listeners per (song, artist) from mergeable HLL sketches.
 
     The sketches could be stored per day and merged later; here they are
-    estimated directly.
+    estimated directly.  A small group takes the greater count of two sketches
+    with different hashes, since users that look alike to both are as good as
+    impossible.
     """
     p = identified(plays(read_log(spark, data_dir))).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
-    return p.groupBy("song", "artist").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("userId", LISTENER_SKETCH_LG_K)).cast("double").alias("listeners"))
+    sketches = p.groupBy("song", "artist").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", LISTENER_SKETCH_LG_K)).alias("one"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "userId"), LISTENER_SKETCH_LG_K)).alias("two"))
+    count = F.when(F.greatest("one", "two") <= SMALL_GROUP, F.greatest("one", "two")).otherwise(F.col("one"))
+    return sketches.select("song", "artist", count.cast("double").alias("listeners"))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +277,66 @@ SELECT userId AS user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts)
        count(*) FILTER (WHERE page = 'NextSong') AS plays, max(ts) - min(ts) AS span_ms
 FROM activity_log WHERE userId <> '' GROUP BY 1, 2
 """
+
+
+def _level_changes(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of each key's plays in order, those whose level differs from the play before."""
+    order = Window.partitionBy(*keys).orderBy(*PLAY_ORDER, "level")
+    changed = F.lag(F.lit(1)).over(order).isNull() | ~F.lag("level").over(order).eqNullSafe(F.col("level"))
+    return rows.withColumn("_changed", changed).where("_changed").drop("_changed")
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken period of a user on one subscription level, numbered from the oldest.
+
+    Plays are first reduced to the changes within each day, so a very active
+    user's log is never sorted in one task.
+    """
+    rows = identified(plays(read_log(spark, data_dir))).select(
+        user_number().alias("user_id"), *PLAY_ORDER, "level", F.to_date(epoch_to_timestamp("ts", "ms")).alias("_day"))
+    changes = _level_changes(_level_changes(rows, "user_id", "_day"), "user_id")
+    order = Window.partitionBy("user_id").orderBy(*PLAY_ORDER, "level")
+    start = epoch_to_timestamp("ts", "ms")
+    return changes.select("user_id", F.row_number().over(order).alias("version"), "level", start.alias("valid_from"),
+                          F.lead(start).over(order).alias("valid_to"), F.lead(F.lit(1)).over(order).isNull().alias("is_current"))
+
+
+USER_LEVEL_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT CAST(userId AS BIGINT) AS user_id, ts, sessionId, itemInSession, level
+           FROM activity_log WHERE page = 'NextSong' AND userId <> ''),
+c AS (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, level) AS before FROM p),
+r AS (SELECT * FROM c WHERE before IS DISTINCT FROM level)
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, level, make_timestamp(ts * 1000) AS valid_from,
+       make_timestamp(lead(ts) OVER w * 1000) AS valid_to, lead(ts) OVER w IS NULL AS is_current
+FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, level)
+"""
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the listeners who began in a week (from Monday), how many play in each week since."""
+    week = F.date_trunc("week", epoch_to_timestamp("ts", "ms")).cast("date")
+    active = identified(plays(read_log(spark, data_dir))).select(user_number().alias("user_id"), week.alias("week")).distinct()
+    began = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    seen = active.join(began, "user_id").groupBy(
+        "cohort_week", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(F.count("*").alias("n"))
+    newest = active.agg(F.max("week")).scalar()
+    # One row per week in which someone began.
+    cohorts = began.groupBy("cohort_week").agg(F.count("*").alias("users"))
+    weeks = F.sequence(F.lit(0), F.floor(F.date_diff(newest, "cohort_week") / 7).cast("int"))
+    grid = cohorts.select("cohort_week", "users", F.explode(weeks).alias("weeks_since"))
+    count = F.coalesce("n", F.lit(0))
+    return grid.join(seen, ["cohort_week", "weeks_since"], "left").select(
+        "cohort_week", "weeks_since", "users", count.alias("active_users"), (count / F.col("users")).alias("retention"))
+
+
+LISTENER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT CAST(userId AS BIGINT) AS u, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS w
+           FROM activity_log WHERE page = 'NextSong' AND userId <> ''),
+b AS (SELECT u, min(w) AS c FROM a GROUP BY u),
+g AS (SELECT c, n, unnest(range(0, CAST(((SELECT max(w) FROM a) - c) / 7 AS INTEGER) + 1)) AS k
+      FROM (SELECT c, count(*) AS n FROM b GROUP BY c)),
+s AS (SELECT c, CAST((w - c) / 7 AS INTEGER) AS k, count(*) AS m FROM a JOIN b USING (u) GROUP BY 1, 2)
+SELECT g.c AS cohort_week, CAST(g.k AS INTEGER) AS weeks_since, n AS users, coalesce(m, 0) AS active_users,
+       coalesce(m, 0) / n AS retention
+FROM g LEFT JOIN s ON s.c = g.c AND s.k = g.k
+"""

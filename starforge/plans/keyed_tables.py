@@ -9,8 +9,6 @@ folder of the session's shared checkpoint location.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from starforge.operators.keyed import key_prefix_lookup, key_profile, keyed_rows
 from starforge.operators.topk import top_k
 from starforge.plans.listening import read_catalog, read_log, user_number
 from starforge.schemas import DURATION
-from starforge.session import scratch_dir
+from starforge.session import checkpoint_root, scratch_dir
 from starforge.sources.files import TABLE_NAMESPACE, read_csv_typed, write_csv
 
 EVENT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
@@ -28,7 +26,7 @@ EVENT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "
 
 
 def _table_name(name: str) -> str:
-    return f"{TABLE_NAMESPACE}.{name}_{uuid.uuid4().hex[:8]}"
+    return f"{TABLE_NAMESPACE}.{name}"
 
 
 def with_artist(log: DataFrame) -> DataFrame:
@@ -159,22 +157,24 @@ FROM (SELECT {p}, sum(n) AS n, count(*) AS k FROM (
 KEY_PROFILE_SQL = " UNION ALL ".join(_profile_sql(n, p, c) for n, p, c in CANDIDATE_KEYS)
 
 
-def artist_song_lookup_from(catalog: DataFrame) -> DataFrame:
-    """Songs of the artist with most distinct songs, in (year, song_id) order."""
-    songs = catalog.select("artist_name", "year", "song_id", "title",
-                           F.col("duration").cast(DURATION).alias("duration")).distinct()
-    per_artist = songs.groupBy("artist_name").agg(F.count(F.lit(1)).alias("_songs"))
-    chosen = top_k(per_artist, 1, [F.col("_songs").desc(), F.col("artist_name").asc()], rank_col=None)
-    picked = songs.join(F.broadcast(chosen.select("artist_name")), "artist_name", "left_semi")
+def longest_artist_list(table: DataFrame) -> DataFrame:
+    """From songs keyed by artist: those of the artist with most songs (the first by name of equals), with
+    their position in (year, song_id) order."""
+    per_artist = table.groupBy("artist_name").agg(F.count(F.lit(1)).alias("_songs"))
+    chosen = top_k(per_artist, 1, [F.col("_songs").desc(), F.col("artist_name").asc()], rank_col=None).first()
+    picked = key_prefix_lookup(table, [], artist_name=chosen["artist_name"] if chosen else None)
     # Positions are dense ids over the chosen artist's songs, numbered across
     # range partitions rather than in one task.
     ranked = dense_ids(picked, ["year", "song_id"], "pos")
     return ranked.select(F.col("pos").cast("int").alias("pos"), "artist_name", "year", "song_id", "title", "duration")
 
 
-def artist_song_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs of the artist with the most songs, in (year, song_id) order with positions."""
-    return artist_song_lookup_from(read_catalog(spark, data_dir))
+def artist_song_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Songs of the artist with the most songs, looked up in a table keyed by artist."""
+    out = out_dir or scratch_dir(spark, "artist_song_lookup")
+    songs = read_catalog(spark, data_dir).select("artist_name", "year", "song_id", "title",
+                                                 F.col("duration").cast(DURATION).alias("duration")).distinct()
+    return longest_artist_list(write_keyed_table(songs, _table_name("artist_songs"), ["artist_name"], ["year", "song_id"], out))
 
 
 ARTIST_SONG_LOOKUP_SQL = """
@@ -203,6 +203,7 @@ def catalog_query_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     songs = (read_catalog(spark, data_dir)
              .select("song_id", "title", "artist_id", "artist_name", "year",
                      F.col("duration").cast(DURATION).alias("duration")).distinct())
+    checkpoint_root(spark)
     songs = songs.checkpoint(eager=True)
     written = {}
     for name, part, clus in CATALOG_LAYOUTS:

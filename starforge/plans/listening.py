@@ -29,7 +29,7 @@ from starforge.operators.modeling import insert_ignore, insert_new_distinct, ups
 from starforge.schemas import DURATION
 from starforge.session import scratch_dir
 from starforge.sources.files import write_parquet
-from starforge.sources.tables import read_table, spread_if_few_splits
+from starforge.sources.tables import read_table
 
 PLAY_PAGE = "NextSong"
 PLAY_ORDER = ["ts", "sessionId", "itemInSession"]
@@ -305,8 +305,8 @@ FROM p LEFT JOIN s ON s.title = p.song AND s.artist_name = p.artist AND s.d = CA
 _FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 
-def _fact_columns(df: DataFrame, precision: str) -> DataFrame:
-    return df.select(epoch_to_timestamp("ts", precision).alias("start_time"), user_number().alias("user_id"),
+def _fact_columns(df: DataFrame, precision: str, *keep: str) -> DataFrame:
+    return df.select(*keep, epoch_to_timestamp("ts", precision).alias("start_time"), user_number().alias("user_id"),
                      "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
                      F.col("userAgent").alias("user_agent"))
 
@@ -369,23 +369,28 @@ def songplays_incremental_from(log: DataFrame, catalog: DataFrame) -> DataFrame:
     Equal to loading the first batch into an empty table and then the second
     with ``load_incremental``: both batches are numbered in one pass, ordered
     by batch first, so the second batch's ids follow the first batch's highest.
+    A session is loaded if the catalog has the title of one of its plays, which
+    a semi-join tells without the fan-out of the title join.
     """
-    first = incremental_fact_batch(first_batch(log), catalog, None)
-    second = incremental_fact_batch(second_batch(log), catalog, first)
-    both = first.withColumn("_batch", F.lit(1)).unionByName(second.withColumn("_batch", F.lit(2)))
+    keyed = [user_number().alias("user_id"), F.col("sessionId").alias("session_id")]
+    first, second = (identified(plays(batch)).select("*", *keyed) for batch in (first_batch(log), second_batch(log)))
+    loaded = first.join(catalog.select(F.col("title").alias("song")), "song", "left_semi").select("user_id", "session_id")
+    second = anti_join_keys(second, loaded.distinct(), ["user_id", "session_id"])
+    rows = first.withColumn("_batch", F.lit(1)).unionByName(second.withColumn("_batch", F.lit(2))).drop("user_id", "session_id")
+    both = _fact_columns(title_matches(rows, catalog, distinct_songs=True), "s", "_batch").distinct()
     numbered = dense_ids(both, ["_batch", "start_time", "user_id", "session_id"], "songplay_id", start=1)
     return numbered.select("songplay_id", *_FACT_COLUMNS)
 
 
 def songplays_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse fact after two batches.  The title join fans plays out before
-    the first shuffle, so a log stored in few splits is spread first."""
-    return songplays_incremental_from(spread_if_few_splits(read_log(spark, data_dir)), read_catalog(spark, data_dir))
+    """Warehouse fact after two batches."""
+    return songplays_incremental_from(read_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def songplay_ids_from(log: DataFrame) -> DataFrame:
     """Dense ids 1..N over distinct plays in play order."""
-    numbered = dense_ids(distinct_plays(log), PLAY_ORDER, "songplay_id", start=1)
+    ordered = distinct_plays(log).select(*PLAY_ORDER, "userId")
+    numbered = dense_ids(ordered, PLAY_ORDER, "songplay_id", start=1)
     return numbered.select("songplay_id", "ts", F.col("sessionId").alias("session_id"),
                            F.col("itemInSession").alias("item_in_session"), F.col("userId").alias("user_id"))
 

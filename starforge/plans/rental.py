@@ -25,6 +25,8 @@ from starforge.operators.joins import bounded, role_playing_join
 from starforge.operators.modeling import to_first_normal_form
 from starforge.operators.topk import top_k, top_k_by_count
 from starforge.schemas import MONEY
+from starforge.session import scratch_dir
+from starforge.sources.files import write_parquet
 from starforge.sources.tables import read_table
 
 # Load date stamped on the customer and store dimensions: the end of the
@@ -77,6 +79,11 @@ def _address_geo(address: DataFrame, city: DataFrame) -> DataFrame:
     return address.join(geo, "city_id", "left")
 
 
+def _store_geo(store: DataFrame, address: DataFrame, city: DataFrame) -> DataFrame:
+    """The stores' own addresses with their geography, picked from all addresses before any join."""
+    return bounded(_address_geo(address.join(bounded(store.select("address_id")), "address_id", "left_semi"), city))
+
+
 def build_dim_customer(renter: DataFrame, address: DataFrame, city: DataFrame,
                        as_of: dt.date = LOAD_DATE) -> DataFrame:
     """Each renter flattened with address and geography, stamped with the load date."""
@@ -91,7 +98,7 @@ def build_dim_customer(renter: DataFrame, address: DataFrame, city: DataFrame,
 
 def build_dim_movie(film: DataFrame, film_language: DataFrame) -> DataFrame:
     """Film attributes with the spoken and the original language names."""
-    languages = bounded(film_language.select("language_id", "name"))
+    languages = bounded(film_language.select("language_id", "name").dropDuplicates(["language_id"]))
     named = role_playing_join(film, languages, "language_id", "name",
                               [("language_id", "language", "left"),
                                ("original_language_id", "original_language", "left")])
@@ -103,10 +110,9 @@ def build_dim_movie(film: DataFrame, film_language: DataFrame) -> DataFrame:
 def build_dim_store(store: DataFrame, address: DataFrame, city: DataFrame,
                     as_of: dt.date = LOAD_DATE) -> DataFrame:
     """Each store with its address, geography and manager, stamped with the load date."""
-    geo = _address_geo(address, city).select(
+    geo = _store_geo(store, address, city).select(
         F.col("address_id").alias("_aid"), "address", "address2", "district", "city", "country", "postal_code")
-    stores = bounded(store)
-    return geo.join(stores, geo["_aid"] == stores["address_id"], "right").select(
+    return bounded(geo).join(store, geo["_aid"] == store["address_id"], "right").select(
         F.col("store_id").alias("store_key"), "store_id", "address", "address2", "district", "city",
         "country", "postal_code", "manager_first_name", "manager_last_name",
         F.lit(as_of).alias("start_date"), F.lit(as_of).alias("end_date"))
@@ -407,8 +413,11 @@ def olap_dice(star: RentalStar, members: dict[str, tuple], level: str = "city")
     cond = F.lit(True)
     for dim, values in members.items():
         cond = cond & F.col(dim).isin(*values)
-    cells = olap_cells(star, level, cond)
-    # Ranked across range partitions, so an open dimension never lands in one task.
+    return _ranked(olap_cells(star, level, cond), level)
+
+
+def _ranked(cells: DataFrame, level: str) -> DataFrame:
+    """Every cell with its rank, numbered across range partitions, so an open dimension never lands in one task."""
     order = [F.col("revenue").desc(), F.col("day").asc(), F.col("rating").asc(), F.col(level).asc()]
     ranked = dense_ids(cells, order, "rank", start=1)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "day", "rating", level, "revenue")
@@ -446,10 +455,7 @@ def revenue_dice(spark: SparkSession, data_dir: str, ratings=("PG-13", "PG"), ci
     star = RentalStar.build(spark, data_dir)
     names = bounded(t.city.where(F.col("city_id").isin(*city_ids)).select("city").distinct())
     cells = olap_cells(star, "city", F.col("rating").isin(*ratings) & F.col("day").isin(*days))
-    cells = cells.join(names, "city", "left_semi").select("day", "rating", "city", "revenue")
-    # At most one cell per rating, city name and day: the k below keeps every cell.
-    return top_k(cells, len(ratings) * len(city_ids) * len(days),
-                 [F.col("revenue").desc(), F.col("day").asc(), F.col("rating").asc(), F.col("city").asc()])
+    return _ranked(cells.join(names, "city", "left_semi").select("day", "rating", "city", "revenue"), "city")
 
 
 def revenue_roll_up_country(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -497,7 +503,7 @@ REVENUE_DRILL_DOWN_DISTRICT_SQL = _olap_sql("district")
 def store_country_sales(t: RentalTables) -> DataFrame:
     """Sales with month number and the country of the store holding the copy."""
     stores = bounded(t.store.select("store_id", "address_id"))
-    store_geo = stores.join(_address_geo(t.address, t.city).select("address_id", "country"), "address_id", "left")
+    store_geo = stores.join(_store_geo(t.store, t.address, t.city).select("address_id", "country"), "address_id", "left")
     lines = sales_lines(t.payment, t.rental, t.inventory)
     return (lines.join(bounded(store_geo.select("store_id", "country")), "store_id", "left")
             .select(F.month("payment_date").alias("month"), "country", "amount"))
@@ -518,16 +524,22 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_subtotals_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cube as four aggregates stacked by position, month as text."""
-    sales = store_country_sales(RentalTables(spark, data_dir)).withColumn(
-        "month", F.col("month").cast("string"))
-    total = F.sum("amount").cast(MONEY).alias("revenue")
+    """The cube as four aggregates stacked by position, month as text; empty if there are no sales.
+
+    Sales are summed per month and country once; the four aggregates read that small table.
+    """
+    cells = store_country_sales(RentalTables(spark, data_dir)).groupBy(F.col("month").cast("string").alias("month"), "country")
+    path = f"{scratch_dir(spark, 'revenue_subtotals')}/cells"
+    write_parquet(cells.agg(F.sum("amount").alias("revenue")), path)
+    cells = spark.read.parquet(path)
+    total = F.sum("revenue").cast(MONEY).alias("revenue")
     null_text = F.lit(None).cast("string")
+    everything = cells.agg(total, F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
     parts = [
-        sales.agg(total).select(null_text.alias("month"), null_text.alias("country"), "revenue"),
-        sales.groupBy("month").agg(total).select("month", null_text.alias("country"), "revenue"),
-        sales.groupBy("country").agg(total).select(null_text.alias("month"), "country", "revenue"),
-        sales.groupBy("month", "country").agg(total).select("month", "country", "revenue"),
+        everything.select(null_text.alias("month"), null_text.alias("country"), "revenue"),
+        cells.groupBy("month").agg(total).select("month", null_text.alias("country"), "revenue"),
+        cells.groupBy("country").agg(total).select(null_text.alias("month"), "country", "revenue"),
+        cells.select("month", "country", F.col("revenue").cast(MONEY).alias("revenue")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -642,7 +654,7 @@ def build_payment_wide(t: RentalTables) -> DataFrame:
     sum of amounts equal those of the payments.
     """
     store_geo = (bounded(t.store.select("store_id", "address_id"))
-                 .join(_address_geo(t.address, t.city).select("address_id", "city", "country"), "address_id", "left")
+                 .join(_store_geo(t.store, t.address, t.city).select("address_id", "city", "country"), "address_id", "left")
                  .select("store_id", F.col("city").alias("store_city"), F.col("country").alias("store_country")))
     copies = (t.rental.select("rental_id", "inventory_id")
               .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", "left")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.sources.tables import read_table, spread_if_few_splits
+from starforge.sources.tables import read_table
 
 # Token pattern for tagging: a word (letters, marks, digits, inner apostrophes
 # and hyphens) or a single punctuation character.
@@ -201,9 +201,8 @@ def proper_nouns_from_annotations(annotated: DataFrame, pos_col: str = "pos") ->
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, spread over all cores when stored in few splits: each
-    row is a whole text, so tokenising is the heavy step."""
-    return spread_if_few_splits(read_table(spark, data_dir, "documents"))
+    """The documents, each row a whole text."""
+    return read_table(spark, data_dir, "documents")
 
 
 def word_count_from(df: DataFrame, col: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.time import ACCESS_LOG_TIME, parse_timestamp
 from starforge.operators.topk import top_k
-from starforge.sources.tables import read_table, spread_if_few_splits
+from starforge.sources.tables import read_table
 
 # English month abbreviations as they appear in log timestamps.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -27,7 +27,7 @@ LINE_PATTERN = (
     r"^(\S+) (\S+) (\S+) "
     r"\[(\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "
     r'"(\S+) (\S+)(?: (\S+))?" '
-    r"(\d{3}) (\d+|-)$")
+    r"(\d{3}) (\d+|-)\z")  # unlike $, \z matches before no kind of line break
 
 # White space ignored at both ends of a line: space, tab, newline, vertical
 # tab, form feed and carriage return.
@@ -56,9 +56,8 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines, spread over all cores when stored in few splits, since
-    parsing them is regular-expression work."""
-    return spread_if_few_splits(read_table(spark, data_dir, "access_log"))
+    """The raw lines."""
+    return read_table(spark, data_dir, "access_log")
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

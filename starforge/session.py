@@ -8,7 +8,6 @@ output tables place them under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
-    path = f"{checkpoint_root(spark)}/starforge/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """Path of a new folder under the shared checkpoint folder for one run; writers create it."""
+    return f"{checkpoint_root(spark)}/starforge/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def default_partitions(spark: SparkSession) -> int:

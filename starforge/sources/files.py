@@ -139,8 +139,8 @@ def _string_columns(schema: T.StructType) -> list[str]:
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "overwrite",
-              keep_nulls: bool = False) -> None:
-    """CSV with a header row; optionally every field quoted.
+              keep_nulls: bool = False, sep: str = ",", compression: str = "none") -> None:
+    """Delimited text with a header row; optionally every field quoted.
 
     Plain CSV cannot tell NULL from the empty string once every field is
     quoted.  With ``keep_nulls`` NULL is written as the ``\\N`` marker and a
@@ -151,7 +151,7 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "ov
     if keep_nulls:
         out = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c)))
                               .otherwise(F.col(c)) for c in _string_columns(df.schema)})
-    writer = (out.write.mode(mode).option("header", True).option("quoteAll", quote_all)
+    writer = (out.write.mode(mode).option("header", True).option("sep", sep).option("compression", compression).option("quoteAll", quote_all)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if keep_nulls:
@@ -181,16 +181,14 @@ def write_bucketed(df: DataFrame, table: str, key: Sequence[str] | str, buckets:
     """Co-locate rows by a join key in ``buckets`` buckets and sort each file.
 
     Two tables bucketed on the join key with equal bucket counts join without
-    an exchange.  Rows are first rebalanced on the key: each key's rows meet
-    in one task, except that adaptive execution splits a partition holding a
-    very hot key over several tasks, which then write several sorted files of
-    the same bucket instead of one task writing them all.  Returns the stored
-    table.
+    an exchange.  Each bucket is written by one task as one sorted file, so all
+    rows of a key lie together in the sort order whatever their number; more
+    ``buckets`` make smaller files.  Returns the stored table.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if "." in table:
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`")
-    writer = df.hint("rebalance", *keys).write.mode(mode).bucketBy(buckets, *keys)
+    writer = df.repartition(buckets, *keys).write.mode(mode).bucketBy(buckets, *keys)
     if sort:
         writer = writer.sortBy(*sort)
     if path:

@@ -36,23 +36,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several stored tables of one data folder, in the order named."""
-    return [read_table(spark, data_dir, n) for n in names]
-
-
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before heavy per-row work when the scan has
-    fewer input splits than the cluster has cores.
-
-    A table stored as one or a few large row groups is read by one or a few
-    tasks, so regular-expression parsing or tokenising would run on a few
-    cores.  A round-robin repartition spreads it.  A large table read in many
-    splits is returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -13,6 +13,8 @@ time trigger instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,7 @@ ROCKSDB_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckp
 def use_disk_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on executor disks instead of executor memory.
 
-    The dedupe and newest-play states grow with the number of distinct plays
-    and users, so they must not be bounded by heap size.  Applied only while
+    The newest-play state grows with the number of users, so it must not be bounded by heap size.  Applied only while
     the session still uses the in-memory default; a provider chosen by the user
     is kept.  A checkpoint records its provider on first start, so restarts
     keep using the same one.
@@ -99,6 +100,8 @@ def plays_by_hour_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{out}/checkpoint"))
+    if not _is_dir(spark, result):  # no file has arrived yet
+        return spark.createDataFrame([], "hour int, plays bigint")
     return spark.read.parquet(result).orderBy("hour")
 
 
@@ -179,38 +182,50 @@ def snapshot_users(spark: SparkSession, out_dir: str, upto: int) -> None:
     current_users(spark, out_dir, upto).write.mode("overwrite").parquet(f"{out_dir}/user_snapshots/upto={upto}")
 
 
+SONGPLAYS_SCHEMA = ("songplay_id bigint, start_time timestamp, user_id bigint, level string, song_id string, "
+                    "artist_id string, session_id bigint, location string, user_agent string")
+NO_DAY = dt.date(1970, 1, 1)  # for a play without time
+
+
 def songplays_stream_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the row-store songplays fact from streamed log files.
 
-    Identical play rows collapse however they arrive: a digest of the whole
-    row is deduplicated in streaming state (kept without a watermark, since
-    copies may arrive arbitrarily late).  Each new play is matched to the
-    catalog like ``songplays_exact``.  A micro-batch writes its rows, with ids
-    of batch id and row number, into its own folder, so a replay rewrites it.
+    Identical play rows collapse however late they arrive: a micro-batch drops
+    the plays whose digest is already stored under the days that it touches, so
+    the stream keeps no state.  Each new play is matched to the catalog like
+    ``songplays_exact``.  A micro-batch writes its rows, with ids of batch id
+    and row number, into its own folder and looks only at earlier ones, so a
+    replay rewrites the same rows.
     """
     out = out_dir or scratch_dir(spark, "songplays_stream_load")
     # The catalog is static: reduce it to one song per match key once and store
     # it, so a micro-batch only joins instead of re-aggregating the catalog.
     write_parquet(L.song_lookup(L.read_catalog(spark, data_dir)), f"{out}/song_lookup")
-    lookup = spark.read.parquet(f"{out}/song_lookup")
     plays = L.plays(log_stream(spark, data_dir, max_files_per_trigger, source_dir))
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in plays.columns])), 256))
-    new_plays = plays.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
-    facts = L._fact_columns(L.match_song(new_plays, lookup), "ms")
     table = f"{out}/songplays"
+    schema = f"{SONGPLAYS_SCHEMA}, _digest binary, batch_id bigint, day date"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # The batch's rows are stored once in a reused folder and numbered from
-        # there, so the numbering reads stable rows without a checkpoint copy.
-        batch.write.mode("overwrite").parquet(f"{out}/pending")
-        stored = batch.sparkSession.read.parquet(f"{out}/pending")
-        numbered = dense_ids(stored, ["start_time", "session_id"], "_n", start=0, stored=True)
+        session = batch.sparkSession
+        session.conf.set("spark.sql.adaptive.enabled", "true")  # off in streams; splits the join of a hit song
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in batch.columns])), 256))
+        day = F.coalesce(F.to_date(epoch_to_timestamp("ts", "ms")), F.lit(NO_DAY))
+        new = batch.distinct().select("*", digest.alias("_digest"), day.alias("day"))
+        if _is_dir(session, table):
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            known = session.read.schema(schema).parquet(table).where(
+                (F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            new = new.join(known.select("day", "_digest"), ["day", "_digest"], "left_anti")
+        matched = L.match_song(new, session.read.parquet(f"{out}/song_lookup"))
+        numbered = dense_ids(L._fact_columns(matched, "ms", "_digest", "day"), ["start_time", "session_id"], "_n", start=0)
         rows = numbered.select(
             (F.lit(batch_id).cast("long") * F.lit(1 << BATCH_ID_SHIFT) + F.col("_n")).alias("songplay_id"),
-            *L._FACT_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+            *L._FACT_COLUMNS, "_digest", "day")
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{table}/batch_id={batch_id}")
 
-    _run(facts.writeStream.outputMode("append").foreachBatch(append)
+    _run(plays.writeStream.outputMode("append").foreachBatch(append)
          .option("checkpointLocation", f"{out}/checkpoint"))
-    return spark.read.parquet(table).drop("batch_id")
+    if not _is_dir(spark, table):
+        return spark.createDataFrame([], SONGPLAYS_SCHEMA)
+    return spark.read.schema(schema).parquet(table).drop("_digest", "batch_id", "day")

@@ -36,6 +36,8 @@ CASES = {
     "valid_user_events": (clickstream.valid_user_events, clickstream.VALID_USER_EVENTS_SQL),
     "distinct_users_by_gender": (clickstream.distinct_users_by_gender, clickstream.DISTINCT_USERS_BY_GENDER_SQL),
     "title_play_counts": (clickstream.title_play_counts, clickstream.TITLE_PLAY_COUNTS_SQL),
+    "user_level_history": (clickstream.user_level_history, clickstream.USER_LEVEL_HISTORY_SQL),
+    "listener_retention": (clickstream.listener_retention, clickstream.LISTENER_RETENTION_SQL),
     "daily_active_users": (clickstream.daily_active_users, clickstream.DAILY_ACTIVE_USERS_SQL),
     "session_summary": (clickstream.session_summary, clickstream.SESSION_SUMMARY_SQL),
     "build_songs": (listening.build_songs, listening.BUILD_SONGS_SQL),

@@ -109,7 +109,12 @@ def _files(path: str) -> list[str]:
 
 def test_keyed_tables_sorted_in_clustering_order_one_bucket_per_key(spark, small_dir, tmp_path):
     out = str(tmp_path / "session_library")
-    keyed_tables.session_library(spark, small_dir, out_dir=out)
+    # Far below the size of a bucket, as real buckets are above the default.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        keyed_tables.session_library(spark, small_dir, out_dir=out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     seen: dict = {}
     for path in _files(out):
         t = pq.read_table(path, columns=["session_id", "item_in_session"]).to_pylist()

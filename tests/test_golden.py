@@ -1,7 +1,7 @@
 """Small hand-built tables with results worked out by hand, and edge cases.
 
-The rows are made up for the tests: a three-sale music store, a two-customer
-star, an album library, a month-by-country cube and a list of song titles.
+The rows are made up for the tests, but for the ten cells of the month-by-country
+cube: they and their totals are published figures of a public sample database.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from starforge.operators.keyed import key_prefix_lookup, keyed_rows
 from starforge.operators.modeling import child_parent, decompose, denormalize, to_first_normal_form
 from starforge.operators.topk import top_k
 from starforge.operators.sets import union_all
-from starforge.plans import listening
+from starforge.plans import listening, listening_loads
 from starforge.plans.weblog import parse_access_log
 from starforge.schemas import ACTIVITY_LOG
 from starforge.sources.files import stage_json
@@ -31,9 +31,9 @@ from starforge.sources.files import stage_json
 
 def _sales(spark):
     return spark.createDataFrame([
-        (1, "Amanda", "Sam", 2000, ["Rubber Soul", "Let it be"], 40),
-        (2, "Toby", "Sam", 2000, ["My Generation"], 19),
-        (3, "Max", "Bob", 2018, ["Meet the Beatles", "Help!"], 45),
+        (1, "Ines", "Paulo", 2011, ["Tin Harbour", "Low Lamps"], 27),
+        (2, "Kofi", "Paulo", 2011, ["Slow Orchard"], 13),
+        (3, "Mira", "Greta", 2022, ["Night Ferry", "Salt Roads"], 31),
     ], "id int, customer_name string, cashier_name string, year int, purchased_albums array<string>, "
        "amount_spent int")
 
@@ -52,50 +52,50 @@ def test_music_store_normal_forms_and_cashier_sales(spark):
                 .select("id", "customer_name", "cashier_name", "year", "album", "amount_spent"))
     assert as_bag(rejoined.collect()) == as_bag(first.drop("album_pos").select(
         "id", "customer_name", "cashier_name", "year", "album", "amount_spent").collect())
-    # Sales by cashier at transaction grain; the album-level join would count 40 and 45 twice.
+    # Sales by cashier at transaction grain; the album-level join would count 27 and 31 twice.
     wide = denormalize(transactions, [(employees, "employee_id", "inner")], ["cashier_name", "amount_spent"])
-    assert dict(map(tuple, sum_by(wide, ["cashier_name"], "amount_spent").collect())) == {"Sam": 59, "Bob": 45}
+    assert dict(map(tuple, sum_by(wide, ["cashier_name"], "amount_spent").collect())) == {"Paulo": 40, "Greta": 31}
     wrong = dict(map(tuple, sum_by(rejoined, ["cashier_name"], "amount_spent").collect()))
-    assert wrong == {"Sam": 99, "Bob": 90}
+    assert wrong == {"Paulo": 67, "Greta": 62}
 
 
 def test_small_star_join_filters_the_fact_first(spark):
-    tx = spark.createDataFrame([(1, 1, Decimal("20.50")), (2, 1, Decimal("35.21"))],
+    tx = spark.createDataFrame([(1, 1, Decimal("12.75")), (2, 1, Decimal("48.10"))],
                                "customer_id int, store_id int, spent decimal(5,2)")
-    customers = spark.createDataFrame([(1, "Amanda", True), (2, "Toby", False)],
+    customers = spark.createDataFrame([(1, "Ines", True), (2, "Kofi", False)],
                                       "customer_id int, name string, rewards boolean")
-    items = spark.createDataFrame([(1, 1, "Rubber Soul"), (2, 3, "Let it be")],
+    items = spark.createDataFrame([(1, 1, "Tin Harbour"), (2, 3, "Low Lamps")],
                                   "customer_id int, item_number int, item_name string")
-    stores = spark.createDataFrame([(1, "CA"), (2, "WA")], "store_id int, state string")
+    stores = spark.createDataFrame([(1, "North"), (2, "South")], "store_id int, state string")
     out = star_join(tx, [(customers, "customer_id", True), (stores, "store_id", True), (items, "customer_id", False)],
                     where=F.col("spent") > 30).select("name", "store_id", "state", "item_name", "rewards")
-    assert [tuple(r) for r in out.collect()] == [("Toby", 1, "CA", "Let it be", False)]
-    assert sum_by(tx.where("customer_id = 2"), [], "spent").collect()[0][0] == Decimal("35.21")
+    assert [tuple(r) for r in out.collect()] == [("Kofi", 1, "North", "Low Lamps", False)]
+    assert sum_by(tx.where("customer_id = 2"), [], "spent").collect()[0][0] == Decimal("48.10")
 
 
-ALBUMS = [(1, 1970, "The Beatles", "Let it Be", "Liverpool"), (2, 1965, "The Beatles", "Rubber Soul", "Oxford"),
-          (3, 1965, "The Who", "My Generation", "London"), (4, 1966, "The Monkees", "The Monkees", "Los Angeles"),
-          (5, 1970, "The Carpenters", "Close To You", "San Diego")]
+ALBUMS = [(1, 2003, "Vela Trio", "Night Ferry", "Porto"), (2, 1998, "Vela Trio", "Slow Orchard", "Ghent"),
+          (3, 1998, "Odd Pilots", "Low Lamps", "Turku"), (4, 2001, "Marrow", "Marrow", "Leeds"),
+          (5, 2003, "Zinc Choir", "Salt Roads", "Bergen")]
 
 
 def test_album_library_keys_keep_the_last_write_and_look_up_in_clustering_order(spark):
     df = spark.createDataFrame(ALBUMS, "seq int, year int, artist_name string, album_name string, city string")
     cases = [
-        (["year"], [], {"year": 1965}, 3, [3]),
-        (["year"], ["album_name"], {"year": 1965}, 5, [3, 2]),
-        (["year"], ["artist_name"], {"year": 1970}, 5, [1, 5]),
-        (["artist_name"], ["year"], {"artist_name": "The Beatles"}, 5, [2, 1]),
-        (["album_name"], ["artist_name"], {"album_name": "Close To You"}, 5, [5]),
-        (["year", "artist_name"], ["album_name"], {"year": 1970, "artist_name": "The Who"}, 5, []),
+        (["year"], [], {"year": 1998}, 3, [3]),
+        (["year"], ["album_name"], {"year": 1998}, 5, [3, 2]),
+        (["year"], ["artist_name"], {"year": 2003}, 5, [1, 5]),
+        (["artist_name"], ["year"], {"artist_name": "Vela Trio"}, 5, [2, 1]),
+        (["album_name"], ["artist_name"], {"album_name": "Salt Roads"}, 5, [5]),
+        (["year", "artist_name"], ["album_name"], {"year": 2003, "artist_name": "Odd Pilots"}, 5, []),
     ]
     for part, clus, key, kept, want in cases:
         table = keyed_rows(df, part, clus, ["seq"])
         assert table.count() == kept
         assert [r.seq for r in key_prefix_lookup(table, clus, **key).collect()] == want
     by_year = keyed_rows(df, ["year"], ["album_name"], ["seq"])
-    assert [r.seq for r in key_prefix_lookup(by_year, ["album_name"], descending=True, year=1965).collect()] == [2, 3]
+    assert [r.seq for r in key_prefix_lookup(by_year, ["album_name"], descending=True, year=1998).collect()] == [2, 3]
     with pytest.raises(AnalysisException):
-        key_prefix_lookup(by_year, ["album_name"], location="Oxford").collect()
+        key_prefix_lookup(by_year, ["album_name"], location="Ghent").collect()
 
 
 CUBE_CELLS = [(1, "Australia", "2364.19"), (1, "Canada", "2460.24"), (2, "Australia", "4895.10"),
@@ -119,11 +119,11 @@ def test_cube_of_ten_cells_has_eighteen_rows_and_the_stated_totals(spark):
 
 
 def test_song_titles_count_case_folded(spark):
-    titles = ["Despacito", "Nice for what", "No tears left to cry", "Despacito", "Havana", "In my feelings",
-              "Nice For What", "despacito", "All the stars"]
+    titles = ["Night Ferry", "Low lamps", "Salt Roads", "Night Ferry", "Slow Orchard", "Tin Harbour",
+              "Low Lamps", "night ferry", "Marrow"]
     df = spark.createDataFrame([(t,) for t in titles], "song string")
     counts = dict(map(tuple, count_by(df.select(F.lower("song").alias("title")), ["title"]).collect()))
-    assert len(counts) == 6 and counts["despacito"] == 3 and counts["nice for what"] == 2
+    assert len(counts) == 6 and counts["night ferry"] == 3 and counts["low lamps"] == 2
 
 
 def test_exact_song_match_two_songs_one_title_and_fifth_decimal(spark):
@@ -189,3 +189,18 @@ def test_null_dimension_values_stay_apart_from_subtotals(spark):
     assert rows[(1, None, 0)] == 2.0 and rows[(1, None, 1)] == 5.0
     padded = union_all([df.select("m")], df.schema)
     assert padded.columns == ["m", "c", "v"] and padded.where("c IS NULL").count() == 2
+
+
+def test_ids_that_are_not_plain_numbers_are_quarantined(spark):
+    users = ["123", "", "123\n", "12a", "9" * 20]  # made-up ids, three of them deliberately wrong
+    log = spark.createDataFrame([(*_play(1000, "free", "X", 0)[:-1], u) for u in users], ACTIVITY_LOG)
+    reasons = {r.userId: r.reason for r in listening_loads.validation_reasons(log).collect()}
+    assert [reasons[u] is None for u in users] == [True, True, False, False, False]
+
+
+def test_a_line_break_behind_the_size_makes_a_log_line_invalid(spark):
+    line = 'h1 - - [07/Mar/2019:10:00:00 +0000] "GET /a HTTP/1.0" 200 9'
+    # Made-up lines; the last two deliberately end in characters that some patterns take for a line end.
+    lines = spark.createDataFrame([(line,), (line + "\u2028",), (line + "\u0085",)], "value string")
+    assert [r.is_valid for r in parse_access_log(lines).collect()] == [True, False, False]
+

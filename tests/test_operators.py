@@ -246,15 +246,6 @@ def test_tagger_marks_capitalised_words_inside_sentences_as_proper_nouns(spark):
     assert counts == {"Alice": 1, "Rome": 1, "Smiths": 1}
 
 
-def test_dense_ids_over_a_stored_table_skip_the_checkpoint(spark, tmp_path):
-    rows = [(i % 7, i) for i in range(300)]
-    spark.createDataFrame(rows, "a int, b int").repartition(3).write.parquet(str(tmp_path / "t"))
-    stored = spark.read.parquet(str(tmp_path / "t"))
-    out = dense_ids(stored, ["a"], "id", start=0, partitions=4, stored=True).collect()
-    assert sorted(r.id for r in out) == list(range(300))
-    assert [r.a for r in sorted(out, key=lambda r: r.id)] == sorted(a for a, _ in rows)
-
-
 class _Conf:
     def __init__(self, values):
         self.values = values

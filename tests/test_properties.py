@@ -140,22 +140,3 @@ def test_phase_and_period_agree_when_timestamps_are_unique(spark):
     phases = phase_by_marker(df, "user", "ts", F.col("marker"), "n").select("user", "ts", "n")
     periods = period_by_marker(df, "user", ["ts"], F.col("marker"), "n").select("user", "ts", "n")
     assert as_bag(phases.collect()) == as_bag(periods.collect())
-
-
-def test_spreading_is_a_no_op_on_inputs_with_many_splits(spark, tmp_path):
-    from starforge.sources.tables import spread_if_few_splits
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).repartition(cores + 2).write.parquet(str(tmp_path / "many"))
-    # Tiny files are packed into few splits; make every file its own split, as large files are.
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
-    try:
-        many = spark.read.parquet(str(tmp_path / "many"))
-        assert many.rdd.getNumPartitions() >= cores
-        assert spread_if_few_splits(many) is many
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.openCostInBytes")
-    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
-    spread = spread_if_few_splits(spark.read.parquet(str(tmp_path / "one")))
-    assert spread.rdd.getNumPartitions() == cores and spread.count() == 1000

@@ -99,3 +99,10 @@ def test_user_level_stream_reads_snapshots_and_later_changes(spark, duck, odd_di
     # The table as of an earlier batch only holds users seen by then.
     early = streaming.current_users(spark, out, upto=0).count()
     assert 0 < early <= len(rows)
+
+
+def test_streams_without_files_give_empty_tables(spark, odd_dir, tmp_path):
+    (tmp_path / "none").mkdir()
+    for job in (streaming.plays_by_hour_stream, streaming.songplays_stream_load, streaming.user_level_stream):
+        assert job(spark, odd_dir, out_dir=str(tmp_path / job.__name__), source_dir=str(tmp_path / "none")).count() == 0
+
