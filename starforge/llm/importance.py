@@ -83,13 +83,13 @@ def weigh(docs: DataFrame, model: np.ndarray, weight: str = "log_weight") -> Dat
         weighed, StructType([*rest.schema.fields, StructField(weight, DoubleType())]))
 
 
-def with_noise(seed: int = SEED) -> Column:
-    """The log weight plus Gumbel noise that depends on doc_id and ``seed`` alone.
+def with_noise(seed: int = SEED, weight: str = "log_weight") -> Column:
+    """The log weight in column ``weight`` plus Gumbel noise that depends on doc_id and ``seed`` alone.
 
     The k largest of these are a sample of size k without replacement, drawn with the weights' odds.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
-    return F.col("log_weight") - F.log(-F.log(uniform))
+    return F.col(weight) - F.log(-F.log(uniform))
 
 
 def kth_largest(values: DataFrame, column: str, k: int) -> float:
@@ -143,5 +143,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resembling_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that importance resampling keeps."""
-    return judged(docs, labels).where("kept").select(docs.columns)
+    """The documents that importance resampling keeps, as ``judged`` tells."""
+    model, least = resample(docs, labels)
+    if model is None:
+        return docs
+    return weigh(docs, model, "__weight").where(with_noise(weight="__weight") >= least).select(docs.columns)
