@@ -110,7 +110,9 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED) -> tuple[np.n
     """The weights' model, and the noisy log weight from which on documents belong to the sample.
 
     The sample is as large as the number of documents that weigh no less than good ones do: all but
-    ``MISSED`` of the held-out good documents, or of all good ones if none is held out.
+    ``MISSED`` of the held-out good documents, or of all good ones if none is held out.  The fewer
+    these are, the less they show how little a good one can weigh, and the further below them the limit lies:
+    as far as their median lies above it for a handful, no distance for a multitude.
     """
     model = fit(docs, labels)
     if model is None:
@@ -118,8 +120,10 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED) -> tuple[np.n
     weights = stored(weigh(docs.select("doc_id", "text"), model).select("doc_id", "log_weight", with_noise(seed).alias("key")),
                      "importance-weights")
     good = weights.join(good_ids(labels), "doc_id").groupBy("held_out").agg(
-        F.percentile_approx("log_weight", MISSED, 100_000).alias("least")).orderBy(F.desc("held_out")).first()
-    k = weights.where(F.col("log_weight") >= good["least"]).count()
+        F.percentile_approx("log_weight", [MISSED, 0.5], 100_000).alias("at"), F.count("*").alias("n")).orderBy(F.desc("held_out")).first()
+    least, median = good["at"]
+    least -= (median - least) / (1 + MISSED * good["n"])
+    k = weights.where(F.col("log_weight") >= least).count()
     return model, kth_largest(weights, "key", k)
 
 
