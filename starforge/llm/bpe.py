@@ -35,7 +35,7 @@ LETTER, NUMBER, SIGN, GAP, LAST_SPACE, LAST_GAP, SHORT, LONG = range(8)
 # Scanner states: what the character before left behind.  FRESH: whatever follows starts a new piece.
 FRESH, IN_LETTERS, IN_NUMBER, IN_SIGNS, IN_GAP, GLUE, ONE_MORE, TWO_MORE = range(8)
 
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 SHORT_PIECE = 64  # bytes up to which searching all pairs for the lowest rank beats a heap
 NO_RANK = 1 << 31
 COLUMN = 256  # characters that one column of a long text scans in sequence
@@ -168,6 +168,10 @@ class Codec:
         counts = np.r_[0, np.cumsum(sizes[which])]
         return _gather(ids, np.cumsum(sizes) - sizes, sizes, which), counts[of_text]
 
+    def forget(self) -> None:
+        """Free what the cache holds; a worker outlives its task."""
+        self.cache, self.older = {}, {}
+
     def _merged(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of distinct pieces; those seen lately come from the cache."""
         found = [self.cache.get(p) or self.older.get(p) for p in pieces]
@@ -272,15 +276,17 @@ def read_vocabulary(path: str) -> bytes:
 
 
 def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
-           offsets: str | None = None) -> DataFrame:
+           offsets: str | None = None, decoded: str | None = None) -> DataFrame:
     """``df`` with the token ids of each whole text in column ``ids``; a null text has none.
 
     ``vocabulary`` is the path of a rank file, which the driver reads and sends to the executors (about
-    1 MB).  With ``offsets`` that column gets the byte at which each token starts in the UTF-8 text.
+    1 MB).  With ``offsets`` that column gets the byte at which each token starts in the UTF-8 text, with
+    ``decoded`` that one the bytes that the ids decode to, as ``decode`` returns them.
     Columns of ``df`` with the names of new ones are replaced.
     """
     sent = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    added = [c for c in (ids, offsets) if c]
+    kinds = {ids: ArrayType(IntegerType()), offsets: ArrayType(LongType()), decoded: BinaryType()}
+    added = [c for c in kinds if c]
     rest = df.select(*[c for c in df.columns if c not in added], F.coalesce(text, F.lit("")).alias("__text"))
     names = rest.columns[:-1]
 
@@ -295,10 +301,16 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "token
                 before = np.r_[0, np.cumsum(sizes)]
                 at = before[:-1] - np.repeat(before[np.r_[0, ends[:-1]]], np.diff(np.r_[0, ends]))
                 new.append(pa.ListArray.from_arrays(bounds, pa.array(at)))
+            if decoded:
+                new.append(_binary(*codec.decode(found, np.r_[0, ends])))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=[*names, *added])
+        codec.forget()
+
+    return rest.mapInArrow(encoded, StructType(rest.schema.fields[:-1] + [StructField(c, kinds[c]) for c in added]))
+
 
-    new = [StructField(c, ArrayType(kind)) for c, kind in zip(added, (IntegerType(), LongType()))]
-    return rest.mapInArrow(encoded, StructType(rest.schema.fields[:-1] + new))
+def _binary(raw: bytes, ends: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw)])
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -312,8 +324,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", decoded: str
         for batch in text_batches(batches, ids):
             lists = batch.column(at).fill_null([])
             ends = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())].astype(np.int64)
-            raw, ends = codec.decode(lists.flatten().to_numpy(), ends)
-            new = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw)])
+            new = _binary(*codec.decode(lists.flatten().to_numpy(), ends))
             yield pa.RecordBatch.from_arrays([*batch.columns, new], names=[*names, decoded])
 
     return rest.mapInArrow(texts, StructType([*rest.schema.fields, StructField(decoded, BinaryType())]))
@@ -325,8 +336,7 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    ids = encode(docs.select("doc_id", "text"), path).drop("text")
-    return decode(ids, path).select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "decoded")
+    return encode(docs.select("doc_id", "text"), path, decoded="decoded").select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "decoded")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text (or list items), or one longer text each.
 
     What a task holds beside its input then doesn't depend on how long texts are.

@@ -75,11 +75,11 @@ def weigh(docs: DataFrame, model: np.ndarray, weight: str = "log_weight") -> Dat
     columns = rest.columns
 
     def weighed(batches):
-        for batch in text_batches(batches, "__text"):
-            found = [float(sent.value[ngrams(t or b"")].sum()) for t in batch.column("__text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], names=[*columns, weight])
+        for batch in text_batches(batches):
+            found = [float(sent.value[ngrams(t or b"")].sum()) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*columns, weight])
 
-    return rest.withColumn("__text", F.col("text").cast("binary")).mapInArrow(
+    return rest.mapInArrow(
         weighed, StructType([*rest.schema.fields, StructField(weight, DoubleType())]))
 
 

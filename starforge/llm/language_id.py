@@ -68,18 +68,17 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], lang: str = "l
     names, matrix = model
     sent = docs.sparkSession.sparkContext.broadcast(matrix)
     rest = docs.drop(lang, score)
-    named = rest.withColumn("__text", F.col("text"))
     columns = rest.columns
 
     def scored(batches):
-        for batch in text_batches(batches, "__text"):
-            found = [_best(t, names, sent.value) for t in batch.column("__text").to_pylist()]
+        for batch in text_batches(batches):
+            found = [_best(t, names, sent.value) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=[*columns, lang, score])
 
     new = [StructField(lang, StringType()), StructField(score, DoubleType())]
-    return named.mapInArrow(scored, StructType([*rest.schema.fields, *new]))
+    return rest.mapInArrow(scored, StructType([*rest.schema.fields, *new]))
 
 
 def _best(text: str | None, names: list[str], matrix: np.ndarray) -> tuple[str, float]:
