@@ -15,7 +15,7 @@ from starforge.operators.aggregates import count_distinct_by, describe_columns,
 from starforge.operators.dedupe import latest_per_key
 from starforge.operators.topk import top_k
 from starforge.operators.windows import markers_at_or_after
-from starforge.plans.listening import PLAY_ORDER, identified, plays, read_log, user_number
+from starforge.plans.listening import PLAY_ORDER, identified, plays, read_catalog, read_log, user_number
 from starforge.session import scratch_dir
 from starforge.sources.files import write_parquet
 
@@ -340,3 +340,28 @@ SELECT g.c AS cohort_week, CAST(g.k AS INTEGER) AS weeks_since, n AS users, coal
        coalesce(m, 0) / n AS retention
 FROM g LEFT JOIN s ON s.c = g.c AND s.k = g.k
 """
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title and artist of the catalog or of a play, with its catalog songs and its plays.
+
+    Both sides are stacked and summed rather than joined: a NULL title or artist then equals NULL, and a
+    hit song is summed before the shuffle.
+    """
+    catalog = read_catalog(spark, data_dir).select("title", "artist_name", "song_id").distinct().select(
+        "title", "artist_name", F.lit(1).alias("songs"), F.lit(0).alias("plays"))
+    played = plays(read_log(spark, data_dir)).select(
+        F.col("song").alias("title"), F.col("artist").alias("artist_name"), F.lit(0).alias("songs"), F.lit(1).alias("plays"))
+    return catalog.unionByName(played).groupBy("title", "artist_name").agg(
+        F.sum("songs").alias("catalog_songs"), F.sum("plays").alias("plays"))
+
+
+CATALOG_COVERAGE_SQL = """
+WITH c AS (SELECT title, artist_name, count(DISTINCT song_id) AS n FROM song_catalog GROUP BY 1, 2),
+p AS (SELECT song, artist, count(*) AS n FROM activity_log WHERE page = 'NextSong' GROUP BY 1, 2)
+SELECT title, artist_name, c.n AS catalog_songs, coalesce(p.n, 0) AS plays
+FROM c LEFT JOIN p ON song IS NOT DISTINCT FROM title AND artist IS NOT DISTINCT FROM artist_name
+UNION ALL
+SELECT song, artist, 0, n FROM p WHERE NOT EXISTS (
+    SELECT 1 FROM c WHERE song IS NOT DISTINCT FROM title AND artist IS NOT DISTINCT FROM artist_name)
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.time import date_key, is_weekend
@@ -683,3 +683,43 @@ LEFT JOIN city c ON c.city_id = a.city_id
 """
 
 REVENUE_TITLE_CITY_MONTH_STAR_SQL = REVENUE_TITLE_CITY_MONTH_SQL
+
+
+def copies_on_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film copies of each store that are out on loan on each day of the rental period, and its stock.
+
+    A copy is out from the day it is rented to the day it comes back, for good if it never does, and
+    counts once a day.  Its loans are first reduced to one per starting day, then cut so that they don't
+    overlap, so only the days on which copies leave and return are counted, not every day of every loan.
+    """
+    t = RentalTables(spark, data_dir)
+    never = F.lit(dt.date(9999, 12, 30))
+    loans = t.rental.groupBy("inventory_id", F.to_date("rental_date").alias("out")).agg(
+        F.max(F.coalesce(F.to_date("return_date"), never)).alias("back"))
+    before = F.max("back").over(Window.partitionBy("inventory_id").orderBy("out").rowsBetween(Window.unboundedPreceding, -1))
+    loans = loans.withColumn("out", F.greatest("out", F.date_add(before, 1))).where(F.col("out") <= F.col("back"))
+    moves = loans.select("inventory_id", F.explode(F.array(
+        F.struct(F.col("out").alias("day"), F.lit(1).alias("n")),
+        F.struct(F.date_add("back", 1).alias("day"), F.lit(-1).alias("n")))).alias("move"))
+    moves = moves.join(t.inventory.select("inventory_id", "store_id"), "inventory_id").groupBy(
+        "store_id", "move.day").agg(F.sum("move.n").alias("change"))
+
+    first, last = (t.rental.agg(f(F.to_date("rental_date"))).scalar() for f in (F.min, F.max))
+    stock = t.inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    days = t.store.select("store_id").join(stock, "store_id", "left").select(
+        "store_id", F.explode(F.sequence(first, last)).alias("day"), F.coalesce("copies", F.lit(0)).alias("stock"))
+    # One row per day and store, so a store's running sum is short.
+    so_far = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("store_id").orderBy("day"))
+    return days.join(moves, ["store_id", "day"], "left").select("store_id", "day", "stock", so_far.alias("on_loan"))
+
+
+COPIES_ON_LOAN_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(CAST(min(rental_date) AS DATE), CAST(max(rental_date) AS DATE),
+                                              INTERVAL 1 DAY)) AS DATE) AS day FROM rental),
+o AS (SELECT store_id, day, count(DISTINCT inventory_id) AS n FROM rental JOIN inventory USING (inventory_id)
+      JOIN d ON day >= CAST(rental_date AS DATE) AND (return_date IS NULL OR day <= CAST(return_date AS DATE))
+      GROUP BY 1, 2)
+SELECT s.store_id, d.day, (SELECT count(*) FROM inventory i WHERE i.store_id = s.store_id) AS stock,
+       coalesce(n, 0) AS on_loan
+FROM store s CROSS JOIN d LEFT JOIN o ON o.store_id = s.store_id AND o.day = d.day
+"""

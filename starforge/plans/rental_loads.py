@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.aggregates import table_counts
 from starforge.operators.modeling import child_parent
-from starforge.plans.rental import LOAD_DATE, RentalStar, RentalTables, build_payment_wide
+from starforge.plans.rental import LOAD_DATE, RentalStar, RentalTables, build_dim_date, build_fact_sales, build_payment_wide
 from starforge.session import scratch_dir
-from starforge.sources.files import write_parquet
+from starforge.sources.files import TABLE_NAMESPACE, insert_select, reset_tables, write_parquet
 
 STAR_ORDER = ["dim_date", "dim_customer", "dim_movie", "dim_store", "fact_sales"]
 
@@ -53,6 +54,54 @@ UNION ALL SELECT 'fact_sales', count(*) FROM payment p JOIN rental r ON r.rental
 """
 
 
+def insert_missing(rows: DataFrame, table: str, key: str, **totals: Column) -> dict:
+    """Append the rows whose key the catalog table lacks; the ``totals`` over them, taken while they are written."""
+    seen = Observation()
+    insert_select(rows.join(rows.sparkSession.table(table).select(key), key, "left_anti")
+                  .observe(seen, *[total.alias(name) for name, total in totals.items()]), table)
+    return seen.get
+
+
+def load_rental_month(tables: RentalTables, month: dt.date, stored: dict[str, str]) -> tuple[int, int, Decimal]:
+    """Insert the dates and sales of a month's payments that the stored star lacks.
+
+    Returns the number of new dates, of new sales, and the sum of these.  ``stored`` has the catalog
+    names of the star's tables.  Loading a month again inserts nothing.
+    """
+    begin = F.lit(month)
+    paid = tables.payment.where((F.col("payment_date") >= begin) & (F.col("payment_date") < F.add_months(begin, 1)))
+    dates = insert_missing(build_dim_date(paid), stored["dim_date"], "date_key", n=F.count(F.lit(1)))
+    sales = insert_missing(build_fact_sales(paid, tables.rental, tables.inventory), stored["fact_sales"], "sales_key",
+                           n=F.count(F.lit(1)), amount=F.sum("sales_amount"))
+    return dates["n"], sales["n"], sales["amount"] or Decimal(0)
+
+
+def rental_star_monthly_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create the star's tables empty, fill customers, films and stores, then load payments month by month.
+
+    Returns what each month's load inserted.  The tables are in the catalog as ``rental_<name>``; a new
+    run starts from new, empty ones.
+    """
+    out = out_dir or scratch_dir(spark, "rental_star_monthly_load")
+    built = RentalStar.build(spark, data_dir).tables()
+    reset_tables(spark, TABLE_NAMESPACE, {f"rental_{name}": df.schema for name, df in built.items()}, out)
+    stored = {name: f"{TABLE_NAMESPACE}.rental_{name}" for name in built}
+    for name in ("dim_customer", "dim_movie", "dim_store"):
+        insert_select(built[name], stored[name])
+    tables = RentalTables(spark, data_dir)
+    months = tables.payment.select(F.trunc("payment_date", "month").alias("month")).distinct().orderBy("month").collect()
+    loads = [(month, *load_rental_month(tables, month, stored)) for month, in months]
+    return spark.createDataFrame(loads, "load_month date, new_dates bigint, new_sales bigint, sales_amount decimal(28,2)")
+
+
+RENTAL_STAR_MONTHLY_LOAD_SQL = """
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS load_month, count(DISTINCT CAST(payment_date AS DATE)) AS new_dates,
+       count(i.inventory_id) AS new_sales, coalesce(sum(amount) FILTER (WHERE i.inventory_id IS NOT NULL), 0) AS sales_amount
+FROM payment p LEFT JOIN rental r ON r.rental_id = p.rental_id LEFT JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1
+"""
+
+
 def star_schema_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Columns and lower-case types of the stored rental star tables, in table column order."""
     out = out_dir or scratch_dir(spark, "star_schema_columns")

@@ -72,7 +72,7 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
 
     Array columns are read as text in ``{a,b}`` form and split, with ``{}``
     giving an empty array.  ``keep_nulls`` reads files written by
-    ``write_csv(..., keep_nulls=True)``.
+    ``write_csv(..., keep_nulls=True)``, which hold arrays as JSON.
     """
     arrays = {f.name for f in schema.fields if isinstance(f.dataType, T.ArrayType)}
     read_schema = T.StructType([
@@ -89,6 +89,7 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     if keep_nulls:
         df = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.substring(F.col(c), 2, 1 << 30))
                              .otherwise(F.col(c)) for c in _string_columns(read_schema)})
+        return df.withColumns({name: F.from_json(name, schema[name].dataType) for name in arrays})
     for name in arrays:
         inner = F.regexp_replace(F.col(name), r"^\{|\}$", "")
         df = df.withColumn(name, F.when(inner == "", F.array().cast("array<string>"))
@@ -146,11 +147,13 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "ov
     quoted.  With ``keep_nulls`` NULL is written as the ``\\N`` marker and a
     text value starting with a backslash gets one more backslash in front, an
     exact encoding that ``read_csv_typed(..., keep_nulls=True)`` reverses.
+    Arrays are written as JSON then.
     """
     out = df
     if keep_nulls:
         out = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c)))
-                              .otherwise(F.col(c)) for c in _string_columns(df.schema)})
+                              .otherwise(F.col(c)) for c in _string_columns(df.schema)}
+                             | {f.name: F.to_json(f.name) for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)})
     writer = (out.write.mode(mode).option("header", True).option("sep", sep).option("compression", compression).option("quoteAll", quote_all)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))

@@ -38,6 +38,7 @@ CASES = {
     "title_play_counts": (clickstream.title_play_counts, clickstream.TITLE_PLAY_COUNTS_SQL),
     "user_level_history": (clickstream.user_level_history, clickstream.USER_LEVEL_HISTORY_SQL),
     "listener_retention": (clickstream.listener_retention, clickstream.LISTENER_RETENTION_SQL),
+    "catalog_coverage": (clickstream.catalog_coverage, clickstream.CATALOG_COVERAGE_SQL),
     "daily_active_users": (clickstream.daily_active_users, clickstream.DAILY_ACTIVE_USERS_SQL),
     "session_summary": (clickstream.session_summary, clickstream.SESSION_SUMMARY_SQL),
     "build_songs": (listening.build_songs, listening.BUILD_SONGS_SQL),
@@ -95,7 +96,9 @@ CASES = {
     "renter_total_spend": (rental.renter_total_spend, rental.RENTER_TOTAL_SPEND_SQL),
     "film_features_1nf": (rental.film_features_1nf, rental.FILM_FEATURES_1NF_SQL),
     "payment_wide": (rental.payment_wide, rental.PAYMENT_WIDE_SQL),
+    "copies_on_loan": (rental.copies_on_loan, rental.COPIES_ON_LOAN_SQL),
     "rental_star_load": (rental_loads.rental_star_load, rental_loads.RENTAL_STAR_LOAD_SQL),
+    "rental_star_monthly_load": (rental_loads.rental_star_monthly_load, rental_loads.RENTAL_STAR_MONTHLY_LOAD_SQL),
     "star_schema_columns": (rental_loads.star_schema_columns, rental_loads.STAR_SCHEMA_COLUMNS_SQL),
     "decompose_payment_wide": (rental_loads.decompose_payment_wide, rental_loads.DECOMPOSE_PAYMENT_WIDE_SQL),
     "ssb_one_dim": (ssb.ssb_one_dim, ssb.SSB_ONE_DIM_SQL),

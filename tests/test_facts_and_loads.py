@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag
-from starforge.plans import clickstream, keyed_tables, listening, listening_loads, rental_loads, text
+from starforge.plans import clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, text
 from starforge.plans.listening import SECOND_BATCH_FROM_MS
 
 SONGPLAYS_EXACT_SQL = """
@@ -217,3 +217,14 @@ def test_sequential_loads_equal_the_one_pass_numbering(spark, small_dir):
     second = listening.incremental_fact_batch(listening.second_batch(log), catalog, first)
     loaded = listening.load_incremental(first, second)
     assert as_bag(loaded.collect()) == as_bag(listening.songplays_incremental(spark, small_dir).collect())
+
+
+def test_a_month_loaded_again_inserts_nothing_and_the_tables_equal_their_queries(spark, odd_dir):
+    months = rental_loads.rental_star_monthly_load(spark, odd_dir).collect()
+    star = {name: f"starforge.rental_{name}" for name in rental_loads.STAR_ORDER}
+    again = rental_loads.load_rental_month(rental.RentalTables(spark, odd_dir), months[0]["load_month"], star)
+    assert again == (0, 0, 0)
+    for name, table in star.items():
+        stored, query = spark.table(table), getattr(rental, name)(spark, odd_dir)
+        assert stored.dtypes == query.dtypes
+        assert as_bag(stored.collect()) == as_bag(query.collect())
