@@ -17,7 +17,7 @@ CAPS = 24  # filters that a vector exceeds, on average
 LEAST_CAPS = 16  # ... and at least
 PER_CAP = 256  # unrelated vectors that share a filter, on average
 RECALL = 0.999  # of pairs just similar enough
-BLOCK = 256
+BLOCK = 2 * PER_CAP  # vectors compared at once: all of an ordinary filter
 SEED = 5
 
 
@@ -151,15 +151,17 @@ def close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     ``vectors`` has distinct ``id``, ``embedding`` without gaps and the ``weight`` with which it counts as a
     partner.  Vectors meet in the filters that both exceed and are compared there in double precision.
     The number of filters grows with the vectors, so that a filter holds about as many at any size.
+    Only filters that need several blocks are shuffled again, to pair their blocks.
     """
     lengths = vectors.groupBy(F.size("embedding")).count().collect()
     words = {dims: code_words(dims, n, min_cosine) for dims, n in lengths}
     caps = with_caps(vectors, words).select(F.explode("caps").alias("cap"), "id", "weight", "embedding", "caps")
     blocks = stored(pack_runs(caps, "cap", "id", BLOCK), "cap-blocks")
-    shared = blocks.groupBy("cap").agg(F.count("*").alias("n")).where("n > 1").select("cap")
+    crowded = stored(blocks.groupBy("cap").agg(F.count("*").alias("n")).where("n > 1").select("cap"), "cap-crowded")
+    several = blocks.join(crowded, "cap", "left_semi")
     parts = ("id", "weight", "embedding", "caps")
-    left = blocks.join(shared, "cap", "left_semi").select("cap", F.col("first").alias("a_first"), *[F.col(c).alias(f"a_{c}") for c in parts])
-    right = blocks.select("cap", F.col("first").alias("b_first"), *[F.col(c).alias(f"b_{c}") for c in parts])
+    left = several.select("cap", F.col("first").alias("a_first"), *[F.col(c).alias(f"a_{c}") for c in parts])
+    right = several.select("cap", F.col("first").alias("b_first"), *[F.col(c).alias(f"b_{c}") for c in parts])
     across = left.join(right, "cap").where("a_first < b_first").drop("a_first", "b_first")
     within = blocks.where(F.size("id") > 1).select(
         "cap", *[F.col(c).alias(f"a_{c}") for c in parts], *[F.lit(None).cast(blocks.schema[c].dataType).alias(f"b_{c}") for c in parts])

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from starforge.llm import cap_filters, simhash
@@ -68,7 +69,9 @@ def test_simhash_of_repeated_rows_missing_ids_and_no_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_linked_vectors_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [16, cap_filters.BLOCK])  # filters of several blocks and of one
+def test_linked_vectors_equal_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(cap_filters, "BLOCK", block)
     draw = np.random.default_rng(2)
     base = draw.standard_normal((150, 24))
     near = np.repeat(base[:12], 20, axis=0) + 0.12 * draw.standard_normal((240, 24))
