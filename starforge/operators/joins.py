@@ -1,10 +1,10 @@
 """Equi-joins over normalised and star schemas.
 
-Only dimensions whose size is bounded (fixed lookup tables such as
-languages, stores and cities) are hinted for broadcast.  Everything else is
-left to Spark: its size-checked broadcast threshold and adaptive execution
-pick broadcast or shuffle joins from measured sizes, and split skewed
-partitions of shuffle joins at run time.
+Only lookup tables (such as languages, stores and cities) are hinted for
+broadcast, and only while they are small.  Everything else is left to Spark:
+its size-checked broadcast threshold and adaptive execution pick broadcast or
+shuffle joins from measured sizes, and split skewed partitions of shuffle joins
+at run time.
 """
 
 from __future__ import annotations
@@ -28,9 +28,19 @@ def chain_join(base: DataFrame, steps: Sequence[tuple[DataFrame, str | Sequence[
     return out
 
 
-def bounded(dim: DataFrame) -> DataFrame:
-    """Mark a dimension of bounded size for broadcast."""
-    return F.broadcast(dim)
+# Estimated size up to which a lookup table is broadcast.
+BROADCAST_BYTES = 64 << 20
+
+
+def bounded(dim: DataFrame, rows_of: DataFrame | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast if it is small; else Spark chooses the join.
+
+    ``rows_of`` is checked in its place if ``dim`` adds columns to it by joins,
+    after which Spark's estimate says little about the rows that are left.
+    """
+    checked = dim if rows_of is None else rows_of
+    size = int(checked._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(dim) if size <= BROADCAST_BYTES else dim
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str] | Column, bool]],

@@ -81,7 +81,8 @@ def _address_geo(address: DataFrame, city: DataFrame) -> DataFrame:
 
 def _store_geo(store: DataFrame, address: DataFrame, city: DataFrame) -> DataFrame:
     """The stores' own addresses with their geography, picked from all addresses before any join."""
-    return bounded(_address_geo(address.join(bounded(store.select("address_id")), "address_id", "left_semi"), city))
+    own = address.join(bounded(store.select("address_id")), "address_id", "left_semi")
+    return bounded(_address_geo(own, city), rows_of=store)
 
 
 def build_dim_customer(renter: DataFrame, address: DataFrame, city: DataFrame,
@@ -112,7 +113,7 @@ def build_dim_store(store: DataFrame, address: DataFrame, city: DataFrame,
     """Each store with its address, geography and manager, stamped with the load date."""
     geo = _store_geo(store, address, city).select(
         F.col("address_id").alias("_aid"), "address", "address2", "district", "city", "country", "postal_code")
-    return bounded(geo).join(store, geo["_aid"] == store["address_id"], "right").select(
+    return geo.join(store, geo["_aid"] == store["address_id"], "right").select(
         F.col("store_id").alias("store_key"), "store_id", "address", "address2", "district", "city",
         "country", "postal_code", "manager_first_name", "manager_last_name",
         F.lit(as_of).alias("start_date"), F.lit(as_of).alias("end_date"))
@@ -505,7 +506,7 @@ def store_country_sales(t: RentalTables) -> DataFrame:
     stores = bounded(t.store.select("store_id", "address_id"))
     store_geo = stores.join(_store_geo(t.store, t.address, t.city).select("address_id", "country"), "address_id", "left")
     lines = sales_lines(t.payment, t.rental, t.inventory)
-    return (lines.join(bounded(store_geo.select("store_id", "country")), "store_id", "left")
+    return (lines.join(bounded(store_geo.select("store_id", "country"), rows_of=t.store), "store_id", "left")
             .select(F.month("payment_date").alias("month"), "country", "amount"))
 
 
@@ -659,7 +660,7 @@ def build_payment_wide(t: RentalTables) -> DataFrame:
     copies = (t.rental.select("rental_id", "inventory_id")
               .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", "left")
               .join(bounded(t.film.select("film_id", "title", "rating")), "film_id", "left")
-              .join(bounded(store_geo), "store_id", "left"))
+              .join(bounded(store_geo, rows_of=t.store), "store_id", "left"))
     return (t.payment.join(t.renter.select("customer_id", "first_name", "last_name"), "customer_id", "left")
             .join(copies, "rental_id", "left")
             .select("payment_id", _ts("payment_date").alias("payment_date"), "amount", "first_name", "last_name",
