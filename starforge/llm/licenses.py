@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.common import read
@@ -12,6 +14,8 @@ from starforge.llm.common import read
 MIN_PROBABILITY = 0.7
 MIN_SIMILARITY = 0.8
 UNKNOWN = "unknown"
+WRAPPED_LINES = 6  # lines over which a wrapped sentence of a template may run
+WRAPPED_WIDTH = 160  # characters of the longest line that counts as wrapped
 
 # Notices and characteristic paragraphs of public licences, by family.
 TEMPLATES = {
@@ -158,31 +162,80 @@ def train(spark: SparkSession) -> tuple[DataFrame, list[float], tuple[float, flo
     return table, intercepts, (float(fitted.coefficients[0]), float(fitted.intercept))
 
 
+def _hints(templates: list[list[str]], min_similarity: float) -> list[str]:
+    """A few words of which every text with that share of a template's terms has at least one."""
+    hints: set[str] = set()
+
+    def rest(template: list[str]) -> list[str]:
+        return [term for term in template if hints.isdisjoint(term.split())]
+
+    while open_ := [left for t in templates if (left := rest(t)) and len(left) >= min_similarity * len(t)]:
+        hints.add(Counter(w for left in open_ for term in left for w in term.split() if w not in COMMON).most_common(1)[0][0])
+    return sorted(hints)
+
+
+def _passages(text: Column, hints: list[str]) -> Column:
+    """Every line of a text, and in texts with a hint also the runs of wrapped lines, as structs of the
+    first line's number (``paragraph``), the ``last`` one's and the ``line`` or lines."""
+    hinted = F.lit(False)
+    for hint in hints:
+        hinted = hinted | F.contains(F.lower(text), F.lit(hint))
+    longest = F.when(hinted, WRAPPED_LINES).otherwise(1)
+
+    def from_line(lines: Column, most: Column, i: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.least(most, F.size(lines) - i)), lambda n: F.struct(
+            i.alias("paragraph"), (i + n - 1).alias("last"), F.slice(lines, i + 1, n).alias("lines")))
+        return F.filter(runs, lambda r: (F.size(r.lines) == 1) | F.forall(r.lines, lambda x: F.length(x) <= WRAPPED_WIDTH))
+
+    # an array of one text, so that it is searched and split once and not for every line
+    once = F.array(F.struct(F.split(text, "\n").alias("lines"), longest.alias("most")))
+    found = F.transform(once, lambda t: F.flatten(F.transform(t.lines, lambda _, i: from_line(t.lines, t.most, i))))
+    return F.transform(F.flatten(found), lambda r: F.struct(r.paragraph.alias("paragraph"), r["last"].alias("last"),
+                                                            F.array_join(r.lines, " ").alias("line")))
+
+
+def _notices(finds: DataFrame) -> DataFrame:
+    """Of finds of a ``family`` that share lines only the shortest, and of those the first; unknown lines only
+    outside all others."""
+    in_family = Window.partitionBy("row", "family").orderBy("last", F.desc("paragraph"))
+    within = F.max("paragraph").over(in_family.rowsBetween(Window.unboundedPreceding, -1))
+    shortest = finds.withColumn("within", within).where(F.col("within").isNull() | (F.col("within") < F.col("paragraph")))
+    known_to = F.max(F.when(F.col("family") != UNKNOWN, F.col("last"))).over(
+        Window.partitionBy("row").orderBy("paragraph").rangeBetween(Window.unboundedPreceding, 0))
+    before = F.when(F.col("family") == UNKNOWN, known_to).otherwise(F.lag("last").over(in_family))
+    return shortest.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") < F.col("paragraph")))
+
+
 def scan(docs: DataFrame, min_probability: float = MIN_PROBABILITY, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Paragraphs that look like a licence notice: ``doc_id``, ``paragraph``, ``family``, ``probability``, ``similarity``.
 
-    A paragraph is a line of ``text``, counted from 0.  ``probability`` is that of the likeliest family
-    against the unknown class; paragraphs below ``min_probability`` are not returned.  ``similarity`` is the
-    largest share of a template's words and word pairs that the paragraph has, among the family's
-    templates; below ``min_similarity`` the find isn't confirmed and ``family`` is ``unknown``.  Repeated rows
-    are scanned each on their own; null and empty texts have no paragraphs.
+    A paragraph is a line of ``text``, counted from 0, or a run of lines over which a notice is wrapped,
+    named by its first.  ``probability`` is that of the likeliest family against the unknown class;
+    paragraphs below ``min_probability`` are not returned.  ``similarity`` is the largest share of a template's
+    words and word pairs that the paragraph has, among the family's templates; below ``min_similarity`` the
+    find isn't confirmed and ``family`` is ``unknown``.  Runs of lines are returned only if confirmed.  Repeated
+    rows are scanned each on their own; null and empty texts have no paragraphs.
     """
     spark = docs.sparkSession
     table, intercepts, (slope, offset) = train(spark)
-    lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    found = lines.select("doc_id", "row", "paragraph", F.explode(terms(F.col("line"))).alias("term"))
-    scored = score(found, ["doc_id", "row", "paragraph"], table, intercepts)
-    probability = 1 / (1 + F.exp(-(F.col("margin") * slope + offset)))
-    likely = scored.withColumn("probability", probability).where(F.col("probability") >= min_probability)
     names = list(TEMPLATES)
     templates = spark.createDataFrame([(k + 1, name, text) for k, name in enumerate(names) for text in TEMPLATES[name]],
                                       "family int, name string, text string").coalesce(1)
     templates = templates.select("family", "name", _telling(terms(F.col("text"))).alias("of_template"))
+    hints = _hints([r.of_template for r in templates.collect()], min_similarity)
+    keys = ["doc_id", "row", "paragraph", "last"]
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))  # before lines are taken apart
+    lines = rows.select("doc_id", "row", F.inline(_passages(F.col("text"), hints)))
+    found = lines.select(*keys, F.explode(terms(F.col("line"))).alias("term"))
+    scored = score(found, keys, table, intercepts)
+    probability = 1 / (1 + F.exp(-(F.col("margin") * slope + offset)))
+    likely = scored.withColumn("probability", probability).where(F.col("probability") >= min_probability)
     shared = F.size(F.array_intersect("terms", "of_template")) / F.size("of_template")
-    return (likely.join(F.broadcast(templates), "family")
-            .groupBy("doc_id", "row", "paragraph", "name", "probability").agg(F.max(shared).alias("similarity"))
-            .select("doc_id", "paragraph", F.when(F.col("similarity") >= min_similarity, F.col("name")).otherwise(UNKNOWN).alias("family"),
-                    "probability", "similarity"))
+    finds = (likely.join(F.broadcast(templates), "family")
+             .groupBy(*keys, "name", "probability").agg(F.max(shared).alias("similarity"))
+             .withColumn("family", F.when(F.col("similarity") >= min_similarity, F.col("name")).otherwise(UNKNOWN))
+             .where((F.col("family") != UNKNOWN) | (F.col("paragraph") == F.col("last"))))
+    return _notices(finds).select("doc_id", "paragraph", "family", "probability", "similarity")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

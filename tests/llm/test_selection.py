@@ -27,6 +27,33 @@ def test_licence_notices_are_found_and_their_likes_are_not(spark):
     assert all(r.similarity < licenses.MIN_SIMILARITY for r in found.collect() if r.family == licenses.UNKNOWN)
 
 
+MIT_TEXT = """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_TEXT = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Redistributions of source code must retain the above copyright notice, this
+#    list of conditions and the following disclaimer."""
+
+
+def test_wrapped_licence_texts_are_found_once_for_each_sentence(spark):
+    texts = [MIT_TEXT, BSD_TEXT, BSD_TEXT + "\nReleased under the MIT License.\n" + MIT_TEXT]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    named = sorted((r.doc_id, r.paragraph, r.family) for r in found if r.family != licenses.UNKNOWN)
+    assert named == [(0, 2, "MIT"), (0, 9, "MIT"), (1, 0, "BSD"), (1, 3, "BSD"),
+                     (2, 0, "BSD"), (2, 3, "BSD"), (2, 5, "MIT"), (2, 8, "MIT"), (2, 15, "MIT")]
+    assert len({(r.doc_id, r.paragraph) for r in found}) == len(found)
+
+
 def _measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
