@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starforge.functions.time import epoch_to_timestamp
 from starforge.operators.aggregates import count_distinct_by, describe_columns, null_counts
 from starforge.operators.dedupe import latest_per_key
+from starforge.operators.ids import dense_ids
 from starforge.operators.topk import top_k
 from starforge.operators.windows import markers_at_or_after
 from starforge.plans.listening import PLAY_ORDER, identified, plays, read_catalog, read_log, user_number
@@ -365,3 +366,68 @@ UNION ALL
 SELECT song, artist, 0, n FROM p WHERE NOT EXISTS (
     SELECT 1 FROM c WHERE song IS NOT DISTINCT FROM title AND artist IS NOT DISTINCT FROM artist_name)
 """
+
+
+def related_songs_from(log: DataFrame, k: int = 10, largest: int = 8, large: int = 1000) -> DataFrame:
+    """The ``k`` songs that share most sessions with each song, ties by artist and song.
+
+    Pairs of songs are counted in all sessions but the ``largest`` ones of over ``large`` songs.  What two
+    songs share of those follows from the set of them that each occurs in, so it is added to counted
+    pairs.  Of a song's other partners only the first ``k`` by shared large sessions and name can rank, and
+    these are the same for all songs with the same set.
+    """
+    played = plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("sessionId").isNotNull())
+    played = played.select("sessionId", "artist", "song").distinct()
+    # Numbers in the order of names: ties need no names.
+    songs = dense_ids(played.select("artist", "song").distinct(), ["artist", "song"], "id")
+    path = scratch_dir(log.sparkSession, "related-songs")
+    write_parquet(played.join(songs, ["artist", "song"]).select("sessionId", "id"), path)
+    played = log.sparkSession.read.schema("sessionId bigint, id bigint").parquet(path)
+    sizes = played.groupBy("sessionId").count().where(F.col("count") > large)
+    apart = [r.sessionId for r in sizes.orderBy(F.desc("count"), "sessionId").limit(largest).collect()]
+
+    bit = F.lit(0)
+    for i, session in enumerate(apart):
+        bit = F.when(F.col("sessionId") == session, 1 << i).otherwise(bit)
+    sets = played.where(F.col("sessionId").isin(apart)).groupBy("id").agg(F.bit_or(bit).alias("in_large"))
+    shared = F.bit_count(F.col("in_large").bitwiseAND(F.col("other_in_large")))
+    rest = played.where(~F.col("sessionId").isin(apart)).join(sets, "id", "left").select(
+        "sessionId", "id", F.coalesce("in_large", F.lit(0)).alias("in_large"))
+    other = rest.select("sessionId", F.col("id").alias("other"), F.col("in_large").alias("other_in_large"))
+    counted = (rest.join(other, "sessionId").where(F.col("id") != F.col("other"))
+               .groupBy("id", "other", "in_large", "other_in_large").agg(F.count("*").alias("n"))
+               .select("id", "other", (F.col("n") + shared).alias("sessions")))
+
+    # One more than k, as a song may be among the first itself.  There are under 2 ** largest sets.
+    by_name = F.row_number().over(Window.partitionBy("in_large").orderBy("id"))
+    first = sets.withColumn("place", by_name).where(F.col("place") <= k + 1).select(
+        F.col("id").alias("other"), F.col("in_large").alias("other_in_large"))
+    by_shared = F.row_number().over(Window.partitionBy("in_large").orderBy(F.desc("sessions"), "other"))
+    partners = (sets.select("in_large").distinct().join(F.broadcast(first), shared > 0)
+                .select("in_large", "other", shared.cast("long").alias("sessions"))
+                .withColumn("place", by_shared).where(F.col("place") <= k + 1).drop("place"))
+    uncounted = sets.join(F.broadcast(partners), "in_large").where(F.col("id") != F.col("other")).select("id", "other", "sessions")
+
+    # A partner may be both counted and among the first; its counted number is the larger or the same.
+    pairs = counted.unionByName(uncounted).groupBy("id", "other").agg(F.max("sessions").alias("sessions")) if apart else counted
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sessions"), "other"))
+    best = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
+    related = songs.select(F.col("id").alias("other"), F.col("song").alias("related_song"), F.col("artist").alias("related_artist"))
+    return best.join(songs, "id").join(related, "other").select(
+        "song", "artist", F.col("rank").cast("int").alias("rank"), "related_song", "related_artist", "sessions")
+
+
+def related_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each song the ten songs most often played in the same sessions."""
+    return related_songs_from(read_log(spark, data_dir))
+
+
+RELATED_SONGS_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, song, artist FROM activity_log
+           WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL),
+n AS (SELECT a.song, a.artist, b.song AS related_song, b.artist AS related_artist, count(*) AS sessions
+      FROM p a JOIN p b ON a.sessionId = b.sessionId AND (a.song <> b.song OR a.artist <> b.artist) GROUP BY ALL)
+SELECT song, artist, CAST(row_number() OVER w AS INTEGER) AS rank, related_song, related_artist, sessions
+FROM n WINDOW w AS (PARTITION BY song, artist ORDER BY sessions DESC, related_artist, related_song)
+QUALIFY rank <= 10
+"""

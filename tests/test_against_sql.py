@@ -38,6 +38,7 @@ CASES = {
     "title_play_counts": (clickstream.title_play_counts, clickstream.TITLE_PLAY_COUNTS_SQL),
     "user_level_history": (clickstream.user_level_history, clickstream.USER_LEVEL_HISTORY_SQL),
     "listener_retention": (clickstream.listener_retention, clickstream.LISTENER_RETENTION_SQL),
+    "related_songs": (clickstream.related_songs, clickstream.RELATED_SONGS_SQL),
     "catalog_coverage": (clickstream.catalog_coverage, clickstream.CATALOG_COVERAGE_SQL),
     "daily_active_users": (clickstream.daily_active_users, clickstream.DAILY_ACTIVE_USERS_SQL),
     "session_summary": (clickstream.session_summary, clickstream.SESSION_SUMMARY_SQL),

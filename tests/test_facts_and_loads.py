@@ -11,6 +11,7 @@ from __future__ import annotations
 import glob
 import os
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -228,3 +229,16 @@ def test_a_month_loaded_again_inserts_nothing_and_the_tables_equal_their_queries
         stored, query = spark.table(table), getattr(rental, name)(spark, odd_dir)
         assert stored.dtypes == query.dtypes
         assert as_bag(stored.collect()) == as_bag(query.collect())
+
+
+@pytest.mark.parametrize("large", [0, 20, 1000])
+def test_related_songs_are_exact_with_and_without_pairs_of_large_sessions(spark, duck, small_dir, large):
+    log = clickstream.read_log(spark, small_dir)
+    # a made-up session that holds every third song of the log, and one that holds every fifth
+    song = F.xxhash64("song", "artist")
+    log = log.unionByName(log.where(song % 3 == 0).withColumn("sessionId", F.lit(-1).cast("bigint"))).unionByName(
+        log.where(song % 5 == 0).withColumn("sessionId", F.lit(-2).cast("bigint")))
+    con = duckdb.connect()
+    con.register("activity_log", log.toArrow())
+    got = clickstream.related_songs_from(log, largest=4, large=large).collect()
+    assert as_bag(got) == as_bag(con.execute(clickstream.RELATED_SONGS_SQL).fetchall())
