@@ -137,6 +137,36 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(docs, TREE, document_levels()).select("doc_id", "lang", "source", "epoch")
 
 
+def passes(tree: Node, supply: dict[tuple[str, ...], float], epochs: int) -> dict[tuple[str, ...], int]:
+    """How often to take all documents of each leaf, from once to ``epochs`` times, to come near the tree's weights.
+
+    The leaf with most tokens for its weight is taken once and sets the measure for the others, in whole
+    passes.  All weights must be positive.
+    """
+    weights = {}
+    for leaf in supply:
+        node, weights[leaf] = tree, 1.0
+        for name in leaf:
+            weights[leaf] *= node.children[name].weight / sum(c.weight for c in node.children.values())
+            node = node.children[name]
+    unit = max((tokens / weights[leaf] for leaf, tokens in supply.items()), default=0)
+    return {leaf: max(1, min(epochs, round(unit * weights[leaf] / tokens))) if tokens else 1 for leaf, tokens in supply.items()}
+
+
+def mixed_whole(docs: DataFrame, epochs: int = 4) -> DataFrame:
+    """A mixture that leaves out no document and nears the weights of ``TREE`` by repeating scarce leaves.
+
+    Every document of a leaf is taken equally often, up to ``epochs`` times.  Only sums by leaf reach the driver.
+    """
+    leaf = leaf_of(TREE, document_levels()).alias("__leaf")
+    tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
+    supply = {tuple(r[0]): r[1] for r in docs.select(leaf, tokens.alias("tokens")).groupBy("__leaf").agg(F.sum("tokens")).collect()}
+    times = [(list(path), n) for path, n in passes(TREE, supply, epochs).items()]
+    times = docs.sparkSession.createDataFrame(times, "__leaf array<string>, __times int")
+    taken = docs.select("*", leaf).join(F.broadcast(times), "__leaf")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "__times")).alias("__epoch")).drop("__epoch")
+
+
 def mixed_once(docs: DataFrame, share: float = 0.95) -> DataFrame:
     """A mixture that repeats nothing and leaves out only what exceeds the weights most."""
     return mix(docs, TREE, document_levels(), share, epochs=1).select(docs.columns)

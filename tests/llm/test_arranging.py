@@ -38,6 +38,19 @@ def test_a_mixture_meets_its_weights_and_repeats_scarce_sources(spark):
     assert once.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+def test_the_mixing_stage_repeats_scarce_sources_and_keeps_every_document(spark):
+    # a third of all tokens come from one source, the others share the rest
+    rows = [(i, "w" * 400, "en", "src0" if i % 3 == 0 else f"src{1 + i % 19}") for i in range(3000)]
+    docs = spark.createDataFrame([*rows, (-1, None, None, None)], "doc_id int, text string, lang string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    times = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert set(times) == {-1, *range(3000)} and max(times.values()) <= 4
+    assert sum(times[i] for i in range(0, 3000, 3)) / sum(times.values()) < 0.12
+    assert mixing.passes(Node(1, {"a": Node(1), "b": Node(1)}), {("a",): 200, ("b",): 100}, 4) == {("a",): 1, ("b",): 2}
+    assert corpus_pipeline.mix(spark, docs.limit(0), "").isEmpty()
+
+
 @pytest.mark.parametrize("sizes", [[], [5], [9, 8, 7, 6, 5, 4], [1000, *range(1, 200)]])
 def test_differencing_balances_shards(sizes):
     loads = [0] * 4
