@@ -6,10 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime
-import decimal
 import glob
-import math
 import os
 
 import duckdb
@@ -84,27 +81,3 @@ def duck():
             _DUCKS[folder] = Duck(folder)
         return _DUCKS[folder]
     return get
-
-
-def norm(value):
-    """Comparable form of one value: floats to 6 places, decimals as floats."""
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
-    if isinstance(value, datetime.datetime):
-        return value.replace(tzinfo=None)
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is None, str(v)) for v in row)
-
-
-def as_bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples (a multiset)."""
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=_sort_key)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import as_bag
+from rows import as_bag
 from starforge.plans import (clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, ssb,
                              text, weblog)
 

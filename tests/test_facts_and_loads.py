@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from rows import as_bag
 from starforge.plans import clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, text
 from starforge.plans.listening import SECOND_BATCH_FROM_MS
 

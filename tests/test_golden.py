@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import as_bag
+from rows import as_bag
 from starforge.functions.time import weekday_of
 from starforge.operators.aggregates import count_by, cube, sum_by
 from starforge.operators.joins import star_join

@@ -14,7 +14,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from rows import as_bag
 from starforge.operators.modeling import insert_ignore, insert_new_distinct, upsert_columns
 from starforge.plans import clickstream, keyed_tables, listening, rental, ssb
 from test_against_sql import CASES

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import as_bag
+from rows import as_bag
 from starforge.plans import clickstream, listening
 from starforge.streaming import listening as streaming
 
