@@ -17,16 +17,21 @@ CAPS = 24  # filters that a vector exceeds, on average
 LEAST_CAPS = 16  # ... and at least
 PER_CAP = 256  # unrelated vectors that share a filter, on average
 RECALL = 0.999  # of pairs just similar enough
+PROBES = 2000  # pairs on which that is measured, half of them with vectors of the table
 BLOCK = 2 * PER_CAP  # vectors compared at once: all of an ordinary filter
 SEED = 5
 
 
 @functools.lru_cache(8)
-def _code(dims: int, words: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Two codes of ``words`` random directions, one for each half of the dimensions, and the least sum of
-    products at which a vector exceeds one of their ``words`` squared combinations."""
+def _code(dims: int, words: int) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
+    """Two codes of ``words`` random directions, one for each half of the dimensions, the least sum of
+    products at which a vector exceeds one of their ``words`` squared combinations, and a random rotation.
+
+    The rotation comes before the split: it spreads what vectors hold in few dimensions over both halves.
+    """
     draw = np.random.default_rng([SEED, dims])
     half = (dims + 1) // 2
+    rotation = np.linalg.qr(np.random.default_rng([SEED, dims, 2]).standard_normal((dims, dims)))[0]
     codes = [draw.standard_normal((words, n)) for n in (half, dims - half)]
     codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) for c in codes]
     probes = draw.standard_normal((400, dims))
@@ -36,7 +41,7 @@ def _code(dims: int, words: int) -> tuple[np.ndarray, np.ndarray, float]:
         one, two = one[:, :500], two[:, :500]
     sums = (one[:, :, None] + two[:, None, :]).reshape(-1)
     share = min(1.0, CAPS / words ** 2)
-    return *codes, float(np.quantile(sums, 1 - share))
+    return *codes, float(np.quantile(sums, 1 - share)), rotation
 
 
 def decode_caps(vectors: np.ndarray, words: int) -> list[np.ndarray]:
@@ -46,8 +51,8 @@ def decode_caps(vectors: np.ndarray, words: int) -> list[np.ndarray]:
     that suffice are a prefix of its sorted products, so combinations that fail are never formed.  A vector
     that exceeds fewer than ``LEAST_CAPS`` filters takes its best ones instead.
     """
-    one, two, least = _code(vectors.shape[1], words)
-    half, found = one.shape[1], []
+    one, two, least, rotation = _code(vectors.shape[1], words)
+    half, found, vectors = one.shape[1], [], vectors @ rotation
     ones, twos = vectors[:, :half] @ one.T, vectors[:, half:] @ two.T
     for x, y in zip(ones, twos):
         order = np.argsort(-y)
@@ -65,11 +70,17 @@ def decode_caps(vectors: np.ndarray, words: int) -> list[np.ndarray]:
     return found
 
 
-def code_words(dims: int, vectors: int, min_cosine: float) -> int:
+def code_words(sample: np.ndarray, vectors: int, min_cosine: float) -> int:
     """Words of each half's code: enough for ``PER_CAP`` vectors a filter, but no more than leave the
-    filters so wide that, of 2000 random pairs at ``min_cosine``, a share of ``RECALL`` meets in one."""
+    filters so wide that a share of ``RECALL`` of pairs at ``min_cosine`` meets in one.
+
+    That is measured on pairs of a random vector, or one of the ``sample`` of unit vectors, and another at that
+    cosine from it, in a random direction or in that of another one of the sample.
+    """
+    dims = sample.shape[1]
     draw = np.random.default_rng([SEED, dims, 1])
-    one, other = draw.standard_normal((2, 2000, dims))
+    one, other = draw.standard_normal((2, PROBES, dims))
+    one[:len(sample)], other[:len(sample) // 2] = sample, np.roll(sample, 1, axis=0)[:len(sample) // 2]
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     other -= (other * one).sum(axis=1, keepdims=True) * one
     other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
@@ -153,8 +164,10 @@ def close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     The number of filters grows with the vectors, so that a filter holds about as many at any size.
     Only filters that need several blocks are shuffled again, to pair their blocks.
     """
-    lengths = vectors.groupBy(F.size("embedding")).count().collect()
-    words = {dims: code_words(dims, n, min_cosine) for dims, n in lengths}
+    words = {}
+    for dims, n in vectors.groupBy(F.size("embedding")).count().collect():
+        some = vectors.where(F.size("embedding") == dims).orderBy(F.xxhash64("embedding")).limit(PROBES // 2)
+        words[dims] = code_words(_unit(some.select("embedding").toArrow().column(0).combine_chunks()), n, min_cosine)
     caps = with_caps(vectors, words).select(F.explode("caps").alias("cap"), "id", "weight", "embedding", "caps")
     blocks = stored(pack_runs(caps, "cap", "id", BLOCK), "cap-blocks")
     crowded = stored(blocks.groupBy("cap").agg(F.count("*").alias("n")).where("n > 1").select("cap"), "cap-crowded")
