@@ -12,19 +12,27 @@ from starforge.llm.common import read, text_batches
 
 BUCKETS = 1 << 15
 LONGEST = 3  # characters of the longest n-gram
+SLICE = 1 << 20  # characters counted at once
 SMOOTHING = 0.5
 UNKNOWN = "und"
+DEVIATIONS = 6  # from the mean likeness of texts in a known language; nearer ones count as such texts
 HELD_OUT_PART = 5  # one document in so many is kept from training
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Buckets of all character 1- to 3-grams of a text in lower case, a space before and behind it."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    key, found = np.zeros(len(points), np.uint32), []
-    for n in range(1, LONGEST + 1):
-        key = (key[:len(points) - n + 1] ^ points[n - 1:]) * np.uint32(0x9E3779B1)
-        found.append((key ^ key >> np.uint32(15)) % np.uint32(BUCKETS))
-    return np.concatenate(found)
+def ngram_counts_of(text: str) -> np.ndarray:
+    """How often a text has character 1- to 3-grams of each bucket, in lower case, a space before and behind it.
+
+    Long texts are counted slice by slice, so memory doesn't grow with their n-grams.
+    """
+    text, counts = f" {text.lower()} ", np.zeros(BUCKETS, np.int64)
+    for start in range(0, len(text), SLICE):
+        points = np.frombuffer(text[start:start + SLICE + LONGEST - 1].encode("utf-32-le", "replace"), np.uint32)
+        key = np.zeros(len(points), np.uint32)
+        for n in range(1, LONGEST + 1):
+            key = (key[:len(points) - n + 1] ^ points[n - 1:]) * np.uint32(0x9E3779B1)
+            own = key[:SLICE]  # n-grams that start beyond it belong to the next slice
+            counts += np.bincount((own ^ own >> np.uint32(15)) % np.uint32(BUCKETS), minlength=BUCKETS)
+    return counts
 
 
 def ngram_counts(docs: DataFrame, label: str) -> DataFrame:
@@ -34,7 +42,7 @@ def ngram_counts(docs: DataFrame, label: str) -> DataFrame:
         counts: dict[str, np.ndarray] = {}
         for batch in text_batches(batches):
             for name, text in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
-                counts[name] = counts.get(name, 0) + np.bincount(ngrams(text), minlength=BUCKETS)
+                counts[name] = counts.get(name, 0) + ngram_counts_of(text)
         for name, n in counts.items():
             at = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(n[at])],
@@ -57,38 +65,58 @@ def fit(docs: DataFrame, label: str = "lang") -> tuple[list[str], np.ndarray]:
     return names.tolist(), np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
+def evidence(texts: list[str | None], matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log likelihood of each text's n-grams in each language, and how many n-grams it has.
+
+    The batch is one sparse matrix of counts, texts by the buckets that they have, times that of the
+    languages.  Texts that are null or lack letters have no n-grams.
+    """
+    buckets, counts = [], []
+    for text in texts:
+        has_letter = next(filter(str.isalpha, text or ""), None) is not None
+        n = ngram_counts_of(text) if has_letter else np.empty(0, np.int64)
+        buckets.append(np.flatnonzero(n))
+        counts.append(n[buckets[-1]])
+    sizes = np.array([len(b) for b in buckets], np.int64)
+    found, total = np.zeros((len(texts), matrix.shape[1])), np.array([c.sum() for c in counts], np.int64)
+    if sizes.any():
+        terms = matrix[np.concatenate(buckets)] * np.concatenate(counts)[:, None]
+        starts = np.cumsum(sizes) - sizes
+        found[sizes > 0] = np.add.reduceat(terms, starts[sizes > 0], axis=0, dtype=np.float64)
+    return found, total
+
+
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], lang: str = "lang_pred",
-            score: str = "score") -> DataFrame:
+            score: str = "score", likeness: str | None = None) -> DataFrame:
     """``docs`` with the likeliest language of each whole text and its probability.
 
     Languages are equally likely beforehand.  n-grams of a text overlap, so the evidence of ``LONGEST``
     of them counts as that of one.  ``und`` with score 0 stands for a null text, one without letters,
-    and for every text if the model knows no language.  Columns with the new names are replaced.
+    and for every text if the model knows no language.  With ``likeness`` that column gets the mean log
+    likelihood of the n-grams in that language, null for ``und``; it tells texts of other languages and
+    gibberish apart, which the probability can't.  Columns with the new names are replaced.
     """
     names, matrix = model
     sent = docs.sparkSession.sparkContext.broadcast(matrix)
-    rest = docs.drop(lang, score)
+    new = [StructField(lang, StringType()), StructField(score, DoubleType())]
+    new += [StructField(likeness, DoubleType())] if likeness else []
+    rest = docs.drop(*[f.name for f in new])
     columns = rest.columns
 
     def scored(batches):
         for batch in text_batches(batches):
-            found = [_best(t, names, sent.value) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=[*columns, lang, score])
+            texts = batch.column("text").to_pylist()
+            found, total = evidence(texts, sent.value) if names else (np.zeros((len(texts), 1)), np.zeros(len(texts), np.int64))
+            best, known = found.argmax(axis=1), total > 0
+            top = found[np.arange(len(texts)), best]
+            share = np.where(known, 1 / np.exp((found - top[:, None]) / LONGEST).sum(axis=1), 0.0)
+            added = [pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()), pa.array(share),
+                     pa.array(top / np.maximum(total, 1), mask=~known)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added[:len(new)]], names=[*columns, *[f.name for f in new]])
 
-    new = [StructField(lang, StringType()), StructField(score, DoubleType())]
     return rest.mapInArrow(scored, StructType([*rest.schema.fields, *new]))
 
 
-def _best(text: str | None, names: list[str], matrix: np.ndarray) -> tuple[str, float]:
-    if not names or next(filter(str.isalpha, text or ""), None) is None:
-        return UNKNOWN, 0.0
-    evidence = np.take(matrix, ngrams(text), axis=0).sum(axis=0, dtype=np.float64) / LONGEST
-    best = int(evidence.argmax())
-    return names[best], float(1 / np.exp(evidence - evidence[best]).sum())
-
-
 def held_out() -> Column:
     """Whether a document is kept from training, decided by its doc_id (a null id counts as empty text)."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % HELD_OUT_PART == 0
@@ -102,11 +130,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Documents whose language can be told; the model is fitted to those that name theirs.
+    """Documents in one of the languages that documents name; the model is fitted to those.
 
-    Documents without text or letters go.  If no document names its language, all stay.
+    Documents without text or letters go, and so do gibberish and other languages: texts whose n-grams are
+    less likely than those of every document that names its language and was kept from training, and lie
+    ``DEVIATIONS`` standard deviations below their mean.  If no document names its language, all stay.
     """
     model = fit(docs.where(~held_out()))
     if not model[0]:
         return docs
-    return predict(docs, model, "__lang", "__score").where(F.col("__lang") != UNKNOWN).select(docs.columns)
+    known = predict(docs.where(held_out() & F.col("lang").isNotNull()).select("text"), model, likeness="likeness")
+    lowest = F.least(F.min("likeness"), F.avg("likeness") - DEVIATIONS * F.stddev_pop("likeness"))
+    limit = known.agg(F.coalesce(lowest, F.lit(float("-inf")))).first()[0]
+    return predict(docs, model, "__lang", "__score", "__likeness").where(F.col("__likeness") >= limit).select(docs.columns)

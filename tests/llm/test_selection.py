@@ -96,6 +96,21 @@ def test_language_of_held_out_texts(spark):
     assert language_id.in_known_language(docs.limit(0)).count() == 0
 
 
+def test_the_language_stage_drops_gibberish_and_languages_that_no_document_names(spark):
+    rows = [(i, _prose(lang, 40), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    odd = ["これは日本語の文章です。" * 9, "".join(DRAW.choices("bcdfgjkmpqrvxz0123456789", k=400)), "Это русский текст о погоде. " * 5]
+    docs = spark.createDataFrame([*rows, *((500 + i, t, None) for i, t in enumerate(odd)), (600, _prose("en", 30), None)],
+                                 "doc_id int, text string, lang string")
+    assert {r.doc_id for r in language_id.in_known_language(docs).collect()} == {*range(120), 600}
+
+
+def test_long_texts_are_counted_by_slices(monkeypatch):
+    text = _prose("fr", 400)
+    whole = language_id.ngram_counts_of(text)
+    monkeypatch.setattr(language_id, "SLICE", 100)
+    assert (language_id.ngram_counts_of(text) == whole).all() and whole.sum() == 3 * (len(text) + 2) - 3
+
+
 def test_importance_keeps_what_resembles_good_documents(spark):
     good = [(i, _prose("en", 150), True) for i in range(120)]
     junk = [(500 + i, _prose("en", 150).replace(" ", "### "), False) for i in range(30)]
