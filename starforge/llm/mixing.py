@@ -69,6 +69,22 @@ def budgets(tree: Node, capacity: dict[tuple[str, ...], float], total: float) ->
     return given
 
 
+def whole_total(tree: Node, supply: dict[tuple[str, ...], float], epochs: int) -> float:
+    """The fewest tokens at which a mixture takes every document: the most plentiful leaf once, others more often.
+
+    Budgets only grow with the total, so it is found by halving.  Leaves without weight give nothing.
+    """
+    low, high = float(sum(supply.values())), float(epochs * sum(supply.values()))
+    capacity = {path: tokens * epochs for path, tokens in supply.items()}
+    most = budgets(tree, capacity, high)
+    supply = {path: tokens for path, tokens in supply.items() if most.get(path)}
+    while high - low > 1e-9 * high:
+        middle = (low + high) / 2
+        given = budgets(tree, capacity, middle)
+        low, high = (low, middle) if all(given.get(path, 0) >= tokens for path, tokens in supply.items()) else (middle, high)
+    return high
+
+
 def leaf_of(tree: Node, levels: list[Column]) -> Column:
     """A row's leaf as an array of names, with ``other`` for values that the tree doesn't name.
 
@@ -81,13 +97,14 @@ def leaf_of(tree: Node, levels: list[Column]) -> Column:
     return F.array(*names)
 
 
-def mix(docs: DataFrame, tree: Node, levels: list[Column], share: float = 1.0, epochs: int = 4, seed: int = SEED,
+def mix(docs: DataFrame, tree: Node, levels: list[Column], share: float | None = 1.0, epochs: int = 4, seed: int = SEED,
         tokens: Column | None = None) -> DataFrame:
     """``docs`` with a row for every time that a document is taken, counted in ``epoch`` from 1.
 
     The mixture has ``share`` times the tokens of ``docs`` if no leaf is asked for more than ``epochs``
-    passes over it.  Each epoch of a leaf has its own seeded order.  A leaf gives all its documents as
-    often as its budget allows, then a prefix of the next epoch that ends where the budget does.
+    passes over it; without ``share`` it has as many as it takes to leave no document out.  Each epoch of a
+    leaf has its own seeded order.  A leaf gives all its documents as often as its budget allows, then a
+    prefix of the next epoch that ends where the budget does.
     ``tokens`` defaults to a token for every four bytes of ``text``, rounded up; a null text has none.
     Repeated rows stand at the same place of the order and are taken together.  Only sums by leaf reach
     the driver.
@@ -98,7 +115,8 @@ def mix(docs: DataFrame, tree: Node, levels: list[Column], share: float = 1.0, e
     leaf = leaf_of(tree, levels).alias("__leaf")
     sizes = stored(docs.select(leaf, "doc_id", tokens.cast("bigint").alias("tokens")), "mixing-sizes")
     supply = {tuple(r[0]): r[1] for r in sizes.groupBy("__leaf").agg(F.sum("tokens")).collect()}
-    given = budgets(tree, {k: v * epochs for k, v in supply.items()}, share * sum(supply.values()))
+    total = whole_total(tree, supply, epochs) if share is None else share * sum(supply.values())
+    given = budgets(tree, {k: v * epochs for k, v in supply.items()}, total)
     plan = []
     for path, tokens_there in supply.items():
         full = min(epochs, int(given.get(path, 0) // tokens_there)) if tokens_there else 1
@@ -137,36 +155,6 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(docs, TREE, document_levels()).select("doc_id", "lang", "source", "epoch")
 
 
-def passes(tree: Node, supply: dict[tuple[str, ...], float], epochs: int) -> dict[tuple[str, ...], int]:
-    """How often to take all documents of each leaf, from once to ``epochs`` times, to come near the tree's weights.
-
-    The leaf with most tokens for its weight is taken once and sets the measure for the others, in whole
-    passes.  All weights must be positive.
-    """
-    weights = {}
-    for leaf in supply:
-        node, weights[leaf] = tree, 1.0
-        for name in leaf:
-            weights[leaf] *= node.children[name].weight / sum(c.weight for c in node.children.values())
-            node = node.children[name]
-    unit = max((tokens / weights[leaf] for leaf, tokens in supply.items()), default=0)
-    return {leaf: max(1, min(epochs, round(unit * weights[leaf] / tokens))) if tokens else 1 for leaf, tokens in supply.items()}
-
-
-def mixed_whole(docs: DataFrame, epochs: int = 4) -> DataFrame:
-    """A mixture that leaves out no document and nears the weights of ``TREE`` by repeating scarce leaves.
-
-    Every document of a leaf is taken equally often, up to ``epochs`` times.  Only sums by leaf reach the driver.
-    """
-    leaf = leaf_of(TREE, document_levels()).alias("__leaf")
-    tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
-    supply = {tuple(r[0]): r[1] for r in docs.select(leaf, tokens.alias("tokens")).groupBy("__leaf").agg(F.sum("tokens")).collect()}
-    times = [(list(path), n) for path, n in passes(TREE, supply, epochs).items()]
-    times = docs.sparkSession.createDataFrame(times, "__leaf array<string>, __times int")
-    taken = docs.select("*", leaf).join(F.broadcast(times), "__leaf")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "__times")).alias("__epoch")).drop("__epoch")
-
-
-def mixed_once(docs: DataFrame, share: float = 0.95) -> DataFrame:
-    """A mixture that repeats nothing and leaves out only what exceeds the weights most."""
-    return mix(docs, TREE, document_levels(), share, epochs=1).select(docs.columns)
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mixture with the weights of ``TREE`` that leaves no document out: scarce leaves are repeated."""
+    return mix(docs, TREE, document_levels(), share=None).select(docs.columns)

@@ -131,11 +131,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, with all its columns.
+    """One row of each near-duplicate group, with all its columns: that with the smallest doc_id.
 
-    Copies that share that doc_id count as one document.  Documents without doc_id can't be told
-    apart by it and stay.
+    Rows are told apart by a number of their own, so different texts with one doc_id, or without any, stay
+    different documents.  Rows without doc_id come last in their group.
     """
-    ids = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "simhash-rows")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)

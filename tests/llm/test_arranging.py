@@ -34,23 +34,32 @@ def test_a_mixture_meets_its_weights_and_repeats_scarce_sources(spark):
     epochs = [r["count"] for r in mixed.where("source = 'small' AND doc_id >= 0").groupBy("epoch").count().orderBy("epoch").collect()]
     assert epochs == [400, 400]
     assert mixing.mix(docs.limit(0), tree, [F.col("source")]).count() == 0
-    once = mixing.mixed_once(docs.withColumn("lang", F.lit("en")))
-    assert once.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
 def test_the_mixing_stage_repeats_scarce_sources_and_keeps_every_document(spark):
-    # a third of all tokens come from one source, the others share the rest
-    rows = [(i, "w" * 400, "en", "src0" if i % 3 == 0 else f"src{1 + i % 19}") for i in range(3000)]
-    docs = spark.createDataFrame([*rows, (-1, None, None, None)], "doc_id int, text string, lang string, source string")
+    # src0 has more tokens than all others together; src1 is too scarce for its weight even when taken four times
+    counts = {"src0": 2000, "src1": 20, **{f"src{i}": 90 for i in range(2, 20)}, "unnamed": 90}
+    sources = [name for name, n in counts.items() for _ in range(n)]
+    docs = spark.createDataFrame([*((i, "w" * 400, "en", s) for i, s in enumerate(sources)), (-1, None, None, None)],
+                                 "doc_id int, text string, lang string, source string")
     mixed = corpus_pipeline.mix(spark, docs, "")
     assert mixed.columns == docs.columns
     times = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
-    assert set(times) == {-1, *range(3000)} and max(times.values()) <= 4
-    assert sum(times[i] for i in range(0, 3000, 3)) / sum(times.values()) < 0.12
-    assert mixing.passes(Node(1, {"a": Node(1), "b": Node(1)}), {("a",): 200, ("b",): 100}, 4) == {("a",): 1, ("b",): 2}
+    assert set(times) == {-1, *range(len(sources))} and max(times.values()) <= 4
+    taken = {r.source: r["count"] for r in mixed.where("source IS NOT NULL").groupBy("source").count().collect()}
+    assert taken == {name: n if name == "src0" else 4 * n for name, n in counts.items()}
     assert corpus_pipeline.mix(spark, docs.limit(0), "").isEmpty()
 
 
+def test_a_whole_mixture_meets_the_weights_of_the_tree():
+    tree = Node(1, {"a": Node(3, {"x": Node(1), "y": Node(1)}), "b": Node(1, {"x": Node(1), "y": Node(1)})})
+    supply = {("a", "x"): 300, ("a", "y"): 100, ("b", "x"): 90, ("b", "y"): 20}
+    total = mixing.whole_total(tree, supply, 4)
+    given = mixing.budgets(tree, {path: 4 * n for path, n in supply.items()}, total)
+    assert total == pytest.approx(800) and given == pytest.approx({("a", "x"): 300, ("a", "y"): 300, ("b", "x"): 120, ("b", "y"): 80})
+    assert mixing.whole_total(tree, {path: 50 * n for path, n in {("a", "x"): 3, ("a", "y"): 3, ("b", "x"): 1, ("b", "y"): 1}.items()}, 4) == pytest.approx(400)
+
+
 @pytest.mark.parametrize("sizes", [[], [5], [9, 8, 7, 6, 5, 4], [1000, *range(1, 200)]])
 def test_differencing_balances_shards(sizes):
     loads = [0] * 4
@@ -89,4 +98,4 @@ def test_the_pipeline_drops_junk_and_copies_and_returns_tokens(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert all(r.doc_id < 150 and bytes(r.decoded).decode() == prose[r.doc_id] for r in out)
-    assert 120 <= len(out) <= 150
+    assert len({r.doc_id for r in out}) >= 120

@@ -65,7 +65,9 @@ def test_simhash_of_repeated_rows_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(2, "a b c d"), (2, "a b c d"), (None, "a b c d"), (None, "other words here now")],
                                  "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(docs).collect()) == [(0, 0), (0, 2), (2, 2), (2, 2)]
-    assert sorted(r.doc_id or 0 for r in simhash.one_of_each_group(docs).collect()) == [0, 0, 2]
+    assert sorted(r.doc_id or 0 for r in simhash.one_of_each_group(docs).collect()) == [0, 2]
+    twice = spark.createDataFrame([(3, "one text of its own"), (3, "and quite another one here")], docs.schema)
+    assert simhash.one_of_each_group(twice).count() == 2
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -89,3 +91,20 @@ def test_linked_vectors_equal_those_of_all_pairs(spark, monkeypatch, block):
     found = cap_filters.near_duplicate_vectors(table).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == want
     assert cap_filters.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("strong", [slice(0, 32), slice(20, 30), slice(0, 64)])  # dimensions that hold nearly all of a vector
+def test_links_are_found_however_vectors_spread_over_their_dimensions(spark, strong):
+    draw = np.random.default_rng(3)
+    scale = np.full(64, 0.02)
+    scale[strong] = 1
+    one, other = draw.standard_normal((2, 1500, 64)) * scale
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other *= 0.328 / 0.9447 / np.linalg.norm(other, axis=1, keepdims=True)  # just above a cosine of 0.94
+    vectors = np.concatenate([one, one + other])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.94
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in cap_filters.near_duplicate_vectors(table, 0.94).collect()}
+    assert sum(found.values()) >= 0.99 * (near.sum() - len(near)) and all(n < near[i].sum() for i, n in found.items())
