@@ -1,14 +1,9 @@
 """Text analytics over the ``documents`` table: token counts and part-of-speech tags.
 
-``word_count`` counts whitespace-separated tokens exactly.  ``tag_tokens``
-annotates tokens with Penn Treebank tags from a small built-in lexicon of
-closed-class English words, capitalisation and suffix rules.  It is an
-approximation of a trained tagger (no trained model is available here): the
-output has the annotation shape such taggers produce, an array of
-``struct<result, metadata: map<word, ...>>`` per text, but the tags can differ.
-``proper_noun_counts`` accepts any annotations of that shape.
-
-All of it runs as native array functions inside the JVM; no Python per row.
+``word_count`` counts whitespace-separated tokens exactly.  ``tag_tokens`` tags every token with a model
+for the text's language, which is first learned from the documents themselves (``operators.tagger``).
+``proper_nouns`` counts from tags of that shape, ``proper_nouns_from_annotations`` from nested annotations
+as pretrained taggers return them: an array of ``struct<result, metadata: map<word, ...>>`` per text.
 """
 
 from __future__ import annotations
@@ -16,161 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators import tagger
 from starforge.sources.tables import read_table
 
-# Token pattern for tagging: a word (letters, marks, digits, inner apostrophes
-# and hyphens) or a single punctuation character.
-TAG_TOKEN = r"[\p{L}\p{M}\p{N}]+(?:['’\-][\p{L}\p{M}\p{N}]+)*|[^\s\p{L}\p{M}\p{N}]"
-
-# Closed-class English words and their Penn Treebank tags.
-LEXICON = {
-    # determiners
-    "the": "DT", "a": "DT", "an": "DT", "this": "DT", "that": "DT", "these": "DT", "those": "DT",
-    "every": "DT", "each": "DT", "some": "DT", "any": "DT", "no": "DT", "all": "DT", "both": "DT",
-    "another": "DT", "either": "DT", "neither": "DT",
-    # pronouns
-    "i": "PRP", "you": "PRP", "he": "PRP", "she": "PRP", "it": "PRP", "we": "PRP", "they": "PRP",
-    "me": "PRP", "him": "PRP", "her": "PRP", "us": "PRP", "them": "PRP", "myself": "PRP",
-    "yourself": "PRP", "himself": "PRP", "herself": "PRP", "itself": "PRP", "ourselves": "PRP",
-    "themselves": "PRP",
-    "my": "PRP$", "your": "PRP$", "his": "PRP$", "its": "PRP$", "our": "PRP$", "their": "PRP$",
-    "who": "WP", "whom": "WP", "what": "WP", "whose": "WP$", "which": "WDT",
-    "when": "WRB", "where": "WRB", "why": "WRB", "how": "WRB",
-    # prepositions and subordinating conjunctions
-    "in": "IN", "on": "IN", "at": "IN", "by": "IN", "for": "IN", "with": "IN", "about": "IN",
-    "against": "IN", "between": "IN", "into": "IN", "through": "IN", "during": "IN", "before": "IN",
-    "after": "IN", "above": "IN", "below": "IN", "from": "IN", "up": "RP", "down": "RP", "of": "IN",
-    "off": "RP", "over": "IN", "under": "IN", "since": "IN", "until": "IN", "while": "IN",
-    "because": "IN", "if": "IN", "than": "IN", "though": "IN", "although": "IN", "upon": "IN",
-    "within": "IN", "without": "IN", "among": "IN", "across": "IN", "toward": "IN", "towards": "IN",
-    "near": "IN", "like": "IN", "per": "IN", "via": "IN", "whether": "IN", "as": "IN",
-    "to": "TO",
-    # coordinating conjunctions
-    "and": "CC", "or": "CC", "but": "CC", "nor": "CC", "yet": "CC", "so": "CC", "plus": "CC",
-    # modals
-    "can": "MD", "could": "MD", "may": "MD", "might": "MD", "must": "MD", "shall": "MD",
-    "should": "MD", "will": "MD", "would": "MD",
-    # forms of be, have, do
-    "be": "VB", "am": "VBP", "is": "VBZ", "are": "VBP", "was": "VBD", "were": "VBD", "been": "VBN",
-    "being": "VBG", "have": "VBP", "has": "VBZ", "had": "VBD", "having": "VBG", "do": "VBP",
-    "does": "VBZ", "did": "VBD", "doing": "VBG", "done": "VBN",
-    # frequent adverbs and others
-    "not": "RB", "n't": "RB", "very": "RB", "too": "RB", "also": "RB", "just": "RB", "only": "RB",
-    "then": "RB", "now": "RB", "here": "RB", "there": "EX", "never": "RB", "always": "RB",
-    "often": "RB", "again": "RB", "still": "RB", "already": "RB", "soon": "RB", "perhaps": "RB",
-    "more": "JJR", "most": "JJS", "less": "JJR", "least": "JJS", "many": "JJ", "much": "JJ",
-    "few": "JJ", "other": "JJ", "such": "JJ", "same": "JJ", "own": "JJ",
-    "one": "CD", "two": "CD", "three": "CD", "four": "CD", "five": "CD", "six": "CD", "seven": "CD",
-    "eight": "CD", "nine": "CD", "ten": "CD", "hundred": "CD", "thousand": "CD", "million": "CD",
-    "oh": "UH", "yes": "UH", "hello": "UH", "please": "UH",
-}
-
-# Tags of single punctuation characters.
-PUNCTUATION = {".": ".", "!": ".", "?": ".", ",": ",", ";": ":", ":": ":", "-": ":", "(": "-LRB-",
-               ")": "-RRB-", "[": "-LRB-", "]": "-RRB-", '"': "''", "'": "''", "$": "$", "#": "#", "%": "NN"}
-
 PROPER_NOUN_TAGS = ("NNP", "NNPS")
 
 
-def lexicon_table(spark) -> DataFrame:
-    """The closed-class words and punctuation tags as a small, fixed-size table."""
-    rows = list(LEXICON.items()) + list(PUNCTUATION.items())
-    return spark.createDataFrame(rows, "_key string, _known string")
-
-
-# Suffix rules of words the lexicon does not know, tried in this order.
-NOUN_SUFFIXES = ("tion", "ment", "ness", "ity", "ship", "ism")
-ADJECTIVE_SUFFIXES = ("ous", "ful", "ive", "able", "ible", "al", "ic", "less")
-NUMBER = r"^\p{N}+([.,]\p{N}+)*$"
-SYMBOL = r"^[^\p{L}\p{N}]$"
-ALL_CAPS = r"^\p{Lu}{2,}$"
-
-
-def _ends_with_any(col: Column, suffixes) -> Column:
-    cond = F.lit(False)
-    for suffix in suffixes:
-        cond = cond | col.endswith(suffix)
-    return cond
-
-
-def _token_features(tokens: DataFrame) -> DataFrame:
-    """Add the cheap per-token features the tag rules use.
-
-    Regular expressions run only on the tokens that need them (capitalised
-    tokens for the all-capitals test, single characters for the symbol test,
-    tokens starting with an uncased character for the number test); every
-    other feature is a case mapping or a suffix comparison.
-    """
-    word, lower = F.col("word"), F.col("_lower")
-    first = F.substring(word, 1, 1)
-    capitalised = (F.upper(first) == first) & (F.lower(first) != first)
-    uncased_first = F.upper(first) == F.lower(first)
-    return tokens.select(
-        "*",
-        capitalised.alias("_cap"),
-        F.when(capitalised, word.rlike(ALL_CAPS)).otherwise(F.lit(False)).alias("_all_caps"),
-        (lower.endswith("s") & ~lower.endswith("ss")).alias("_plural"),
-        (uncased_first & word.rlike(NUMBER)).alias("_number"),
-        ((F.length(word) == 1) & word.rlike(SYMBOL)).alias("_symbol"))
-
-
-def _proper(plural: Column, all_caps: Column) -> Column:
-    return F.when(plural & ~all_caps, F.lit("NNPS")).otherwise(F.lit("NNP"))
-
-
-def _tag(known: Column, start: Column) -> Column:
-    """Tag one token from its lexicon tag (or NULL), sentence-start flag and features."""
-    lower = F.col("_lower")
-    by_suffix = (F.when(F.col("_number"), "CD")
-                 .when(lower.endswith("ly"), "RB")
-                 .when(lower.endswith("ing"), "VBG")
-                 .when(lower.endswith("ed"), "VBD")
-                 .when(_ends_with_any(lower, NOUN_SUFFIXES), "NN")
-                 .when(_ends_with_any(lower, ADJECTIVE_SUFFIXES), "JJ")
-                 .when(F.col("_plural"), "NNS")
-                 .otherwise("NN"))
-    return (F.when(known.isNotNull(), known)
-            .when(F.col("_cap") & (~start | F.col("_all_caps")), _proper(F.col("_plural"), F.col("_all_caps")))
-            .when(F.col("_symbol"), "SYM")
-            .otherwise(by_suffix))
-
-
-def _tokens(df: DataFrame, text_col: str, key: str) -> DataFrame:
-    """One row per token: ``key``, 0-based ``index``, ``word``, its lower case and
-    whether it starts a sentence (first token, or after '.', '!' or '?')."""
-    tokens = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(TAG_TOKEN), 0)
-    staged = df.select(key, tokens.alias("_tokens"))
-    starts = F.transform(F.col("_tokens"), lambda w, i: (i == 0) | F.get(F.col("_tokens"), i - 1).isin(".", "!", "?"))
-    exploded = staged.select(key, F.posexplode(F.arrays_zip(F.col("_tokens").alias("word"),
-                                                            starts.alias("start"))).alias("index", "_t"))
-    return exploded.select(key, "index", F.col("_t.word").alias("word"), F.lower(F.col("_t.word")).alias("_lower"),
-                           F.col("_t.start").alias("_start"))
-
-
-def tag_texts(df: DataFrame, text_col: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per token of ``text_col``: ``key``, 0-based ``index``, ``word`` and ``tag``.
-
-    Tokens are split out first and tagged as ordinary rows, so the tagging
-    expressions run once per token; the lexicon has a fixed size and is
-    broadcast.
-    """
-    lexicon = F.broadcast(lexicon_table(df.sparkSession))
-    looked_up = _token_features(_tokens(df, text_col, key)).join(lexicon, F.col("_lower") == F.col("_key"), "left")
-    return looked_up.select(key, "index", "word", _tag(F.col("_known"), F.col("_start")).alias("tag"))
-
-
-def proper_noun_tokens(df: DataFrame, text_col: str = "text", key: str = "doc_id") -> DataFrame:
-    """The tokens ``tag_texts`` tags NNP or NNPS, with their tags, found without
-    tagging every token: only capitalised tokens are looked up and classified."""
-    tokens = _token_features(_tokens(df, text_col, key).where(
-        (F.upper(F.substring("word", 1, 1)) == F.substring("word", 1, 1))
-        & (F.lower(F.substring("word", 1, 1)) != F.substring("word", 1, 1))))
-    candidates = tokens.where(~F.col("_start") | F.col("_all_caps"))
-    lexicon = F.broadcast(lexicon_table(df.sparkSession))
-    unknown = candidates.join(lexicon, F.col("_lower") == F.col("_key"), "left_anti")
-    return unknown.select(key, "index", "word", _proper(F.col("_plural"), F.col("_all_caps")).alias("tag"))
-
-
 def as_annotations(tagged: DataFrame, key: str = "doc_id") -> DataFrame:
     """Nest flat token tags into the annotation shape of trained taggers:
     ``pos: array<struct<result, metadata: map<string,string>>>`` per text, in
@@ -228,11 +74,16 @@ WHERE word <> '' GROUP BY word
 """
 
 
+def tag_texts(texts: DataFrame) -> DataFrame:
+    """Every token of ``texts`` (``doc_id``, ``text``, ``lang``) with its tag, by models learned from the texts."""
+    return tagger.tag(texts, tagger.fit_languages(texts))
+
+
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token of every document with its part-of-speech annotation."""
+    """Every token of every document with its part-of-speech tag."""
     return tag_texts(read_documents(spark, data_dir))
 
 
 def proper_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words tagged as proper nouns across all documents, with their counts."""
-    return proper_nouns(proper_noun_tokens(read_documents(spark, data_dir)))
+    return proper_nouns(tag_tokens(spark, data_dir))

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import glob
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers of the Spark session must find the package, wherever the tests are started.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH")]))
+
+
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

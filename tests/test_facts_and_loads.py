@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import as_bag
+from starforge.operators import tagger
 from starforge.plans import clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, text
 from starforge.plans.listening import SECOND_BATCH_FROM_MS
 
@@ -95,7 +96,7 @@ def test_approx_listeners_within_allowed_error(spark, duck, request, folder):
 def test_every_token_is_tagged_and_proper_nouns_are_counted_from_tags(spark, duck, small_dir):
     tagged = text.tag_tokens(spark, small_dir)
     tokens = duck(small_dir).rows(f"""
-        SELECT coalesce(sum(len(regexp_extract_all(text, '{text.TAG_TOKEN.replace("'", "''")}'))), 0)
+        SELECT coalesce(sum(len(regexp_extract_all(text, '{tagger.TOKEN.replace("'", "''")}'))), 0)
         FROM documents""")[0][0]
     assert tagged.count() == tokens
     from_tags = {r.word: r.n for r in tagged.where(F.col("tag").isin("NNP", "NNPS"))
