@@ -38,3 +38,18 @@ def top_k_by_count(df: DataFrame, key: str, k: int, count_col: str = "n",
     """Most frequent values of ``key`` (NULLs left out); ties by ``key`` ascending."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     return top_k(counts, k, [F.col(count_col).desc(), F.col(key).asc()], rank_col)
+
+
+def samples_by_group(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
+    """``k`` distinct values of each group, or all if it has fewer: ``group``, ``position`` from 1, ``value``, ``distinct_values``.
+
+    Values are ranked by hash, so each is equally likely, and the same values always give the same sample
+    whatever their order, repeats or other groups.  The ``k`` lowest hashes of parts of a group include those of
+    the whole, so every task passes on only its own ``k``.  NULL groups count as one group, NULL values not at all.
+    """
+    values = df.where(F.col(value).isNotNull()).select(group, value).distinct()
+    counts = values.groupBy(group).agg(F.count("*").alias("distinct_values"))
+    by_hash = Window.partitionBy(group).orderBy(F.xxhash64(value), value)
+    chosen = values.withColumn("position", F.row_number().over(by_hash)).where(F.col("position") <= k)
+    return (chosen.alias("c").join(counts.alias("n"), F.col(f"c.{group}").eqNullSafe(F.col(f"n.{group}")))
+            .select(f"c.{group}", "position", value, "distinct_values"))

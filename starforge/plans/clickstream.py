@@ -14,6 +14,7 @@ from starforge.functions.time import epoch_to_timestamp
 from starforge.operators.aggregates import count_distinct_by, describe_columns, null_counts
 from starforge.operators.dedupe import latest_per_key
 from starforge.operators.ids import dense_ids
+from starforge.operators.joins import not_in
 from starforge.operators.topk import top_k
 from starforge.operators.windows import markers_at_or_after
 from starforge.plans.listening import PLAY_ORDER, identified, plays, read_catalog, read_log, user_number
@@ -54,6 +55,22 @@ FROM activity_log WHERE page IS NOT NULL GROUP BY page
 """
 
 
+def unvisited_pages(spark: SparkSession, data_dir: str, user_id: str = "") -> DataFrame:
+    """Pages of the log that a user, by default the anonymous one, is known never to have visited.
+
+    SQL's rule for NOT IN holds: a visit whose page is NULL could have been to any page, so no page is
+    known to be unvisited then.
+    """
+    log = read_log(spark, data_dir)
+    pages = log.select("page").distinct()
+    return not_in(pages, "page", log.where(F.col("userId") == user_id), "page")
+
+
+UNVISITED_PAGES_SQL = """
+SELECT DISTINCT page FROM activity_log WHERE page NOT IN (SELECT page FROM activity_log WHERE userId = '')
+"""
+
+
 def most_played_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist with the most plays (ties: smallest name); no row without plays."""
     p = plays(read_log(spark, data_dir)).where(F.col("artist").isNotNull())

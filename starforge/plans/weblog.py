@@ -13,11 +13,13 @@ row with every field NULL and ``is_valid`` false.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.time import ACCESS_LOG_TIME, parse_timestamp
-from starforge.operators.topk import top_k
+from starforge.operators.topk import samples_by_group, top_k
 from starforge.sources.tables import read_table
 
 # English month abbreviations as they appear in log timestamps.
@@ -37,14 +39,14 @@ FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint",
           "response_code", "content_size"]
 
 
-def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Common Log Format lines to typed fields, one row per line."""
+def parse_access_log(lines: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Common Log Format lines to typed fields, one row per line, behind the columns to ``keep``."""
     text = F.btrim(F.col(col), F.lit(WHITESPACE))
     replaced = F.regexp_replace(text, LINE_PATTERN, "\n".join(f"${i}" for i in range(1, 10)))
     # A line follows the layout exactly when the replacement changed it: a
     # matching line has no newline, its replacement has eight.
-    staged = lines.select((replaced != text).alias("_match"), F.split(replaced, "\n").alias("_f"))
-    fields = staged.select("_match", *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(FIELDS)])
+    staged = lines.select(*keep, (replaced != text).alias("_match"), F.split(replaced, "\n").alias("_f"))
+    fields = staged.select(*keep, "_match", *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(FIELDS)])
     typed = fields.withColumns({
         "content_size_bytes": F.when(F.col("content_size") == F.lit("-"), F.lit(0).cast("long"))
                                .otherwise(F.col("content_size").try_cast("long")),
@@ -52,7 +54,7 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     })
     valid = F.coalesce(F.col("_match") & F.col("parsed_date_time").isNotNull(), F.lit(False))
     out_cols = FIELDS + ["content_size_bytes", "parsed_date_time"]
-    return typed.select(*[F.when(valid, F.col(c)).alias(c) for c in out_cols], valid.alias("is_valid"))
+    return typed.select(*keep, *[F.when(valid, F.col(c)).alias(c) for c in out_cols], valid.alias("is_valid"))
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +177,10 @@ FROM (SELECT endpoint, count(*) AS requests FROM ({_PARSED_SQL}) WHERE is_valid
       GROUP BY endpoint)
 QUALIFY rank <= 10
 """
+
+
+def log_line_samples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """A repeatable random sample of ``k`` distinct lines per response code, and of the unreadable ones."""
+    lines = read_access_log(spark, data_dir)
+    parsed = parse_access_log(lines, keep=["value"]).select("response_code", F.col("value").alias("line"))
+    return samples_by_group(parsed, "response_code", "line", k).withColumnRenamed("distinct_values", "distinct_lines")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from rows import as_bag
-from starforge.plans import (clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, ssb,
+from starforge.plans import (audience, clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, ssb,
                              text, weblog)
 
 CASES = {
@@ -25,6 +25,9 @@ CASES = {
                                   keyed_tables.EVENT_TABLE_CONSOLIDATION_SQL),
     "plays_by_hour": (clickstream.plays_by_hour, clickstream.PLAYS_BY_HOUR_SQL),
     "anonymous_page_coverage": (clickstream.anonymous_page_coverage, clickstream.ANONYMOUS_PAGE_COVERAGE_SQL),
+    "unvisited_pages": (clickstream.unvisited_pages, clickstream.UNVISITED_PAGES_SQL),
+    "song_queues": (audience.song_queues, audience.SONG_QUEUES_SQL),
+    "churn_features": (audience.churn_features, audience.CHURN_FEATURES_SQL),
     "most_played_artist": (clickstream.most_played_artist, clickstream.MOST_PLAYED_ARTIST_SQL),
     "songs_between_home_visits": (clickstream.songs_between_home_visits,
                                   clickstream.SONGS_BETWEEN_HOME_VISITS_SQL),

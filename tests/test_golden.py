@@ -26,7 +26,7 @@ from starforge.operators.sets import union_all
 from starforge.plans import listening, listening_loads
 from starforge.plans.weblog import parse_access_log
 from starforge.schemas import ACTIVITY_LOG
-from starforge.sources.files import stage_json
+from starforge.sources.staging import stage_json
 
 
 def _sales(spark):
