@@ -13,7 +13,9 @@ from starforge.llm.components import connected_components, spanning_links
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-LEAVES = 128  # fingerprints under one node of the index
+LEAVES = 32  # fingerprints under one leaf node of the index
+FAN_BITS = 4
+FAN = 1 << FAN_BITS  # nodes under one node of the level above
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -60,14 +62,12 @@ def gray_rank(bits: Column) -> Column:
     return bits
 
 
-def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Edges that connect all distinct fingerprints (column ``print``) linked at ``max_bits`` or fewer.
+def index_nodes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The leaf nodes of the index: ``root``, ``id``, their fingerprints ``leaves``, and the bits that all of these share.
 
-    Of ``max_bits`` + 1 parts of two such fingerprints one is equal, so each part is the root of a tree.
-    Under a root the fingerprints are sorted by Gray rank and cut into nodes of neighbours.  A node
-    keeps the bits that all its leaves share.  Two nodes are opened only if their shared bits differ in
-    ``max_bits`` places at most; else the whole group is passed over.  Of the links between two nodes
-    as many are returned as connect their leaves, never all pairs of a group of copies.
+    Of ``max_bits`` + 1 parts of two linked fingerprints one is equal, so each part is the root of a tree.  Under
+    a root the fingerprints are sorted by Gray rank and cut into nodes of neighbours, with rising ids.
+    ``shared`` marks the bits that are equal in a node, ``ones`` has their values.
     """
     parts = max_bits + 1
     edges_at = [64 * i // parts for i in range(parts + 1)]
@@ -79,15 +79,49 @@ def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     keyed = (prints.select("print", gray_rank(bits).alias("rank"), F.explode(roots).alias("root"))
              .select((F.col("root.value") * parts + F.col("root.part")).alias("root"), "rank", "print"))
     nodes = pack_runs(keyed, "root", "rank", LEAVES).select(
-        "root", "first", F.col("print").alias("leaves"),
+        "root", F.monotonically_increasing_id().alias("id"), F.col("print").alias("leaves"),
         F.expr("aggregate(print, -1L, (a, x) -> a & x)").alias("ones"),
         F.expr("aggregate(print, 0L, (a, x) -> a | x)").alias("some"))
-    nodes = stored(nodes.withColumn("shared", F.expr("ones | ~some")).drop("some"), "simhash-nodes")
-    left, right = (nodes.select("root", *[F.col(c).alias(f"{side}_{c}") for c in ("first", "leaves", "ones", "shared")])
-                   for side in ("a", "b"))
+    return stored(nodes.withColumn("shared", F.expr("ones | ~some")).drop("some"), "simhash-nodes")
+
+
+def open_pairs(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs of leaf nodes (``root``, ``a`` up to ``b``) whose shared bits differ in ``max_bits`` places at most.
+
+    Upper nodes stand for ``FAN`` neighbours each and keep the bits that these share, level by level, until a
+    root has a few.  Pairs are compared from the top down, and only those that may still hold a link are
+    opened: a difference between upper nodes counts for everything below them.
+    """
+    most = nodes.groupBy("root").count().agg(F.max("count")).first()[0] or 0
+    if most <= 1:
+        return nodes.select("root", F.col("id").alias("a"), F.col("id").alias("b"))
+    levels = [nodes.select("root", "id", "ones", "shared")]
+    while most > 1:
+        most = -(-most // FAN)
+        ones, zeros = F.expr("bit_and(ones & shared)"), F.expr("bit_and(~ones & shared)")
+        upper = levels[-1].groupBy("root", F.shiftrightunsigned("id", FAN_BITS).alias("id")).agg(ones.alias("ones"), zeros.alias("zeros"))
+        levels.append(stored(upper.select("root", "id", "ones", F.expr("ones | zeros").alias("shared")), "simhash-upper-nodes"))
+    pairs = levels[-1].select("root", F.col("id").alias("a")).join(levels[-1].select("root", F.col("id").alias("b")), "root").where("a <= b")
     differ = F.bit_count(F.expr("(a_ones ^ b_ones) & a_shared & b_shared"))
-    pairs = (left.join(right, "root").where((F.col("a_first") <= F.col("b_first")) & (differ <= max_bits))
-             .where((F.col("a_first") != F.col("b_first")) | (F.size("a_leaves") > 1)))
+    for level in reversed(levels[:-1]):
+        below = [level.select("root", F.shiftrightunsigned("id", FAN_BITS).alias(side), F.col("id").alias(f"{side}_id"),
+                              F.col("ones").alias(f"{side}_ones"), F.col("shared").alias(f"{side}_shared")) for side in ("a", "b")]
+        opened = pairs.join(below[0], ["root", "a"]).join(below[1], ["root", "b"]).where((F.col("a_id") <= F.col("b_id")) & (differ <= max_bits))
+        pairs = stored(opened.select("root", F.col("a_id").alias("a"), F.col("b_id").alias("b")), "simhash-pairs")
+    return pairs
+
+
+def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Edges that connect all distinct fingerprints (column ``print``) linked at ``max_bits`` or fewer.
+
+    Fingerprints are compared only where the index has opened a pair of nodes.  Of the links between two nodes
+    as many are returned as connect their leaves, never all pairs of a group of copies.
+    """
+    nodes = index_nodes(prints, max_bits)
+    pairs = open_pairs(nodes, max_bits)
+    inside = nodes.where(F.size("leaves") > 1).select(F.col("leaves").alias("a_leaves"), F.col("leaves").alias("b_leaves"))
+    sides = [nodes.select(F.col("id").alias(side), F.col("leaves").alias(f"{side}_leaves")) for side in ("a", "b")]
+    across = pairs.where("a < b").join(sides[0], "a").join(sides[1], "b").select("a_leaves", "b_leaves")
 
     def links(batches):
         for batch in batches:
@@ -96,7 +130,7 @@ def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    return pairs.select("a_leaves", "b_leaves").mapInArrow(links, "a bigint, b bigint").distinct()
+    return inside.unionByName(across).mapInArrow(links, "a bigint, b bigint").distinct()
 
 
 def _arrays(lists: pa.ListArray) -> list[np.ndarray]:

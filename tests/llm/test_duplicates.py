@@ -61,6 +61,23 @@ def test_simhash_groups_equal_those_of_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(want)
 
 
+@pytest.mark.parametrize("leaves", [2, 32])
+def test_the_index_finds_all_links_and_opens_few_nodes(spark, monkeypatch, leaves):
+    monkeypatch.setattr(simhash, "LEAVES", leaves)
+    draw, opened = np.random.default_rng(7), {}
+    for n in (500, 4000):  # fingerprints with one part in common, so all under one root; some of them linked
+        prints = draw.integers(0, 1 << 48, n, dtype=np.int64)
+        prints = np.unique(np.r_[prints, prints[:n // 10] ^ (1 << draw.integers(0, 48, n // 10)) ^ 1])
+        table = spark.createDataFrame([(p,) for p in prints.tolist()], "print bigint")
+        found = {r.node: r.component for r in connected_components(simhash.close_prints(table)).collect()}
+        want = _least_reachable(np.bitwise_count(prints[:, None] ^ prints) <= 3, prints) if n < 1000 else None
+        assert want is None or [found.get(p, p) for p in prints.tolist()] == want
+        nodes = simhash.index_nodes(table, 3).where("root = 3")  # the part that all share
+        opened[n] = simhash.open_pairs(nodes, 3).count()
+        assert opened[n] <= nodes.count() * (nodes.count() + 1) / 2
+    assert leaves == 32 or opened[4000] < 0.5 * 64 * opened[500]
+
+
 def test_simhash_of_repeated_rows_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(2, "a b c d"), (2, "a b c d"), (None, "a b c d"), (None, "other words here now")],
                                  "doc_id bigint, text string")
