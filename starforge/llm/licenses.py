@@ -14,65 +14,78 @@ from starforge.llm.common import read
 MIN_PROBABILITY = 0.7
 MIN_SIMILARITY = 0.8
 UNKNOWN = "unknown"
-WRAPPED_LINES = 6  # lines over which a wrapped sentence of a template may run
+ORDINARY_TEXTS = 200  # documents whose lines, without words on licences, show the classifier what isn't a notice
 WRAPPED_WIDTH = 160  # characters of the longest line that counts as wrapped
 
-# Notices and characteristic paragraphs of public licences, by family.
-TEMPLATES = {
+# Names of public licences, by family.
+NAMES = {
+    "Apache": ["Apache License", "Apache License, Version 2.0", "Apache 2.0", "Apache-2.0", "Apache Software License"],
+    "MIT": ["MIT", "MIT License", "MIT Licence", "Expat License", "X11 License"],
+    "BSD": ["BSD", "BSD License", "BSD 3-Clause License", "BSD-3-Clause", "BSD-2-Clause", "New BSD License", "Simplified BSD License"],
+    "GPL": ["GPL", "GPLv2", "GNU GPL", "GPL-3.0-or-later", "GNU General Public License", "GNU General Public License, version 3"],
+    "LGPL": ["LGPL", "LGPLv3", "GNU LGPL", "LGPL-2.1-only", "GNU Lesser General Public License", "GNU Library General Public License"],
+    "AGPL": ["AGPL", "AGPLv3", "GNU AGPL", "AGPL-3.0-only", "GNU Affero General Public License"],
+    "MPL": ["MPL", "MPL-2.0", "Mozilla Public License", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0"],
+    "EPL": ["EPL-2.0", "Eclipse Public License", "Eclipse Public License, v. 2.0"],
+    "ISC": ["ISC", "ISC License"],
+    "Boost": ["BSL-1.0", "Boost Software License", "Boost Software License, Version 1.0"],
+    "CC-BY": ["CC BY 4.0", "CC-BY", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License"],
+    "CC-BY-SA": ["CC BY-SA 4.0", "CC-BY-SA", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "CC-BY-NC", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "Public domain": ["CC0", "CC0-1.0", "Unlicense", "Creative Commons Zero License"],
+}
+
+# Short notices that name a licence; the classifier learns from the first and is calibrated on the others.
+NOTICES = ["Licensed under {}", "License: {}", "Released under the {}", "{} licensed", "SPDX-License-Identifier: {}",
+           "This work is licensed under a {}", "Distributed under the terms of the {}"]
+OTHER_NOTICES = ["This project is {} licensed", "Available under {}", "Subject to the terms of the {}", "Published under the {}"]
+
+# Names that no licence has, in notices that must stay unknown.
+NO_LICENSES = ["Harbour Reading License", "Green River License", "Quiet Garden Licence, version 7"]
+
+# Characteristic paragraphs of licence texts.
+PARAGRAPHS = {
     "Apache": [
-        "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
-        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
-        "Released under the MIT License",
-        "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
-        "SPDX-License-Identifier: MIT",
     ],
     "BSD": [
-        "Licensed under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "GPL": [
-        "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "You should have received a copy of the GNU General Public License along with this program",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "LGPL": [
-        "This library is licensed under the GNU Lesser General Public License",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: LGPL-2.1-only",
-    ],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "Licensed under the Mozilla Public License, version 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
     ],
-    "CC-BY": [
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
     ],
-    "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "Boost": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software",
     ],
     "Public domain": [
         "This is free and unencumbered software released into the public domain",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
-        "SPDX-License-Identifier: CC0-1.0",
     ],
 }
 
+TEMPLATES = {family: PARAGRAPHS.get(family, []) + [notice.format(name) for notice in NOTICES + OTHER_NOTICES for name in names]
+             for family, names in NAMES.items()}
+LONGEST = max(len(text) for texts in TEMPLATES.values() for text in texts)
+MOST_LINES = max(len(text.split()) for texts in TEMPLATES.values() for text in texts)  # over which a template can be wrapped
+
 # Sentences that use the words of licences without granting one.
 OTHERS = [
     "The driver was asked to show a valid license and proof of insurance",
@@ -115,17 +128,25 @@ def _telling(found: Column) -> Column:
     return F.filter(found, lambda term: ~F.forall(F.split(term, " "), lambda w: w.isin(COMMON)))
 
 
-def _examples(spark: SparkSession, parts: list[tuple[float, float]]) -> DataFrame:
-    """Labelled terms of parts of all templates and other sentences; label 0 is the unknown class."""
-    rows = []
-    for label, texts in enumerate([OTHERS, *TEMPLATES.values()]):
-        for text in texts:
-            w = text.split()
-            rows += [(len(rows), float(label), " ".join(w[int(a * len(w)):max(int(b * len(w)), 1)])) for a, b in parts]
-    examples = spark.createDataFrame(rows, "id int, label double, text string").coalesce(1)
+def _examples(spark: SparkSession, notices: list[str], parts: list[tuple[float, float]]) -> DataFrame:
+    """Labelled terms of ``notices`` with all names, and of parts of all paragraphs and other sentences; label 0 is the unknown class."""
+    rows = [(0.0, notice.format(name)) for notice in notices for name in NO_LICENSES]
+    for label, family in enumerate(NAMES, 1):
+        rows += [(float(label), notice.format(name)) for notice in notices for name in NAMES[family]]
+    for label, texts in enumerate([OTHERS, *(PARAGRAPHS.get(family, []) for family in NAMES)]):
+        for words in map(str.split, texts):
+            rows += [(float(label), " ".join(words[int(a * len(words)):max(int(b * len(words)), 1)])) for a, b in parts]
+    examples = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id bigint, label double, text string").coalesce(1)
     return examples.select("id", "label", _telling(terms(F.col("text"))).alias("terms"))
 
 
+def _ordinary(docs: DataFrame) -> DataFrame:
+    """Terms of the lines without words on licences, as the unknown class, of up to ``ORDINARY_TEXTS`` documents chosen by hash."""
+    some = docs.where(F.length("text") > 0).select("text").orderBy(F.xxhash64("text")).limit(ORDINARY_TEXTS)
+    lines = some.select(F.explode(F.split("text", "\n")).alias("text")).where(~F.col("text").rlike("(?i)licen|copyright|permission|spdx"))
+    return lines.select((-1 - F.monotonically_increasing_id()).alias("id"), F.lit(0.0).alias("label"), _telling(terms(F.col("text"))).alias("terms"))
+
+
 def score(found: DataFrame, keys: list[str], table: DataFrame, intercepts: list[float]) -> DataFrame:
     """``keys``, the likeliest ``family`` (its number, from 1), its ``margin`` over the unknown class and the
     known ``terms``, for every group of ``found`` (``keys``, ``term``) that has a term of the table."""
@@ -139,22 +160,26 @@ def score(found: DataFrame, keys: list[str], table: DataFrame, intercepts: list[
         (best - F.col("class_0") - intercepts[0]).alias("margin"))
 
 
-def train(spark: SparkSession) -> tuple[DataFrame, list[float], tuple[float, float]]:
+def train(docs: DataFrame) -> tuple[DataFrame, list[float], tuple[float, float]]:
     """The classifier: a table of terms with their weight for each class, the classes' intercepts, and the
     slope and offset that turn a margin into log odds.
 
-    Sparse logistic regression over binary terms, fitted to whole templates, their beginnings and
-    sentences that only sound alike.  A second regression calibrates the margin between the best family and
-    the unknown class on other parts of these texts.  The table has a row per telling term of the
-    templates and sentences, under a thousand.
+    Sparse logistic regression over binary terms, fitted to short notices with all names of licences, to
+    characteristic paragraphs, to sentences that only sound alike and to ordinary lines of ``docs``.  Only terms
+    of the notices, paragraphs and sentences count, a few thousand at most.  A second regression calibrates
+    the margin between the best family and the unknown class on notices that the first hasn't seen, some of
+    which name no licence.
     """
-    seen = _examples(spark, [(0, 1), (0, 1), (0, 0.6)])
+    spark = docs.sparkSession
+    seen = _examples(spark, NOTICES, [(0, 1), (0, 1), (0, 0.6)]).cache()
     counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0).fit(seen)
-    model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.1, maxIter=60).fit(counter.transform(seen))
+    model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.1, maxIter=60).fit(
+        counter.transform(seen.unionByName(_ordinary(docs))))
     weights = model.coefficientMatrix.toArray().T.tolist()
     intercepts = model.interceptVector.toArray().tolist()
     table = spark.createDataFrame(list(zip(counter.vocabulary, weights)), "term string, weights array<double>").coalesce(1)
-    other = _examples(spark, [(0.2, 1), (0, 0.8)]).select("id", "label", F.explode("terms").alias("term"))
+    seen.unpersist()
+    other = _examples(spark, OTHER_NOTICES, [(0.2, 1), (0, 0.8)]).select("id", "label", F.explode("terms").alias("term"))
     right = (F.col("family") == F.col("label")).cast("double").alias("label")
     margins = score(other, ["id", "label"], table, intercepts).select("margin", right).coalesce(1)
     fitted = LogisticRegression(regParam=0.01).fit(
@@ -180,12 +205,15 @@ def _passages(text: Column, hints: list[str]) -> Column:
     hinted = F.lit(False)
     for hint in hints:
         hinted = hinted | F.contains(F.lower(text), F.lit(hint))
-    longest = F.when(hinted, WRAPPED_LINES).otherwise(1)
+    longest = F.when(hinted, MOST_LINES).otherwise(1)
 
     def from_line(lines: Column, most: Column, i: Column) -> Column:
         runs = F.transform(F.sequence(F.lit(1), F.least(most, F.size(lines) - i)), lambda n: F.struct(
             i.alias("paragraph"), (i + n - 1).alias("last"), F.slice(lines, i + 1, n).alias("lines")))
-        return F.filter(runs, lambda r: (F.size(r.lines) == 1) | F.forall(r.lines, lambda x: F.length(x) <= WRAPPED_WIDTH))
+        # a template can't reach beyond both ends of what is longer than it
+        inner = lambda r: F.length(F.array_join(F.slice(r.lines, 2, F.greatest(F.size(r.lines) - 2, F.lit(0))), " "))
+        return F.filter(runs, lambda r: (F.size(r.lines) == 1) | (
+            (inner(r) <= LONGEST) & F.forall(r.lines, lambda x: F.length(x) <= WRAPPED_WIDTH)))
 
     # an array of one text, so that it is searched and split once and not for every line
     once = F.array(F.struct(F.split(text, "\n").alias("lines"), longest.alias("most")))
@@ -217,7 +245,7 @@ def scan(docs: DataFrame, min_probability: float = MIN_PROBABILITY, min_similari
     rows are scanned each on their own; null and empty texts have no paragraphs.
     """
     spark = docs.sparkSession
-    table, intercepts, (slope, offset) = train(spark)
+    table, intercepts, (slope, offset) = train(docs)
     names = list(TEMPLATES)
     templates = spark.createDataFrame([(k + 1, name, text) for k, name in enumerate(names) for text in TEMPLATES[name]],
                                       "family int, name string, text string").coalesce(1)

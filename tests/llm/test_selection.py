@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from starforge.llm import importance, language_id, licenses, quality_rules
@@ -27,6 +28,17 @@ def test_licence_notices_are_found_and_their_likes_are_not(spark):
     assert all(r.similarity < licenses.MIN_SIMILARITY for r in found.collect() if r.family == licenses.UNKNOWN)
 
 
+def test_short_notices_and_paragraphs_wrapped_at_any_width(spark):
+    warranty = licenses.PARAGRAPHS["Apache"][1]
+    texts = {"License: MIT": "MIT", "This project is MIT licensed": "MIT", "Licensed under GPLv3": "GPL", "ISC License": None,
+             "Distributed under the Boost Software License, Version 1.0.": "Boost", "made available under the Eclipse Public License": None,
+             "Licensed under the Quiet Harbour License": None, textwrap.fill(warranty, 30): "Apache", textwrap.fill(warranty, 15): "Apache"}
+    docs = spark.createDataFrame(list(enumerate([*texts, *(_prose("en", 60) for _ in range(40))])), "doc_id int, text string")
+    found = {(r.doc_id, r.family) for r in licenses.scan(docs).collect() if r.family != licenses.UNKNOWN}
+    wanted = {(i, family) for i, family in enumerate(texts.values()) if family}
+    assert wanted <= found and not {i for i, _ in found} & {6, *range(9, 49)}
+
+
 MIT_TEXT = """MIT License
 
 Permission is hereby granted, free of charge, to any person obtaining a copy
