@@ -637,6 +637,26 @@ GROUP BY r.customer_id, r.first_name, r.last_name
 """
 
 
+def unpaid_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals that no payment names, whatever its amount, with renter, film and rate."""
+    t = RentalTables(spark, data_dir)
+    films = t.inventory.join(t.film.select("film_id", "title", "rental_rate"), "film_id", "left").select("inventory_id", "title", "rental_rate")
+    renters = t.renter.select("customer_id", "first_name", "last_name", "email")
+    unpaid = t.rental.join(t.payment.select("rental_id"), "rental_id", "left_anti")
+    return (unpaid.join(renters, "customer_id", "left").join(films, "inventory_id", "left")
+            .select("rental_id", "rental_date", "customer_id", "first_name", "last_name", "email", "title", "rental_rate",
+                    F.col("return_date").isNotNull().alias("returned")))
+
+
+UNPAID_RENTALS_SQL = """
+SELECT r.rental_id, r.rental_date, r.customer_id, c.first_name, c.last_name, c.email, f.title, f.rental_rate,
+       r.return_date IS NOT NULL AS returned
+FROM rental r LEFT JOIN renter c ON c.customer_id = r.customer_id
+LEFT JOIN inventory i ON i.inventory_id = r.inventory_id LEFT JOIN film f ON f.film_id = i.film_id
+WHERE NOT EXISTS (SELECT 1 FROM payment p WHERE p.rental_id = r.rental_id)
+"""
+
+
 def film_features_1nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """First normal form of the films' feature lists: one row per film and feature."""
     film = RentalTables(spark, data_dir).film.select("film_id", "title", "rating", "special_features")

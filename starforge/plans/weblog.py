@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.time import ACCESS_LOG_TIME, parse_timestamp
@@ -184,3 +184,36 @@ def log_line_samples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     lines = read_access_log(spark, data_dir)
     parsed = parse_access_log(lines, keep=["value"]).select("response_code", F.col("value").alias("line"))
     return samples_by_group(parsed, "response_code", "line", k).withColumnRenamed("distinct_values", "distinct_lines")
+
+
+VISIT_PAUSE = 1800  # seconds without a request that still continue a visit
+
+
+def access_log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each host, parted by pauses of more than half an hour.
+
+    Requests within one half hour of the clock belong to one visit, so they are summed up first; what is
+    then put in order for a host are half hours, however many requests it sends.
+    """
+    half_hour = F.floor(F.unix_seconds(F.col("parsed_date_time").cast("timestamp")) / VISIT_PAUSE)
+    spans = valid_requests(spark, data_dir).groupBy("host", half_hour.alias("half_hour")).agg(
+        F.min(F.struct("parsed_date_time", "endpoint")).alias("first"), F.max("parsed_date_time").alias("last"),
+        F.count("*").alias("requests"), F.sum("content_size_bytes").alias("bytes"))
+    in_order = Window.partitionBy("host").orderBy("half_hour")
+    pause = F.col("first.parsed_date_time") - F.lag("last").over(in_order)
+    begins = F.coalesce(pause > F.expr(f"INTERVAL {VISIT_PAUSE} SECONDS"), F.lit(True))
+    visits = spans.withColumn("begins", begins).withColumn("visit_number", F.sum(F.col("begins").cast("bigint")).over(in_order))
+    return visits.groupBy("host", "visit_number").agg(
+        F.min("first.parsed_date_time").alias("started_at"), F.max("last").alias("ended_at"), F.sum("requests").alias("requests"),
+        F.sum("bytes").alias("bytes"), F.min("first").getField("endpoint").alias("entry_endpoint"))
+
+
+ACCESS_LOG_VISITS_SQL = f"""
+WITH p AS ({ACCESS_LOG_PARSE_SQL}),
+r AS (SELECT *, lag(parsed_date_time) OVER (PARTITION BY host ORDER BY parsed_date_time) AS before FROM p WHERE is_valid),
+v AS (SELECT *, sum(CASE WHEN before IS NULL OR parsed_date_time > before + INTERVAL {VISIT_PAUSE} SECOND THEN 1 ELSE 0 END)
+        OVER (PARTITION BY host ORDER BY parsed_date_time) AS visit_number FROM r)
+SELECT host, visit_number, min(parsed_date_time) AS started_at, max(parsed_date_time) AS ended_at, count(*) AS requests,
+  sum(content_size_bytes) AS bytes, (min((parsed_date_time, endpoint)))[2] AS entry_endpoint
+FROM v GROUP BY host, visit_number
+"""

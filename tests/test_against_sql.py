@@ -25,6 +25,8 @@ CASES = {
                                   keyed_tables.EVENT_TABLE_CONSOLIDATION_SQL),
     "plays_by_hour": (clickstream.plays_by_hour, clickstream.PLAYS_BY_HOUR_SQL),
     "anonymous_page_coverage": (clickstream.anonymous_page_coverage, clickstream.ANONYMOUS_PAGE_COVERAGE_SQL),
+    "access_log_visits": (weblog.access_log_visits, weblog.ACCESS_LOG_VISITS_SQL),
+    "unpaid_rentals": (rental.unpaid_rentals, rental.UNPAID_RENTALS_SQL),
     "unvisited_pages": (clickstream.unvisited_pages, clickstream.UNVISITED_PAGES_SQL),
     "song_queues": (audience.song_queues, audience.SONG_QUEUES_SQL),
     "churn_features": (audience.churn_features, audience.CHURN_FEATURES_SQL),
