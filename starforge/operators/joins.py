@@ -1,10 +1,9 @@
 """Equi-joins over normalised and star schemas.
 
-Only lookup tables (such as languages, stores and cities) are hinted for
-broadcast, and only while they are small.  Everything else is left to Spark:
-its size-checked broadcast threshold and adaptive execution pick broadcast or
-shuffle joins from measured sizes, and split skewed partitions of shuffle joins
-at run time.
+Spark chooses how to join: its broadcast threshold and adaptive execution pick
+broadcast or shuffle joins from measured sizes, and split skewed partitions of
+shuffle joins at run time.  Only a table that its caller declares to be of fixed
+size is hinted for broadcast.
 """
 
 from __future__ import annotations
@@ -28,30 +27,17 @@ def chain_join(base: DataFrame, steps: Sequence[tuple[DataFrame, str | Sequence[
     return out
 
 
-# Estimated size up to which a lookup table is broadcast.
-BROADCAST_BYTES = 64 << 20
-
-
-def bounded(dim: DataFrame, rows_of: DataFrame | None = None) -> DataFrame:
-    """Mark a lookup table for broadcast if it is small; else Spark chooses the join.
-
-    ``rows_of`` is checked in its place if ``dim`` adds columns to it by joins,
-    after which Spark's estimate says little about the rows that are left.
-    """
-    checked = dim if rows_of is None else rows_of
-    size = int(checked._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(dim) if size <= BROADCAST_BYTES else dim
-
-
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str] | Column, bool]],
               where: Column | None = None, how: str = "inner") -> DataFrame:
-    """Join a fact to dimensions; each is ``(dim, on, is_bounded)``.
+    """Join a fact to dimensions; each is ``(dim, on, fixed_size)``.
 
-    Filters on the fact are applied first so they reach the scan.
+    Filters on the fact are applied first so they reach the scan.  A dimension
+    of ``fixed_size``, such as the days of a week, never grows with the data
+    and is broadcast.
     """
     out = fact.where(where) if where is not None else fact
-    for dim, on, is_bounded in dims:
-        out = out.join(bounded(dim) if is_bounded else dim, on, how)
+    for dim, on, fixed_size in dims:
+        out = out.join(F.broadcast(dim) if fixed_size else dim, on, how)
     return out
 
 

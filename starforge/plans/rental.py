@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starforge.functions.time import date_key, is_weekend
 from starforge.operators.ids import dense_ids
 from starforge.operators.aggregates import cube, grouping_sets, table_counts, value_range
-from starforge.operators.joins import bounded, role_playing_join
+from starforge.operators.joins import role_playing_join
 from starforge.operators.modeling import to_first_normal_form
 from starforge.operators.topk import top_k, top_k_by_count
 from starforge.schemas import MONEY
@@ -75,14 +75,13 @@ def build_dim_date(payment: DataFrame) -> DataFrame:
 
 
 def _address_geo(address: DataFrame, city: DataFrame) -> DataFrame:
-    geo = bounded(city.select("city_id", "city", "country"))
-    return address.join(geo, "city_id", "left")
+    return address.join(city.select("city_id", "city", "country"), "city_id", "left")
 
 
 def _store_geo(store: DataFrame, address: DataFrame, city: DataFrame) -> DataFrame:
     """The stores' own addresses with their geography, picked from all addresses before any join."""
-    own = address.join(bounded(store.select("address_id")), "address_id", "left_semi")
-    return bounded(_address_geo(own, city), rows_of=store)
+    own = address.join(store.select("address_id"), "address_id", "left_semi")
+    return _address_geo(own, city)
 
 
 def build_dim_customer(renter: DataFrame, address: DataFrame, city: DataFrame,
@@ -99,7 +98,7 @@ def build_dim_customer(renter: DataFrame, address: DataFrame, city: DataFrame,
 
 def build_dim_movie(film: DataFrame, film_language: DataFrame) -> DataFrame:
     """Film attributes with the spoken and the original language names."""
-    languages = bounded(film_language.select("language_id", "name").dropDuplicates(["language_id"]))
+    languages = film_language.select("language_id", "name").dropDuplicates(["language_id"])
     named = role_playing_join(film, languages, "language_id", "name",
                               [("language_id", "language", "left"),
                                ("original_language_id", "original_language", "left")])
@@ -251,7 +250,7 @@ def top_grossing_titles(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     t = RentalTables(spark, data_dir)
     lines = sales_lines(t.payment, t.rental, t.inventory)
     by_film = lines.groupBy("film_id").agg(F.sum("amount").alias("_rev"))
-    by_title = (by_film.join(bounded(t.film.select("film_id", "title")), "film_id")
+    by_title = (by_film.join(t.film.select("film_id", "title"), "film_id")
                 .groupBy("title").agg(F.sum("_rev").cast(MONEY).alias("revenue")))
     return top_k(by_title, k, [F.col("revenue").desc(), F.col("title").asc()])
 
@@ -311,7 +310,7 @@ def revenue_title_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = sales_lines(t.payment, t.rental, t.inventory)
     # Summed per (title, renter, month) before the renter join, so the join
     # sees one row per combination instead of every payment.
-    per_renter = (lines.join(bounded(t.film.select("film_id", "title")), "film_id")
+    per_renter = (lines.join(t.film.select("film_id", "title"), "film_id")
                   .groupBy("title", "customer_id", F.month("payment_date").alias("month"))
                   .agg(F.sum("amount").alias("_rev")))
     joined = per_renter.join(_renter_geo(t).select("customer_id", "city"), "customer_id")
@@ -380,7 +379,7 @@ def olap_cells(star: RentalStar, level: str = "city", where: Column | None = Non
     ``level`` is ``city``, ``country`` (roll-up) or ``district`` (drill-down).
     The day comes from the date key itself, so the date dimension is not joined.
     """
-    movies = bounded(star.dim_movie.select("movie_key", "rating"))
+    movies = star.dim_movie.select("movie_key", "rating")
     customers = star.dim_customer.select("customer_key", level)
     # Sales are summed per (day, rating, customer) before the customer join, so
     # the join sees at most 31 x 5 rows per customer instead of every payment.
@@ -454,7 +453,7 @@ def revenue_dice(spark: SparkSession, data_dir: str, ratings=("PG-13", "PG"), ci
     """
     t = RentalTables(spark, data_dir)
     star = RentalStar.build(spark, data_dir)
-    names = bounded(t.city.where(F.col("city_id").isin(*city_ids)).select("city").distinct())
+    names = t.city.where(F.col("city_id").isin(*city_ids)).select("city").distinct()
     cells = olap_cells(star, "city", F.col("rating").isin(*ratings) & F.col("day").isin(*days))
     return _ranked(cells.join(names, "city", "left_semi").select("day", "rating", "city", "revenue"), "city")
 
@@ -503,10 +502,10 @@ REVENUE_DRILL_DOWN_DISTRICT_SQL = _olap_sql("district")
 
 def store_country_sales(t: RentalTables) -> DataFrame:
     """Sales with month number and the country of the store holding the copy."""
-    stores = bounded(t.store.select("store_id", "address_id"))
+    stores = t.store.select("store_id", "address_id")
     store_geo = stores.join(_store_geo(t.store, t.address, t.city).select("address_id", "country"), "address_id", "left")
     lines = sales_lines(t.payment, t.rental, t.inventory)
-    return (lines.join(bounded(store_geo.select("store_id", "country"), rows_of=t.store), "store_id", "left")
+    return (lines.join(store_geo.select("store_id", "country"), "store_id", "left")
             .select(F.month("payment_date").alias("month"), "country", "amount"))
 
 
@@ -585,9 +584,9 @@ def revenue_by_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per staff member with the name of the store they manage."""
     t = RentalTables(spark, data_dir)
     per_staff = t.payment.groupBy("staff_id").agg(F.sum("amount").cast(MONEY).alias("revenue"))
-    managers = bounded(t.store.select(F.col("manager_staff_id").alias("staff_id"),
-                                      F.col("manager_first_name").alias("first_name"),
-                                      F.col("manager_last_name").alias("last_name")))
+    managers = t.store.select(F.col("manager_staff_id").alias("staff_id"),
+                              F.col("manager_first_name").alias("first_name"),
+                              F.col("manager_last_name").alias("last_name"))
     return per_staff.join(managers, "staff_id", "left").select("staff_id", "first_name", "last_name", "revenue")
 
 
@@ -604,7 +603,7 @@ def big_spenders(spark: SparkSession, data_dir: str, threshold: str = "9.00") ->
     big = t.payment.where(F.col("amount") > F.lit(threshold).cast("decimal(5,2)"))
     lines = sales_lines(big, t.rental, t.inventory)
     return (lines.join(t.renter.select("customer_id", "first_name", "last_name", "active"), "customer_id")
-            .join(bounded(t.film.select("film_id", "title")), "film_id")
+            .join(t.film.select("film_id", "title"), "film_id")
             .select("payment_id", "first_name", "last_name", "active", "store_id", "title", "amount"))
 
 
@@ -674,13 +673,13 @@ def build_payment_wide(t: RentalTables) -> DataFrame:
     Every join follows a unique key with a left join, so the row count and the
     sum of amounts equal those of the payments.
     """
-    store_geo = (bounded(t.store.select("store_id", "address_id"))
+    store_geo = (t.store.select("store_id", "address_id")
                  .join(_store_geo(t.store, t.address, t.city).select("address_id", "city", "country"), "address_id", "left")
                  .select("store_id", F.col("city").alias("store_city"), F.col("country").alias("store_country")))
     copies = (t.rental.select("rental_id", "inventory_id")
               .join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", "left")
-              .join(bounded(t.film.select("film_id", "title", "rating")), "film_id", "left")
-              .join(bounded(store_geo, rows_of=t.store), "store_id", "left"))
+              .join(t.film.select("film_id", "title", "rating"), "film_id", "left")
+              .join(store_geo, "store_id", "left"))
     return (t.payment.join(t.renter.select("customer_id", "first_name", "last_name"), "customer_id", "left")
             .join(copies, "rental_id", "left")
             .select("payment_id", _ts("payment_date").alias("payment_date"), "amount", "first_name", "last_name",

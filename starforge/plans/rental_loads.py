@@ -8,11 +8,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.time import date_key
 from starforge.operators.aggregates import table_counts
 from starforge.operators.modeling import child_parent
+from starforge.operators.sets import append_by_name
 from starforge.plans.rental import LOAD_DATE, RentalStar, RentalTables, build_dim_date, build_fact_sales, build_payment_wide
 from starforge.session import scratch_dir
-from starforge.sources.files import TABLE_NAMESPACE, insert_select, reset_tables, write_parquet
+from starforge.sources.files import TABLE_NAMESPACE, insert_select, reset_tables, table_columns, write_parquet
 
 STAR_ORDER = ["dim_date", "dim_customer", "dim_movie", "dim_store", "fact_sales"]
 
@@ -54,10 +56,16 @@ UNION ALL SELECT 'fact_sales', count(*) FROM payment p JOIN rental r ON r.rental
 """
 
 
-def insert_missing(rows: DataFrame, table: str, key: str, **totals: Column) -> dict:
-    """Append the rows whose key the catalog table lacks; the ``totals`` over them, taken while they are written."""
+def create_star(spark: SparkSession, built: dict[str, DataFrame], prefix: str, out_dir: str) -> dict[str, str]:
+    """Create the star's tables in the catalog, typed and empty; their names there by table."""
+    reset_tables(spark, TABLE_NAMESPACE, {f"{prefix}_{name}": df.schema for name, df in built.items()}, out_dir)
+    return {name: f"{TABLE_NAMESPACE}.{prefix}_{name}" for name in built}
+
+
+def insert_missing(rows: DataFrame, stored: DataFrame, table: str, key: str, **totals: Column) -> dict:
+    """Append the rows whose key ``stored`` lacks to a catalog table; the ``totals`` over them, taken while they are written."""
     seen = Observation()
-    insert_select(rows.join(rows.sparkSession.table(table).select(key), key, "left_anti")
+    insert_select(rows.join(stored.select(key), key, "left_anti")
                   .observe(seen, *[total.alias(name) for name, total in totals.items()]), table)
     return seen.get
 
@@ -66,13 +74,16 @@ def load_rental_month(tables: RentalTables, month: dt.date, stored: dict[str, st
     """Insert the dates and sales of a month's payments that the stored star lacks.
 
     Returns the number of new dates, of new sales, and the sum of these.  ``stored`` has the catalog
-    names of the star's tables.  Loading a month again inserts nothing.
+    names of the star's tables.  Loading a month again inserts nothing.  New rows are compared with the
+    stored rows of their month only; the files of other months are skipped by their range of date keys.
     """
     begin = F.lit(month)
     paid = tables.payment.where((F.col("payment_date") >= begin) & (F.col("payment_date") < F.add_months(begin, 1)))
-    dates = insert_missing(build_dim_date(paid), stored["dim_date"], "date_key", n=F.count(F.lit(1)))
-    sales = insert_missing(build_fact_sales(paid, tables.rental, tables.inventory), stored["fact_sales"], "sales_key",
-                           n=F.count(F.lit(1)), amount=F.sum("sales_amount"))
+    of_month = F.col("date_key").between(date_key(begin), date_key(F.last_day(begin)))
+    known = {name: tables.spark.table(stored[name]).where(of_month) for name in ("dim_date", "fact_sales")}
+    dates = insert_missing(build_dim_date(paid), known["dim_date"], stored["dim_date"], "date_key", n=F.count(F.lit(1)))
+    sales = insert_missing(build_fact_sales(paid, tables.rental, tables.inventory), known["fact_sales"], stored["fact_sales"],
+                           "sales_key", n=F.count(F.lit(1)), amount=F.sum("sales_amount"))
     return dates["n"], sales["n"], sales["amount"] or Decimal(0)
 
 
@@ -82,10 +93,8 @@ def rental_star_monthly_load(spark: SparkSession, data_dir: str, out_dir: str |
     Returns what each month's load inserted.  The tables are in the catalog as ``rental_<name>``; a new
     run starts from new, empty ones.
     """
-    out = out_dir or scratch_dir(spark, "rental_star_monthly_load")
     built = RentalStar.build(spark, data_dir).tables()
-    reset_tables(spark, TABLE_NAMESPACE, {f"rental_{name}": df.schema for name, df in built.items()}, out)
-    stored = {name: f"{TABLE_NAMESPACE}.rental_{name}" for name in built}
+    stored = create_star(spark, built, "rental", out_dir or scratch_dir(spark, "rental_star_monthly_load"))
     for name in ("dim_customer", "dim_movie", "dim_store"):
         insert_select(built[name], stored[name])
     tables = RentalTables(spark, data_dir)
@@ -103,12 +112,14 @@ GROUP BY 1
 
 
 def star_schema_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Columns and lower-case types of the stored rental star tables, in table column order."""
-    out = out_dir or scratch_dir(spark, "star_schema_columns")
-    star = write_rental_star(spark, data_dir, out).tables()
-    rows = [(name, i + 1, f.name, f.dataType.simpleString())
-            for name in STAR_ORDER for i, f in enumerate(star[name].schema.fields)]
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+    """Columns and lower-case types of the rental star's tables, in table column order.
+
+    The tables are created empty, as ``rental_columns_<name>``, and listed; no row is read or written.
+    """
+    built = RentalStar.build(spark, data_dir).tables()
+    stored = create_star(spark, built, "rental_columns", out_dir or scratch_dir(spark, "star_schema_columns"))
+    listed = [table_columns(spark.table(stored[name])).select(F.lit(name).alias("table_name"), "*") for name in STAR_ORDER]
+    return append_by_name(listed)
 
 
 # Column names and types of the star tables, in order.

@@ -105,25 +105,18 @@ def plays_by_hour_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(result).orderBy("hour")
 
 
-USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 USER_SCHEMA = "user_id bigint, first_name string, last_name string, gender string, level string"
 
-# A snapshot of the user table is written every this many micro-batches.
-SNAPSHOT_EVERY = 20
-
 
 def user_level_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      source_dir: str | None = None, max_files_per_trigger: int | None = None,
-                      snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                      source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the user table current from streamed plays, each user as of their newest play.
 
     The newest play per user is kept in streaming state with ``max_by`` over
     ``(ts, sessionId, itemInSession)``, so an older play arriving late never
-    replaces a newer one.  Each micro-batch writes only the users it changed
-    into its own folder; the table is the last change of each user (merge on
-    read), and a replayed batch rewrites its own folder only.  Every
-    ``snapshot_every`` batches the merged table is written as a snapshot, so a
-    read covers one snapshot and the changes after it, not the whole history.
+    replaces a newer one.  Each micro-batch writes the users it changed as
+    Parquet under its own batch id, so a replayed batch rewrites its own rows
+    only.  After the run the table is each user's last change.
     """
     out = out_dir or scratch_dir(spark, "user_level_stream")
     plays = L.identified(L.plays(log_stream(spark, data_dir, max_files_per_trigger, source_dir)))
@@ -131,55 +124,17 @@ def user_level_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level"),
         F.struct(*L.PLAY_ORDER)).alias("_u"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.select("user_id", "_u.*").write.mode("overwrite").parquet(f"{out}/user_changes/batch_id={batch_id}")
-        if (batch_id + 1) % snapshot_every == 0:
-            snapshot_users(spark, out, batch_id)
-
-    _run(newest.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", f"{out}/checkpoint"))
-    return current_users(spark, out)
+    changes = f"{out}/user_changes"
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select("user_id", "_u.*").write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
-def _snapshot_ids(spark: SparkSession, snapshots_dir: str) -> list[int]:
-    """Batch ids of the complete snapshots in a folder (a listing of folder names)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(snapshots_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
-def current_users(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
-    """The user table: each user's row from the latest batch that changed it.
-
-    Reads the newest snapshot (at or before ``upto``, if given) and only the
-    change folders after it; with ``upto`` no change after that batch counts.
-    """
-    snapshots = [i for i in _snapshot_ids(spark, f"{out_dir}/user_snapshots") if upto is None or i <= upto]
-    changes_dir = f"{out_dir}/user_changes"
-    if not _is_dir(spark, changes_dir):
+    _run(newest.writeStream.outputMode("update").foreachBatch(publish)
+         .option("checkpointLocation", f"{out}/checkpoint"))
+    if not _is_dir(spark, changes):  # no file has arrived yet
         return spark.createDataFrame([], USER_SCHEMA)
-    changes = spark.read.parquet(changes_dir)
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= F.lit(upto))
-    if snapshots:
-        base = max(snapshots)
-        snapshot = spark.read.parquet(f"{out_dir}/user_snapshots/upto={base}").withColumn(
-            "batch_id", F.lit(base).cast(changes.schema["batch_id"].dataType))
-        changes = changes.where(F.col("batch_id") > F.lit(base)).unionByName(snapshot)
-    return latest_per_key(changes, ["user_id"], ["batch_id"]).drop("batch_id").select(*USER_COLUMNS)
-
-
-def snapshot_users(spark: SparkSession, out_dir: str, upto: int) -> None:
-    """Write the user table as of batch ``upto`` as a snapshot; rewriting one is harmless."""
-    current_users(spark, out_dir, upto).write.mode("overwrite").parquet(f"{out_dir}/user_snapshots/upto={upto}")
+    stored = spark.read.schema(f"{USER_SCHEMA}, batch_id bigint").parquet(changes)
+    return latest_per_key(stored, ["user_id"], ["batch_id"]).drop("batch_id")
 
 
 SONGPLAYS_SCHEMA = ("songplay_id bigint, start_time timestamp, user_id bigint, level string, song_id string, "

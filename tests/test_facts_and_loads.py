@@ -232,6 +232,15 @@ def test_a_month_loaded_again_inserts_nothing_and_the_tables_equal_their_queries
         assert as_bag(stored.collect()) == as_bag(query.collect())
 
 
+def test_listing_the_star_columns_stores_no_rows_and_leaves_the_loaded_star_alone(spark, small_dir):
+    rental_loads.rental_star_monthly_load(spark, small_dir)
+    before = spark.table("starforge.rental_fact_sales").count()
+    columns = rental_loads.star_schema_columns(spark, small_dir).collect()
+    assert {r.table_name for r in columns} == set(rental_loads.STAR_ORDER)
+    assert all(spark.table(f"starforge.rental_columns_{name}").isEmpty() for name in rental_loads.STAR_ORDER)
+    assert spark.table("starforge.rental_fact_sales").count() == before > 0
+
+
 @pytest.mark.parametrize("large", [0, 20, 1000])
 def test_related_songs_are_exact_with_and_without_pairs_of_large_sessions(spark, duck, small_dir, large):
     log = clickstream.read_log(spark, small_dir)

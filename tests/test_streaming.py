@@ -82,25 +82,6 @@ def test_user_level_stream_follows_newest_play(spark, duck, odd_dir, arriving_lo
     assert all(r in allowed for r in rows)
 
 
-def test_user_level_stream_reads_snapshots_and_later_changes(spark, duck, odd_dir, arriving_log, tmp_path):
-    src, add = arriving_log
-    out = str(tmp_path / "out")
-    add(5)
-    got = streaming.user_level_stream(spark, odd_dir, out_dir=out, source_dir=src, max_files_per_trigger=1,
-                                      snapshot_every=2).collect()
-    assert sorted(streaming._snapshot_ids(spark, f"{out}/user_snapshots")) == [1, 3]
-    allowed = set(as_bag(duck(odd_dir).rows("""
-        SELECT TRY_CAST(userId AS BIGINT), firstName, lastName, gender, level FROM activity_log
-        WHERE page = 'NextSong' AND userId <> ''
-        QUALIFY rank() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1""")))
-    rows = as_bag(got)
-    assert {r[0] for r in rows} == {r[0] for r in allowed} and len(rows) == len({r[0] for r in rows})
-    assert all(r in allowed for r in rows)
-    # The table as of an earlier batch only holds users seen by then.
-    early = streaming.current_users(spark, out, upto=0).count()
-    assert 0 < early <= len(rows)
-
-
 def test_streams_without_files_give_empty_tables(spark, odd_dir, tmp_path):
     (tmp_path / "none").mkdir()
     for job in (streaming.plays_by_hour_stream, streaming.songplays_stream_load, streaming.user_level_stream):
