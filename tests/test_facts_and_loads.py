@@ -232,6 +232,20 @@ def test_a_month_loaded_again_inserts_nothing_and_the_tables_equal_their_queries
         assert as_bag(stored.collect()) == as_bag(query.collect())
 
 
+def test_erased_users_leave_no_row_and_others_keep_theirs(spark, duck, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(listening_loads, "scratch_dir", lambda _, name: str(tmp_path / name))
+    found = listening_loads.erase_cancelled_users(spark, odd_dir).collect()
+    assert as_bag(found) == as_bag(duck(odd_dir).rows(listening_loads.ERASE_CANCELLED_USERS_SQL))
+    assert {r.table_name for r in found if r.rows_removed} == {"events", "users", "songplays"}
+
+    out, log = tmp_path / "erase_cancelled_users", listening.read_log(spark, odd_dir)
+    gone = {str(r.user_id) for r in listening_loads.cancelled_users(log).collect()}
+    events = spark.read.parquet(str(out / "events"))
+    assert as_bag(events.collect()) == as_bag(r for r in log.collect() if r.userId not in gone)
+    assert listening_loads.cancelled_users(events).isEmpty()  # so another run would remove nothing
+    assert (out / "songplays").is_dir() and all(p.name.startswith(("year=", "_", ".")) for p in (out / "songplays").iterdir())
+
+
 def test_listing_the_star_columns_stores_no_rows_and_leaves_the_loaded_star_alone(spark, small_dir):
     rental_loads.rental_star_monthly_load(spark, small_dir)
     before = spark.table("starforge.rental_fact_sales").count()
