@@ -140,3 +140,18 @@ def test_phase_and_period_agree_when_timestamps_are_unique(spark):
     phases = phase_by_marker(df, "user", "ts", F.col("marker"), "n").select("user", "ts", "n")
     periods = period_by_marker(df, "user", ["ts"], F.col("marker"), "n").select("user", "ts", "n")
     assert as_bag(phases.collect()) == as_bag(periods.collect())
+
+
+def test_a_large_log_is_read_in_small_splits_unless_the_user_chose_others(spark, small_dir, tmp_path):
+    key = "spark.sql.files.maxPartitionBytes"
+    path = str(tmp_path / "activity_log.parquet")
+    log = listening.read_log(spark, small_dir)
+    log.limit(0).select(*[c for c in log.columns if c != "userAgent"], F.lit("").alias("userAgent")).write.parquet(path)
+    # made-up agents that don't compress: 40 MB in one file
+    wide = spark.range(0, 20_000, 1, 1).select(F.expr("concat_ws('', transform(sequence(1, 32), i -> sha2(concat(id, '-', i), 256)))").alias("userAgent"))
+    wide.write.mode("append").option("parquet.block.size", 4 << 20).parquet(path)
+    assert listening.read_log(spark, str(tmp_path)).select("userAgent").rdd.getNumPartitions() >= 3
+    session = spark.newSession()
+    session.conf.set(key, "64m")
+    listening.read_log(session, small_dir)
+    assert session.conf.get(key) == "64m"
