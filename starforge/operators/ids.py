@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root, default_partitions
+from starforge.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -36,12 +36,13 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start:
     repeatable for distinct rows.
     """
     spark = df.sparkSession
-    n = partitions or default_partitions(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tie_break = [F.col(c) for c in df.columns]
     # Range bounds over the full sort key, so rows sharing a very common order
-    # value still spread over several partitions.
-    ranged = (df.repartitionByRange(n, *order_cols, *tie_break)
+    # value still spread over several partitions.  Without a given number Spark
+    # fits the partitions to the size of the rows.
+    number = [partitions] if partitions else []
+    ranged = (df.repartitionByRange(*number, *order_cols, *tie_break)
               .sortWithinPartitions(*order_cols, *tie_break)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
