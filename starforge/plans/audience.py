@@ -9,6 +9,7 @@ from starforge.functions.columns import map_to_columns
 from starforge.functions.time import epoch_to_timestamp
 from starforge.operators.ids import dense_ids
 from starforge.plans.listening import identified, plays, read_log, user_number
+from starforge.session import checkpoint_root
 from starforge.sources.files import sql_over_views
 
 CANCEL_PAGE = "Cancel"
@@ -95,13 +96,16 @@ def churn_features_from(log: DataFrame) -> DataFrame:
     cancellation on, are left out, so that no count gives the answer away.  Page counts are gathered in one
     map per user, of which ``PAGE_COLUMNS`` become columns.
     """
-    events = identified(log).distinct().select(user_number().alias("user_id"), "page", "sessionId", "ts")
     left = F.min(F.when(F.col("page") == CANCELLED_PAGE, F.col("ts"))).alias("left_at")
-    users = events.groupBy("user_id").agg(left)
+    # Repeats don't change the earliest time, so only the counts need the whole rows told apart.
+    users = identified(log).groupBy(user_number().alias("user_id")).agg(left)
+    events = identified(log).distinct().select(user_number().alias("user_id"), "page", "sessionId", "ts")
     before = F.col("left_at").isNull() | (F.col("ts") < F.col("left_at"))
     day = F.to_date(epoch_to_timestamp("ts", "ms"))
     visits = (events.join(users, "user_id").where(before & ~F.col("page").eqNullSafe(F.lit(CANCEL_PAGE)))
               .groupBy("user_id", "sessionId", day.alias("day"), "page").agg(F.count("*").alias("n")))
+    checkpoint_root(log.sparkSession)
+    visits = visits.checkpoint()  # small, and read twice below
     spans = visits.groupBy("user_id").agg(F.sum("n").alias("events"), F.count_distinct("sessionId").alias("sessions"),
                                           F.count_distinct("day").alias("active_days"))
     pages = (visits.where(F.col("page").isNotNull()).groupBy("user_id", "page").agg(F.sum("n").alias("n"))

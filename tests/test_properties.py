@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rows import as_bag
 from starforge.operators.modeling import insert_ignore, insert_new_distinct, upsert_columns
-from starforge.plans import clickstream, keyed_tables, listening, rental, ssb
+from starforge.plans import audience, clickstream, keyed_tables, listening, rental, ssb
 from test_against_sql import CASES
 from test_facts_and_loads import FACTS
 
@@ -142,6 +142,12 @@ def test_phase_and_period_agree_when_timestamps_are_unique(spark):
     assert as_bag(phases.collect()) == as_bag(periods.collect())
 
 
+def test_churn_features_compare_whole_events_only_once(spark, small_dir):
+    plan = audience.churn_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    compared = [line for line in plan.splitlines() if "Aggregate [" in line and "userAgent" in line]
+    assert not compared  # else every later step tells the repeated events apart again
+
+
 def test_a_large_log_is_read_in_small_splits_unless_the_user_chose_others(spark, small_dir, tmp_path):
     key = "spark.sql.files.maxPartitionBytes"
     path = str(tmp_path / "activity_log.parquet")
