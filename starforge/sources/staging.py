@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.sources.files import JSON_FILES
+
 MISFITS = "misfits"
 
 WHOLE = r"^[+-]?[0-9]+\z"
@@ -23,7 +25,7 @@ TYPES = ("bigint", "double", "date", "timestamp")
 
 
 def stage_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON records, one a line, of all ``*.json`` files under ``path`` as one typed table that loses no value.
+    """JSON records, one a line, of all ``*.json`` and ``*.json.gz`` files under ``path`` as one typed table that loses no value.
 
     Fields of ``schema`` get its types, and any other field that some record has becomes a text column behind
     them, in the order of names; a record without a field has NULL there.  Text that is a whole number fits a
@@ -33,7 +35,7 @@ def stage_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     Each line is parsed to a variant, so no schema has to be merged over the files; one pass collects the
     names of fields, a second one loads.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(path)
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_FILES).text(path)
              .where(F.trim("value") != ""))
     records = lines.select("value", F.expr("try_variant_get(try_parse_json(value), '$', 'map<string,string>')").alias("fields"))
     found = {r[0] for r in records.select(F.explode(F.map_keys("fields"))).distinct().collect()}

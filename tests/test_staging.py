@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import types as T
 
+from starforge.sources.files import read_json_tree
 from starforge.sources.staging import load_delimited, load_new_lines, read_delimited, stage_json, type_report
 
 
@@ -79,3 +80,12 @@ def test_only_files_not_yet_loaded_are_added(spark, tmp_path):
     both = sorted([*first, ("three", "b.log.gz", 2), ("three", "b.log.gz", 2)])
     for load in (2, 3):
         assert sorted(map(tuple, load_new_lines(spark, paths, table, load).collect())) == both
+
+
+def test_gzip_json_files_are_staged_like_plain_ones(spark, tmp_path):
+    rows = spark.range(20).selectExpr("id", "concat('made up ', id) AS name")
+    rows.where("id < 10").write.json(str(tmp_path / "log" / "plain"))
+    rows.where("id >= 10").write.json(str(tmp_path / "log" / "packed"), compression="gzip")
+    got = stage_json(spark, str(tmp_path / "log"), rows.schema).drop("misfits")
+    assert sorted(got.collect()) == sorted(rows.collect())
+    assert sorted(read_json_tree(spark, str(tmp_path / "log"), rows.schema).collect()) == sorted(rows.collect())
