@@ -15,7 +15,8 @@ LONGEST = 3  # characters of the longest n-gram
 SLICE = 1 << 20  # characters counted at once
 SMOOTHING = 0.5
 UNKNOWN = "und"
-DEVIATIONS = 6  # from the mean likeness of texts in a known language; nearer ones count as such texts
+DEVIATIONS = 4  # from the mean likeness of texts in a known language; nearer ones count as such texts
+ENOUGH = 10  # texts that tell how much their likeness varies
 HELD_OUT_PART = 5  # one document in so many is kept from training
 
 
@@ -130,16 +131,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Documents in one of the languages that documents name; the model is fitted to those.
+    """Documents whose text is in one language that documents name, and in the one that they name themselves, if any.
 
-    Documents without text or letters go, and so do gibberish and other languages: texts whose n-grams are
-    less likely than those of every document that names its language and was kept from training, and lie
-    ``DEVIATIONS`` standard deviations below their mean.  If no document names its language, all stay.
+    The model is fitted to the named languages.  Documents without text or letters go, and so do those whose
+    text is likelier in another language than the named one, and gibberish, mixtures and other languages: texts
+    whose n-grams lie ``DEVIATIONS`` standard deviations below the mean likeness of documents that name their
+    language and were kept from training.  If no document names its language, all stay.
     """
     model = fit(docs.where(~held_out()))
     if not model[0]:
         return docs
     known = predict(docs.where(held_out() & F.col("lang").isNotNull()).select("text"), model, likeness="likeness")
-    lowest = F.least(F.min("likeness"), F.avg("likeness") - DEVIATIONS * F.stddev_pop("likeness"))
+    lowest = F.when(F.count("likeness") >= ENOUGH, F.avg("likeness") - DEVIATIONS * F.stddev("likeness"))
     limit = known.agg(F.coalesce(lowest, F.lit(float("-inf")))).first()[0]
-    return predict(docs, model, "__lang", "__score", "__likeness").where(F.col("__likeness") >= limit).select(docs.columns)
+    as_named = F.col("lang").isNull() | ~F.col("lang").isin(model[0]) | (F.col("lang") == F.col("__lang"))
+    return predict(docs, model, "__lang", "__score", "__likeness").where(as_named & (F.col("__likeness") >= limit)).select(docs.columns)

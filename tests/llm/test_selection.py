@@ -141,3 +141,13 @@ def test_kth_largest_of_many_values(spark):
     ordered = sorted((i % 100_000 for i in range(250_000)), reverse=True)
     for k in (1, 1234, 125_000, 250_000):
         assert importance.kth_largest(values, "v", k) == ordered[k - 1]
+
+
+def test_the_language_stage_drops_texts_that_contradict_their_language_and_mixtures(spark):
+    rows = [(i, _prose(lang, 60), lang) for i, lang in enumerate(["en", "de"] * 100)]
+    # made up for the test: German text named English, one document that is half numbers, and such a one that names its language
+    numbers = " ".join(str(DRAW.randrange(10 ** 6)) for _ in range(60))
+    odd = [(500, _prose("de", 60), "en"), (501, _prose("en", 30) + numbers, None), (502, numbers + _prose("en", 20), "en")]
+    docs = spark.createDataFrame([*rows, *odd, (600, _prose("de", 60), None)], "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in language_id.in_known_language(docs).collect()}
+    assert not kept & {500, 501, 502} and kept >= {*range(200), 600}
