@@ -266,3 +266,12 @@ def test_related_songs_are_exact_with_and_without_pairs_of_large_sessions(spark,
     con.register("activity_log", log.toArrow())
     got = clickstream.related_songs_from(log, largest=4, large=large).collect()
     assert as_bag(got) == as_bag(con.execute(clickstream.RELATED_SONGS_SQL).fetchall())
+
+
+def test_pairs_of_a_common_title_are_dealt_over_several_tasks(spark, duck, small_dir, monkeypatch):
+    monkeypatch.setattr(listening, "TITLE_PAIRS", 20)
+    pairs = listening.songplays_by_title(spark, small_dir)
+    assert as_bag(tuple(r)[1:] for r in pairs.collect()) == as_bag(duck(small_dir).rows(SONGPLAYS_BY_TITLE_SQL))
+    titles = listening.read_catalog(spark, small_dir).select("song_id", "title").distinct()
+    tasks = pairs.withColumn("task", F.spark_partition_id()).join(titles, "song_id").groupBy("title").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] > 1
