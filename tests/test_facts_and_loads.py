@@ -15,11 +15,13 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from rows import as_bag
 from starforge.operators import tagger
 from starforge.plans import clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, text
 from starforge.plans.listening import SECOND_BATCH_FROM_MS
+from starforge.schemas import ACTIVITY_LOG, SONG_CATALOG
 
 SONGPLAYS_EXACT_SQL = """
 WITH p AS (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong'),
@@ -275,3 +277,29 @@ def test_pairs_of_a_common_title_are_dealt_over_several_tasks(spark, duck, small
     titles = listening.read_catalog(spark, small_dir).select("song_id", "title").distinct()
     tasks = pairs.withColumn("task", F.spark_partition_id()).join(titles, "song_id").groupBy("title").agg(F.count_distinct("task").alias("n"))
     assert tasks.agg(F.max("n")).first()[0] > 1
+
+
+@pytest.fixture
+def one_title(spark, tmp_path):
+    """Tables made up for the test: three plays of a title that forty songs share."""
+    play = {"page": "NextSong", "song": "Blue", "sessionId": 7, "userId": "1", "level": "free"}
+    log = [play | {"ts": 1_552_000_000_000 + 1000 * i, "itemInSession": i} for i in range(3)]
+    catalog = [{"song_id": f"S{i:02}", "artist_id": f"A{i:02}", "title": "Blue"} for i in range(40)]
+    for name, rows, schema in [("activity_log", log, ACTIVITY_LOG), ("song_catalog", catalog, SONG_CATALOG)]:
+        spark.createDataFrame([[r.get(f.name) for f in schema] for r in rows], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def checkpointed(monkeypatch):
+    """The number of rows of every table that is checkpointed."""
+    rows, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args, **kw: rows.append(df.count()) or checkpoint(df, *args, **kw))
+    return rows
+
+
+def test_plays_are_numbered_before_they_are_paired_with_songs(spark, one_title, checkpointed):
+    found = listening.songplays_incremental(spark, one_title).orderBy("songplay_id").collect()
+    assert [r.songplay_id for r in found] == list(range(1, 121))
+    assert [r.start_time for r in found] == sorted(r.start_time for r in found)
+    assert checkpointed == [3]
