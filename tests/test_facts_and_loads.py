@@ -303,3 +303,10 @@ def test_plays_are_numbered_before_they_are_paired_with_songs(spark, one_title,
     assert [r.songplay_id for r in found] == list(range(1, 121))
     assert [r.start_time for r in found] == sorted(r.start_time for r in found)
     assert checkpointed == [3]
+
+
+def test_warehouse_load_numbers_plays_and_not_their_pairs(spark, one_title, checkpointed):
+    for _ in range(2):  # the second load adds nothing
+        sizes = dict(map(tuple, listening_loads.listening_star_warehouse(spark, one_title, f"{one_title}/out").collect()))
+        assert sizes["songplays"] == 120
+    assert checkpointed == [3, 0]
