@@ -22,6 +22,7 @@ from starforge.operators import tagger
 from starforge.plans import clickstream, keyed_tables, listening, listening_loads, rental, rental_loads, text
 from starforge.plans.listening import SECOND_BATCH_FROM_MS
 from starforge.schemas import ACTIVITY_LOG, SONG_CATALOG
+from starforge.sources.files import write_partitioned
 
 SONGPLAYS_EXACT_SQL = """
 WITH p AS (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong'),
@@ -310,3 +311,10 @@ def test_warehouse_load_numbers_plays_and_not_their_pairs(spark, one_title, chec
         sizes = dict(map(tuple, listening_loads.listening_star_warehouse(spark, one_title, f"{one_title}/out").collect()))
         assert sizes["songplays"] == 120
     assert checkpointed == [3, 0]
+
+
+def test_rows_that_are_not_rebalanced_are_written_where_they_are(spark, tmp_path):
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "1 AS month")
+    write_partitioned(rows, f"{tmp_path}/t", ["month"], rebalance=False)
+    assert len(glob.glob(f"{tmp_path}/t/month=1/*.parquet")) == 3
+    assert as_bag(spark.read.parquet(f"{tmp_path}/t").collect()) == as_bag(rows.collect())
