@@ -246,6 +246,7 @@ def test_erased_users_leave_no_row_and_others_keep_theirs(spark, duck, odd_dir,
     events = spark.read.parquet(str(out / "events"))
     assert as_bag(events.collect()) == as_bag(r for r in log.collect() if r.userId not in gone)
     assert listening_loads.cancelled_users(events).isEmpty()  # so another run would remove nothing
+    assert not list((out / "left").iterdir())  # nothing is stored twice
     assert (out / "songplays").is_dir() and all(p.name.startswith(("year=", "_", ".")) for p in (out / "songplays").iterdir())
 
 
