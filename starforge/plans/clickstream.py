@@ -18,7 +18,7 @@ from starforge.operators.joins import not_in
 from starforge.operators.topk import top_k
 from starforge.operators.windows import markers_at_or_after
 from starforge.plans.listening import PLAY_ORDER, identified, plays, read_catalog, read_log, user_number
-from starforge.session import scratch_dir
+from starforge.session import default_partitions, scratch_dir
 from starforge.sources.files import write_parquet
 
 HOME_PAGE = "Home"
@@ -392,6 +392,9 @@ def related_songs_from(log: DataFrame, k: int = 10, largest: int = 8, large: int
     songs share of those follows from the set of them that each occurs in, so it is added to counted
     pairs.  Of a song's other partners only the first ``k`` by shared large sessions and name can rank, and
     these are the same for all songs with the same set.
+
+    Most pairs share a single session.  They are dropped once counted, before any sorting: of them only the
+    first by name in a session can rank, and only for songs with fewer than ``k`` better partners.
     """
     played = plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("sessionId").isNotNull())
     played = played.select("sessionId", "artist", "song").distinct()
@@ -410,10 +413,23 @@ def related_songs_from(log: DataFrame, k: int = 10, largest: int = 8, large: int
     shared = F.bit_count(F.col("in_large").bitwiseAND(F.col("other_in_large")))
     rest = played.where(~F.col("sessionId").isin(apart)).join(sets, "id", "left").select(
         "sessionId", "id", F.coalesce("in_large", F.lit(0)).alias("in_large"))
-    other = rest.select("sessionId", F.col("id").alias("other"), F.col("in_large").alias("other_in_large"))
-    counted = (rest.join(other, "sessionId").where(F.col("id") != F.col("other"))
+    # A given number, as Spark would merge partitions by the plays in them, not by the pairs to come.
+    dealt = rest.repartition(default_partitions(log.sparkSession), "sessionId")
+    other = dealt.select("sessionId", F.col("id").alias("other"), F.col("in_large").alias("other_in_large"))
+    counted = (dealt.join(other, "sessionId").where(F.col("id") < F.col("other"))
                .groupBy("id", "other", "in_large", "other_in_large").agg(F.count("*").alias("n"))
-               .select("id", "other", (F.col("n") + shared).alias("sessions")))
+               .select("id", "other", (F.col("n") + shared).alias("sessions")).where(F.col("sessions") > 1))
+    both_ways = F.explode(F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other"))))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sessions"), "other"))
+    write_parquet(counted.select(both_ways.alias("pair"), "sessions").select("pair.*", "sessions")
+                  .withColumn("rank", rank).where(F.col("rank") <= k), f"{path}-counted")
+    counted = log.sparkSession.read.schema("id bigint, other bigint, sessions bigint, rank int").parquet(f"{path}-counted")
+
+    # One more than k, as a song may be among the first itself.
+    in_session = F.row_number().over(Window.partitionBy("sessionId").orderBy("id"))
+    first = rest.withColumn("place", in_session).where(F.col("place") <= k + 1).select("sessionId", F.col("id").alias("other"))
+    once = (rest.join(counted.where(F.col("rank") == k), "id", "left_anti").join(first, "sessionId")
+            .where(F.col("id") != F.col("other")).select("id", "other", F.lit(1).cast("long").alias("sessions")))
 
     # One more than k, as a song may be among the first itself.  There are under 2 ** largest sets.
     by_name = F.row_number().over(Window.partitionBy("in_large").orderBy("id"))
@@ -426,8 +442,8 @@ def related_songs_from(log: DataFrame, k: int = 10, largest: int = 8, large: int
     uncounted = sets.join(F.broadcast(partners), "in_large").where(F.col("id") != F.col("other")).select("id", "other", "sessions")
 
     # A partner may be both counted and among the first; its counted number is the larger or the same.
-    pairs = counted.unionByName(uncounted).groupBy("id", "other").agg(F.max("sessions").alias("sessions")) if apart else counted
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sessions"), "other"))
+    found = counted.drop("rank").unionByName(once)
+    pairs = (found.unionByName(uncounted) if apart else found).groupBy("id", "other").agg(F.max("sessions").alias("sessions"))
     best = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
     related = songs.select(F.col("id").alias("other"), F.col("song").alias("related_song"), F.col("artist").alias("related_artist"))
     return best.join(songs, "id").join(related, "other").select(

@@ -272,6 +272,20 @@ def test_related_songs_are_exact_with_and_without_pairs_of_large_sessions(spark,
     assert as_bag(got) == as_bag(con.execute(clickstream.RELATED_SONGS_SQL).fetchall())
 
 
+def test_related_songs_rank_only_pairs_that_share_several_sessions(spark, monkeypatch):
+    # made-up plays: every session has 30 songs of its own, and two that all sessions play
+    rows = [("NextSong", s, f"artist {n % 7}", f"song {s} {n}") for s in range(5) for n in range(30)]
+    rows += [("NextSong", s, "artist", f"hit {n}") for s in range(5) for n in range(2)]
+    log = spark.createDataFrame(rows, "page string, sessionId bigint, artist string, song string")
+    stored, write = [], clickstream.write_parquet
+    monkeypatch.setattr(clickstream, "write_parquet", lambda df, path: (write(df, path), stored.append(spark.read.parquet(path).count())))
+    got = clickstream.related_songs_from(log).collect()
+    assert stored == [160, 2]  # songs of sessions, then the one pair of hits seen from either
+    con = duckdb.connect()
+    con.register("activity_log", log.toArrow())
+    assert as_bag(got) == as_bag(con.execute(clickstream.RELATED_SONGS_SQL).fetchall())
+
+
 def test_pairs_of_a_common_title_are_dealt_over_several_tasks(spark, duck, small_dir, monkeypatch):
     monkeypatch.setattr(listening, "TITLE_PAIRS", 20)
     pairs = listening.songplays_by_title(spark, small_dir)
