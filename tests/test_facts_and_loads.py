@@ -333,3 +333,20 @@ def test_rows_that_are_not_rebalanced_are_written_where_they_are(spark, tmp_path
     write_partitioned(rows, f"{tmp_path}/t", ["month"], rebalance=False)
     assert len(glob.glob(f"{tmp_path}/t/month=1/*.parquet")) == 3
     assert as_bag(spark.read.parquet(f"{tmp_path}/t").collect()) == as_bag(rows.collect())
+
+
+def test_pairs_of_a_common_title_take_few_bytes_each(spark, tmp_path):
+    # made-up tables: 300 plays of a title that 3000 songs share
+    log = spark.range(300).selectExpr("'NextSong' AS page", "'Blue' AS song", "1552000000000 + 61000 * id AS ts", "string(id % 90) AS userId",
+                                      "'free' AS level", "id % 120 AS sessionId", "concat('City ', id % 80) AS location", "'agent' AS userAgent")
+    catalog = spark.range(3000).selectExpr("'Blue' AS title", "md5(string(id)) AS song_id", "md5(string(-id)) AS artist_id")
+    write_partitioned(listening.songplays_by_title_from(log, catalog), f"{tmp_path}/t", ["year", "month"], rebalance=False)
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 900_000
+    assert sum(os.path.getsize(p) for p in glob.glob(f"{tmp_path}/t/*/*/*.parquet")) < 450_000
+
+
+def test_folders_of_songs_are_dealt_over_several_tasks(spark, small_dir, tmp_path):
+    listening_loads.listening_star_lake(spark, small_dir, str(tmp_path))
+    files = glob.glob(f"{tmp_path}/songs/year=*/artist_id=*/*.parquet")
+    assert len({os.path.basename(p).split("-")[1] for p in files}) > 1
+    assert len({os.path.dirname(p) for p in files}) == len(files)
