@@ -91,11 +91,16 @@ def lookup_first_match(events: DataFrame, catalog: DataFrame, on: Sequence[tuple
 def first_match_per_key(catalog: DataFrame, keys: Sequence[str], pick: str, take: Sequence[str]) -> DataFrame:
     """The catalog reduced to one row per key (the smallest ``pick``): key columns
     ``_k0, _k1, ...`` and the taken columns in a struct ``_m``.  It can be stored
-    once and joined by ``join_first_match`` many times."""
+    once and joined by ``join_first_match`` many times.
+
+    Rows still grouped by key would go into the join as they are, and Spark then
+    can't split the events of a very common key.  The rebalance hint deals the
+    few rows anew, so the join shuffles both sides itself and can."""
     return (catalog.groupBy(*keys)
             .agg(F.min_by(F.struct(F.col(pick), *[F.col(t) for t in take if t != pick]),
                           F.col(pick)).alias("_m"))
-            .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_m"))
+            .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_m")
+            .hint("rebalance"))
 
 
 def join_first_match(events: DataFrame, one_per_key: DataFrame, exprs: Sequence[Column],

@@ -279,3 +279,22 @@ def test_checkpoint_root_prefers_the_session_then_the_context_and_never_guesses_
     local = _Session("local[2]")
     first = checkpoint_root(local)
     assert first.endswith("/ctx") and checkpoint_root(local) == first
+
+
+def test_events_of_a_common_key_are_matched_by_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # made-up events: nine of ten have the same key
+        events = spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 10 > 0, 0, id) AS k")
+        catalog = spark.range(100).selectExpr("id * 10 AS key", "id AS pick")
+        found = lookup_first_match(events, catalog, [(F.col("k"), "key")], "pick", ["pick"])
+        rows = [r for r in found.withColumn("task", F.spark_partition_id()).collect() if r.k == 0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(rows) == 36_001 and {r.pick for r in rows} == {0}
+    assert len({r.task for r in rows}) > 1
